@@ -350,12 +350,15 @@ class Records(Extractor):
 
     ``fields`` maps a field name to ``(selector, attr)``: the first matching
     element inside the container gives the field's text (or attribute); a
-    field with no match is null.
+    field with no match is null.  A ``None`` selector means the container
+    itself.  Fields named in ``resolve`` are urls resolved against the page url.
     """
 
-    def __init__(self, container, fields):
+    def __init__(self, container, fields, resolve=()):
         self.steps = compile_selector(container)
-        self.fields = [(name, compile_selector(sel), attr) for name, (sel, attr) in fields.items()]
+        self.fields = [(name, None if sel is None else compile_selector(sel), attr)
+                       for name, (sel, attr) in fields.items()]
+        self.resolve = frozenset(resolve)
         inner = ",".join(f"`{name}`:string" for name, _, _ in self.fields)
         self.spark_type = f"array<struct<{inner}>>"
 
@@ -364,8 +367,14 @@ class Records(Extractor):
         for box in select(root, self.steps):
             rec = {}
             for name, steps, attr in self.fields:
-                hit = select(box, steps, first=True)
-                rec[name] = _value(hit[0], attr) if hit else None
+                if steps is None:
+                    value = _value(box, attr)
+                else:
+                    hit = select(box, steps, first=True)
+                    value = _value(hit[0], attr) if hit else None
+                if name in self.resolve:
+                    value = resolve_url(url, value)
+                rec[name] = value
             out.append(rec)
         return out
 

@@ -65,6 +65,8 @@ def spread(df: DataFrame) -> DataFrame:
     Large inputs already arrive in many splits and are left alone, so this
     never adds a shuffle of the page bodies at scale.
     """
+    if df.isStreaming:
+        return df
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:

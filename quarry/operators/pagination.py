@@ -40,7 +40,8 @@ def _levels(nodes: DataFrame, group: list[str]) -> int:
 
 
 def follow_links(nodes: DataFrame, seeds: DataFrame, group: list[str] | None = None,
-                 url: str = "url", next_url: str = "next_url") -> DataFrame:
+                 url: str = "url", next_url: str = "next_url",
+                 weight: str | None = None) -> DataFrame:
     """Pages reached from each seed by following next links, each once, with depth.
 
     ``nodes``: one row per stored page (``group`` columns, ``url``, ``next_url``);
@@ -49,40 +50,52 @@ def follow_links(nodes: DataFrame, seeds: DataFrame, group: list[str] | None = N
     chain starts; seeds that are not stored reach nothing.
 
     Returns ``group`` columns, ``seed``, ``url`` and ``depth`` (0 for the seed).
+    With ``weight`` (a numeric column of ``nodes``) also ``offset``: the sum of
+    the weights of the pages before this one on the seed's chain, e.g. the
+    position of a page's first record when records are numbered along a chain.
     """
     group = list(group or [])
-    n = nodes.select(*group, F.col(url).alias("_v"), F.col(next_url).alias("_n"))
+    w = F.col(weight).cast("bigint") if weight else F.lit(0).cast("bigint")
+    n = nodes.select(*group, F.col(url).alias("_v"), F.col(next_url).alias("_n"), w.alias("_w"))
     stored = n.select(*group, F.col("_v").alias("_n"), F.lit(True).alias("_ok"))
     jump0 = (n.join(stored, on=[*group, "_n"], how="left")
-             .select(*group, "_v", F.when(F.col("_ok"), F.col("_n")).alias("_j")))
+             .select(*group, "_v", F.when(F.col("_ok"), F.col("_n")).alias("_j"), "_w"))
 
     levels = _levels(n, group)
     jumps = [jump0.checkpoint()]
     for _ in range(1, levels):
         prev = jumps[-1]
-        nxt = prev.alias("a").join(
-            prev.select(*group, F.col("_v").alias("_j"), F.col("_j").alias("_jj")),
+        nxt = prev.join(
+            prev.select(*group, F.col("_v").alias("_j"), F.col("_j").alias("_jj"), F.col("_w").alias("_ww")),
             on=[*group, "_j"], how="left",
-        ).select(*group, "_v", F.col("_jj").alias("_j"))
+        ).select(*group, "_v", F.col("_jj").alias("_j"),
+                 (F.col("_w") + F.coalesce(F.col("_ww"), F.lit(0))).alias("_w"))
         jumps.append(nxt.checkpoint())
 
     frontier = (seeds.select(*group, F.col(url).alias("_v"))
                 .join(n.select(*group, "_v"), on=[*group, "_v"], how="left_semi")
-                .select(*group, F.col("_v").alias("seed"), "_v", F.lit(0).alias("_d")))
+                .select(*group, F.col("_v").alias("seed"), "_v", F.lit(0).alias("_d"),
+                        F.lit(0).cast("bigint").alias("_o")))
     for k in range(levels - 1, -1, -1):
         step = 1 << k
         # Each row keeps its own position and, when the jump exists, adds the
         # position 2^k further on; one join per level, one reference to the
         # previous frontier, so the plan grows linearly with the levels.
         halves = F.array_compact(F.array(
-            F.struct(F.col("_v").alias("v"), F.col("_d").alias("d")),
+            F.struct(F.col("_d").alias("d"), F.col("_o").alias("o"), F.col("_v").alias("v")),
             F.when(F.col("_j").isNotNull(),
-                   F.struct(F.col("_j").alias("v"), (F.col("_d") + F.lit(step)).alias("d")))))
+                   F.struct((F.col("_d") + F.lit(step)).alias("d"), (F.col("_o") + F.col("_w")).alias("o"),
+                            F.col("_j").alias("v")))))
+        # The copy with the smallest depth also has the smallest offset.
         frontier = (frontier.join(jumps[k], on=[*group, "_v"], how="left")
                     .select(*group, "seed", F.explode(halves).alias("_e"))
                     .groupBy(*group, "seed", F.col("_e.v").alias("_v"))
-                    .agg(F.min("_e.d").alias("_d")))
-    return frontier.select(*group, "seed", F.col("_v").alias(url), F.col("_d").cast("int").alias("depth"))
+                    .agg(F.min(F.struct("_e.d", "_e.o")).alias("_m"))
+                    .select(*group, "seed", "_v", F.col("_m.d").alias("_d"), F.col("_m.o").alias("_o")))
+    out = [*group, "seed", F.col("_v").alias(url), F.col("_d").cast("int").alias("depth")]
+    if weight:
+        out.append(F.col("_o").alias("offset"))
+    return frontier.select(*out)
 
 
 def unvisited(candidates: DataFrame, visited: DataFrame, on: str = "url") -> DataFrame:

@@ -48,9 +48,13 @@ def quote_tables(pages: DataFrame) -> DataFrame:
                                   keep=["page_id", "url", "fetched_at", "status"])
 
 
-def quote_rows(pages: DataFrame) -> DataFrame:
-    """One row per quote-table row: ``page_id, fetched_at, row_no, cells``."""
-    return quote_tables(pages).select(
+def quote_rows(pages: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """One row per quote-table row: ``page_id, fetched_at, row_no, cells``.
+
+    ``parsed`` is the output of :func:`quote_tables` when already computed.
+    """
+    parsed = quote_tables(pages) if parsed is None else parsed
+    return parsed.select(
         "page_id", "fetched_at", F.posexplode("rows").alias("row_no", "cells")
     ).withColumn("row_no", F.col("row_no").cast("int"))
 
@@ -112,9 +116,10 @@ def quote_quarantine(spark: SparkSession, base: str) -> DataFrame:
         "page_id", "row_no", "cells", "reasons")
 
 
-def page_status(pages: DataFrame) -> DataFrame:
+def page_status(pages: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Pages that yield no quotes, with why: http_error, no_body or no_table."""
-    tables_found = quote_tables(pages).select("page_id", F.col("rows").isNotNull().alias("_table"))
+    parsed = quote_tables(pages) if parsed is None else parsed
+    tables_found = parsed.select("page_id", F.col("rows").isNotNull().alias("_table"))
     j = pages.select("page_id", "status", F.col("html").isNull().alias("_no_body")).join(
         tables_found, on="page_id", how="left")
     reason = (F.when(F.col("status") >= 400, F.lit("http_error"))
@@ -167,8 +172,9 @@ def load_live_market(spark: SparkSession, pages: DataFrame, state: DataFrame,
     stored state is never overwritten.  Returns the merged state read back.
     """
     run = new_location(spark, job)
-    staged = sinks.write_new(typed_quote_rows(pages), f"{run}/typed_rows")
-    sinks.write_new(page_status(pages), f"{run}/unusable_pages")
+    parsed = sinks.write_new(quote_tables(pages), f"{run}/parsed_pages")
+    sinks.write_new(page_status(pages, parsed), f"{run}/unusable_pages")
+    staged = type_quotes(quote_rows(pages, parsed))
     sinks.write_new(clean.rejected(staged).select("page_id", "row_no", "cells", "reasons"),
                     f"{run}/quarantine")
     good = clean.good(staged).select(*QUOTE_COLUMNS)
@@ -262,30 +268,25 @@ def staged_quotes_csv(spark: SparkSession, base: str) -> DataFrame:
     return read_csv(spark, path, schema=current.schema)
 
 
-def last_per_page_symbol(quotes: DataFrame) -> DataFrame:
-    """Each symbol once per page: its last valid row on that page."""
-    return tables.latest_by_key(quotes.select("page_id", "symbol", "fetched_at", "row_no",
-                                              "percentage_change"),
-                                ["page_id", "symbol"], ["row_no"])
-
-
 def breadth(pages: DataFrame) -> DataFrame:
-    """Per usable page with the quote table: advancers, decliners, unchanged, total."""
-    typed = typed_quote_rows(pages)
-    pages_with_table = quote_tables(pages).filter(F.col("rows").isNotNull()).select(
-        "page_id", "fetched_at")
-    per_symbol = last_per_page_symbol(clean.good(typed))
-    counts = per_symbol.groupBy("page_id").agg(
-        F.count_if(F.col("percentage_change") > 0).alias("advancers"),
-        F.count_if(F.col("percentage_change") < 0).alias("decliners"),
-        F.count_if(F.col("percentage_change") == 0).alias("unchanged"))
-    j = pages_with_table.join(counts, on="page_id", how="left")
-    def z(c):
-        return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
-
-    return j.select("page_id", "fetched_at", z("advancers").alias("advancers"),
-                    z("decliners").alias("decliners"), z("unchanged").alias("unchanged"),
-                    (z("advancers") + z("decliners") + z("unchanged")).alias("total"))
+    """Per usable page with the quote table: advancers, decliners, unchanged, total.
+
+    Each page is parsed once; a symbol counts once per page, by its last
+    valid row there.  Pages whose table has no valid row count zeros.
+    """
+    parsed = quote_tables(pages).filter(F.col("rows").isNotNull())
+    rows = parsed.select("page_id", "fetched_at", F.posexplode_outer("rows").alias("row_no", "cells"))
+    typed = type_quotes(rows.withColumn("cells", F.coalesce("cells", F.array().cast("array<string>"))))
+    valid = F.col("valid") & F.col("row_no").isNotNull()
+    per_symbol = typed.groupBy("page_id", "fetched_at", F.when(valid, F.col("symbol")).alias("_s")).agg(
+        F.max_by(F.when(valid, F.col("percentage_change")), F.when(valid, F.col("row_no"))).alias("_pc"))
+    counted = F.col("_s").isNotNull()
+    counts = per_symbol.groupBy("page_id", "fetched_at").agg(
+        F.count_if(counted & (F.col("_pc") > 0)).alias("advancers"),
+        F.count_if(counted & (F.col("_pc") < 0)).alias("decliners"),
+        F.count_if(counted & (F.col("_pc") == 0)).alias("unchanged"))
+    return counts.select("page_id", "fetched_at", "advancers", "decliners", "unchanged",
+                         (F.col("advancers") + F.col("decliners") + F.col("unchanged")).alias("total"))
 
 
 def market_breadth(spark: SparkSession, base: str) -> DataFrame:
