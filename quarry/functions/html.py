@@ -23,6 +23,7 @@ that exact class attribute, while ``table.sortable`` matches any table with a
 from __future__ import annotations
 
 import re
+from html import unescape
 from html.parser import HTMLParser
 from urllib.parse import urljoin, urlsplit
 
@@ -83,16 +84,87 @@ class _TreeBuilder(HTMLParser):
         self.stack[-1].children.append(data)
 
 
+# One markup token: a comment, a declaration, a processing instruction, an end
+# tag (group 1) or a start tag (group 2 name, group 3 attribute text).
+_TOKEN_RE = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<![^>]*>?"
+    r"|<\?[^>]*>?"
+    r"|</([A-Za-z][^\s/>]*)[^>]*>"
+    r"|<([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    re.S,
+)
+_ATTR_RE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+_RAW_END = {t: re.compile(rf"</{t}[^>]*>", re.I) for t in RAW_TEXT_ELEMENTS}
+
+
+def _attributes(text: str) -> dict:
+    values = {}
+    for m in _ATTR_RE.finditer(text):
+        name = m.group(1).lower()
+        if name in values:
+            continue  # the first occurrence of an attribute wins, as in browsers
+        value = m.group(2)
+        if value is None:
+            value = m.group(3)
+        if value is None:
+            value = m.group(4)
+        if value is None:
+            value = ""
+        elif "&" in value:
+            value = unescape(value)
+        values[name] = value
+    return values
+
+
 def parse_html(text: str) -> Element:
-    """Parse a page into an element tree; never raises on malformed markup."""
-    builder = _TreeBuilder()
-    try:
-        builder.feed(text)
-        builder.close()
-    except Exception:
-        # html.parser only fails on pathological input; keep what was built.
-        pass
-    return builder.root
+    """Parse a page into an element tree; never raises on malformed markup.
+
+    Entities are decoded in text and attribute values; script and style
+    content is kept as raw text.
+    """
+    root = Element("#document", {}, None)
+    stack = [root]
+    pos = 0
+    n = len(text)
+    token = _TOKEN_RE
+    while pos < n:
+        m = token.search(text, pos)
+        if m is None:
+            break
+        if m.start() > pos:
+            chunk = text[pos:m.start()]
+            stack[-1].children.append(unescape(chunk) if "&" in chunk else chunk)
+        pos = m.end()
+        end_name = m.group(1)
+        if end_name is not None:
+            tag = end_name.lower()
+            for i in range(len(stack) - 1, 0, -1):
+                if stack[i].tag == tag:
+                    del stack[i:]
+                    break
+            continue
+        name = m.group(2)
+        if name is None:
+            continue  # comment, declaration or processing instruction
+        tag = name.lower()
+        attr_text = m.group(3)
+        closed = attr_text.endswith("/")
+        parent = stack[-1]
+        el = Element(tag, _attributes(attr_text) if attr_text.strip() else {}, parent)
+        parent.children.append(el)
+        if tag in RAW_TEXT_ELEMENTS and not closed:
+            close = _RAW_END[tag].search(text, pos)
+            stop = close.start() if close else n
+            if stop > pos:
+                el.children.append(text[pos:stop])
+            pos = close.end() if close else n
+        elif tag not in VOID_ELEMENTS and not closed:
+            stack.append(el)
+    if pos < n:
+        chunk = text[pos:]
+        stack[-1].children.append(unescape(chunk) if "&" in chunk else chunk)
+    return root
 
 
 def iter_elements(node: Element):

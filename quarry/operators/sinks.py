@@ -25,6 +25,18 @@ def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -
         else df.sparkSession.read.parquet(path)
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once into a fresh Parquet folder of the shared work area and scan it back.
+
+    This cuts the lineage (later steps and task retries read the files,
+    never recompute the plan) and, unlike ``DataFrame.checkpoint``, runs the
+    plan a single time.
+    """
+    from quarry.session import new_location
+
+    return write_new(df, new_location(df.sparkSession, "stage", name))
+
+
 def write_csv(df: DataFrame, path: str, header: list[str] | None = None) -> None:
     """Header CSV without an index column; overwrites only ``path`` itself.
 

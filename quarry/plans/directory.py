@@ -36,7 +36,7 @@ def parse_directory_pages(pages: DataFrame) -> DataFrame:
     """Per stored page: url kind, facet, cards, name and link lists, and domain text.
 
     Only usable pages (status below 400, with a body) are parsed.  The parse
-    is checkpointed and shared by every later step.
+    is written once and shared by every later step.
     """
     path = _path(F.col("url"))
     facet = F.translate(F.try_parse_url(F.col("url"), F.lit("QUERY"), F.lit("industry")), "+", " ")
@@ -52,7 +52,7 @@ def parse_directory_pages(pages: DataFrame) -> DataFrame:
         "links": H.Links(CARD),
         "domain": H.FirstValue(DOMAIN),
     }, keep=["page_id", "url", "fetched_at", "status", "kind", "facet"])
-    return parsed.withColumn("usable", F.col("cards").isNotNull()).checkpoint()
+    return sinks.materialize(parsed.withColumn("usable", F.col("cards").isNotNull()), "directory_pages")
 
 
 def entries(parsed: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def company_entries(spark: SparkSession, base: str) -> DataFrame:
 
 def company_directory(spark: SparkSession, base: str) -> DataFrame:
     """The company directory, also written as a 'Company Name','Domain Name' CSV."""
-    rows = company_entries(spark, base).checkpoint()
+    rows = sinks.materialize(company_entries(spark, base), "company_entries")
     run = new_location(spark, "company_directory")
     sinks.write_csv(rows.select("company_name", "domain_name"), f"{run}/companies", header=CSV_HEADER)
     sinks.record_run(spark, f"{run}/companies_count", rows.count(), "company_directory")

@@ -93,7 +93,7 @@ def insert_documents(spark: SparkSession, requests: DataFrame, store: str) -> Da
     existing = _existing(spark, f"{store}/collections")
     if existing is not None:
         new = new.join(existing.select("collection", "_id"), on=["collection", "_id"], how="left_anti")
-    new = new.checkpoint()
+    new = sinks.materialize(new, "new_documents")
     new.write.mode("append").partitionBy("collection").parquet(f"{store}/collections")
     parsed.filter(~F.col("accepted")).select("request_id", "collection", "body", "reason") \
         .write.mode("append").parquet(f"{store}/_rejected")

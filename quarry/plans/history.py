@@ -8,7 +8,8 @@ each stored url counts once per crawl (its latest copy), and a revisit or a
 link to a page that was never stored ends the chain.
 
 Each page is parsed once: the parse (next link and table rows) is
-checkpointed and shared by the chain walk and the row extraction.
+written once to the shared work area and shared by the chain walk and
+the row extraction.
 """
 
 from __future__ import annotations
@@ -42,14 +43,14 @@ def parse_history_pages(pages: DataFrame) -> DataFrame:
     """One row per stored page with its ``next_url`` and table ``rows``.
 
     Pages with status 400 or more, or no body, have neither.  The result is
-    checkpointed so later steps never parse a page twice.
+    written once to the shared work area so later steps never parse a page twice.
     """
     src = pages.select("page_id", "crawl_id", "symbol", "url", "fetched_at", "status",
                        F.when(F.col("status") < 400, F.col("html")).alias("html"))
     parsed = extract.extract_fields(
         src, {"next_url": H.FirstLink(NEXT_LINK), "rows": H.TableRows(HISTORY_TABLE)},
         keep=["page_id", "crawl_id", "symbol", "url", "fetched_at", "status"])
-    return parsed.checkpoint()
+    return sinks.materialize(parsed, "history_pages")
 
 
 def crawl_chains(parsed: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def type_raw(raw: DataFrame) -> DataFrame:
 def history_raw(spark: SparkSession, base: str):
     """(parsed pages, reached chains, raw rows) for the stored history pages."""
     parsed = parse_history_pages(read_table(spark, base, "history_pages"))
-    chains = crawl_chains(parsed).checkpoint()
+    chains = sinks.materialize(crawl_chains(parsed), "history_chains")
     return parsed, chains, raw_rows(parsed, chains)
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.operators import sinks
 from quarry.plans import history
 
 FEATURES = ["high", "low", "close", "volume", "percent_change"]
@@ -51,7 +52,7 @@ def fit_direction_model(rows: DataFrame, split_quantile: float = 0.8):
 
 def close_direction_model(spark: SparkSession, base: str) -> DataFrame:
     """Held-out predictions of next-day direction: symbol, date, label, prediction, p_up."""
-    rows = labelled_rows(history.daily_series(spark, base)).checkpoint()
+    rows = sinks.materialize(labelled_rows(history.daily_series(spark, base)), "direction_rows")
     model, _, test = fit_direction_model(rows)
     scored = model.transform(test)
     from pyspark.ml.functions import vector_to_array

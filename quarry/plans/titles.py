@@ -5,7 +5,7 @@ next link (the first ``a`` whose class is exactly ``lister-page-next
 next-page``).  A list starts at the stored url whose ``start`` query
 parameter is 1; the chain from it is followed with the pointer-doubling job,
 each url once (its latest stored copy), a revisit or an unstored url ending
-it.  Pages are parsed once per job and the parse is checkpointed.
+it.  Pages are parsed once per job and the parse is written once and reused.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ def parse_title_pages(pages: DataFrame) -> DataFrame:
     parsed = extract.extract_fields(
         src, {"next_url": H.FirstLink(NEXT_LINK), "cards": H.Records(CARD, CARD_FIELDS)},
         keep=["page_id", "url", "fetched_at", "status"])
-    return parsed.withColumn("usable", F.col("cards").isNotNull()).checkpoint()
+    return sinks.materialize(parsed.withColumn("usable", F.col("cards").isNotNull()), "titles_pages")
 
 
 def type_cards(raw: DataFrame) -> DataFrame:
