@@ -169,10 +169,15 @@ def price_history_since(spark: SparkSession, base: str) -> DataFrame:
     return clean.since(clean_features(raw), "date", HISTORY_START)
 
 
+def null_report_of(raw: DataFrame) -> DataFrame:
+    """Per field of the typed raw rows: missing values, whether any, and the row count."""
+    return clean.null_report(type_raw(raw).select(*RAW_FIELDS))
+
+
 def history_null_report(spark: SparkSession, base: str) -> DataFrame:
     """Per field of the typed raw history, how many values are missing."""
     _, _, raw = history_raw(spark, base)
-    return clean.null_report(type_raw(raw).select(*RAW_FIELDS))
+    return null_report_of(raw)
 
 
 def history_duplicate_rows(spark: SparkSession, base: str) -> DataFrame:
