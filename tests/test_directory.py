@@ -36,6 +36,6 @@ def test_entries_and_domains(spark):
     d = {r.link: (r.domain, r.detail_status) for r in directory.details(parsed).collect()}
     assert d[f"{SITE}/companies/acme"] == ("ACME.example", 200)
     assert d[f"{SITE}/companies/beta"] == (None, 404)
-    joined = {(r.page_id, r.entry_no): r.domain_name
+    joined = {(r.page_id, r.entry_no): r.domain
               for r in e.join(directory.details(parsed), on="link", how="left").collect()}
     assert joined == {(1, 0): "ACME.example", (1, 1): None, (1, 2): None, (2, 0): "ACME.example"}
