@@ -71,3 +71,41 @@ def ledger_delete_key(spark: SparkSession, base: str) -> DataFrame:
 def ledger_insert_unique(spark: SparkSession, base: str) -> DataFrame:
     """Insert requests that would break the ledger key, with why."""
     return rejected_inserts(_ops(spark, base))
+
+
+# Reference SQL (DuckDB) for the ledger jobs, over the table ledger_ops.
+
+# Keys whose last valid request, by (requested_at, op_id), is an insert.
+LEDGER_AFTER_REQUESTS_SQL = """
+WITH ops AS (
+  SELECT DISTINCT op_id, op, dt, dag_id, requested_at FROM ledger_ops
+  WHERE op IN ('insert', 'delete')
+), ranked AS (
+  SELECT dt, dag_id, op,
+         row_number() OVER (PARTITION BY dt, dag_id ORDER BY requested_at DESC, op_id DESC) AS rn
+  FROM ops WHERE dt IS NOT NULL AND dag_id IS NOT NULL
+)
+SELECT dt, dag_id FROM ranked WHERE rn = 1 AND op = 'insert'
+"""
+
+# Inserted keys that no delete names.
+INSERTED_KEYS_NEVER_DELETED_SQL = """
+SELECT dt, dag_id FROM ledger_ops WHERE op = 'insert' AND dt IS NOT NULL AND dag_id IS NOT NULL
+EXCEPT
+SELECT dt, dag_id FROM ledger_ops WHERE op = 'delete' AND dt IS NOT NULL AND dag_id IS NOT NULL
+"""
+
+# Inserts rejected for a null key part or a key present just before them.
+REJECTED_INSERTS_SQL = """
+WITH ops AS (
+  SELECT DISTINCT op_id, op, dt, dag_id, requested_at FROM ledger_ops
+  WHERE op IN ('insert', 'delete')
+), keyed AS (
+  SELECT *, lag(op) OVER (PARTITION BY dt, dag_id ORDER BY requested_at, op_id) AS prev_op
+  FROM ops WHERE dt IS NOT NULL AND dag_id IS NOT NULL
+)
+SELECT op_id, dt, dag_id, 'duplicate_key' AS reason FROM keyed WHERE op = 'insert' AND prev_op = 'insert'
+UNION ALL
+SELECT op_id, dt, dag_id, 'null_key' AS reason FROM ops
+WHERE op = 'insert' AND (dt IS NULL OR dag_id IS NULL)
+"""

@@ -388,3 +388,14 @@ def first_quote_per_symbol(spark: SparkSession, base: str) -> DataFrame:
     listings = read_table(spark, base, "listings").select("symbol", "listed_on")
     return listings.join(first, on="symbol", how="left").select(
         "symbol", "listed_on", "ltp", "fetched_at", "page_id", "row_no")
+
+
+# Reference SQL (DuckDB) for the trading-hours filter, over market_pages.
+# Local time is the UTC instant plus 5 h 45 min; trading days are Sunday to Thursday.
+TRADING_HOURS_SQL = """
+SELECT page_id, fetched_at, local_time, dayname(local_time) AS local_weekday
+FROM (SELECT page_id, fetched_at,
+             timezone('UTC', fetched_at) + INTERVAL 345 MINUTE AS local_time
+      FROM market_pages)
+WHERE dayofweek(local_time) BETWEEN 0 AND 4 AND hour(local_time) BETWEEN 11 AND 15
+"""

@@ -84,3 +84,56 @@ def run_ledger_from_log(spark: SparkSession, base: str) -> DataFrame:
 def record_runs(spark: SparkSession, runs: DataFrame, job: str) -> None:
     """Append one audit row per run batch to the job's run log."""
     sinks.record_run(spark, fixed_location(spark, "run_log", job), runs.count(), job)
+
+
+# Reference SQL (DuckDB) for the run-log jobs, over the table run_log_lines.
+_RUN_LINES_CTE = r"""
+WITH runs AS (
+  SELECT line_id, file, line_no,
+         CAST(regexp_extract(line, '^This Script ran at:  ([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)([+-][0-9]{2}:[0-9]{2})?\.$', 1) AS TIMESTAMP) AS ran_at_local,
+         NULLIF(regexp_extract(line, '^This Script ran at:  ([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)([+-][0-9]{2}:[0-9]{2})?\.$', 3), '') AS off
+  FROM run_log_lines
+  WHERE regexp_matches(line, '^This Script ran at:  ([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)([+-][0-9]{2}:[0-9]{2})?\.$')
+)
+"""
+
+# One row per completed run line with its local time, written offset and instant.
+RUN_AUDIT_SQL = _RUN_LINES_CTE + """
+SELECT line_id, file, line_no, ran_at_local,
+       CAST(CASE WHEN off IS NULL THEN NULL
+                 ELSE (CASE WHEN substr(off, 1, 1) = '-' THEN -1 ELSE 1 END)
+                      * (CAST(substr(off, 2, 2) AS INTEGER) * 60 + CAST(substr(off, 5, 2) AS INTEGER)) END
+            AS INTEGER) AS utc_offset_min,
+       CAST(ran_at_local - to_minutes(CAST(COALESCE(
+            (CASE WHEN substr(off, 1, 1) = '-' THEN -1 ELSE 1 END)
+            * (CAST(substr(off, 2, 2) AS INTEGER) * 60 + CAST(substr(off, 5, 2) AS INTEGER)), 345) AS BIGINT))
+            AS TIMESTAMPTZ) AS ran_at
+FROM runs
+"""
+
+# Distinct (date, job) ledger keys of the logged runs with run counts.
+LEDGER_KEYS_FROM_LOG_SQL = _RUN_LINES_CTE + """
+SELECT CAST(ran_at_local AS DATE) AS dt, regexp_replace(file, '/log\\.txt$', '') AS dag_id,
+       CAST(count(*) AS BIGINT) AS runs
+FROM runs GROUP BY 1, 2
+"""
+
+# Per file: runs, first and last run, median and largest same-day gap in seconds.
+RUN_CADENCE_SQL = _RUN_LINES_CTE + """
+, per_file AS (
+  SELECT file, CAST(count(*) AS BIGINT) AS runs, min(ran_at_local) AS first_run, max(ran_at_local) AS last_run
+  FROM runs GROUP BY file
+), distinct_runs AS (
+  SELECT DISTINCT file, ran_at_local FROM runs
+), gaps AS (
+  SELECT file,
+         (epoch_us(ran_at_local) - epoch_us(lag(ran_at_local) OVER (
+            PARTITION BY file, CAST(ran_at_local AS DATE) ORDER BY ran_at_local))) / 1e6 AS gap
+  FROM distinct_runs
+), g AS (
+  SELECT file, quantile_cont(gap, 0.5) AS median_gap_s, max(gap) AS max_gap_s
+  FROM gaps WHERE gap IS NOT NULL GROUP BY file
+)
+SELECT p.file, runs, first_run, last_run, median_gap_s, max_gap_s
+FROM per_file p LEFT JOIN g ON p.file = g.file
+"""
