@@ -8,7 +8,7 @@ same plan is still reading.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -127,3 +127,33 @@ def row_id(*cols) -> Column:
     parts = [F.coalesce(F.col(c).cast("string") if isinstance(c, str) else c.cast("string"), F.lit("\u0000"))
              for c in cols]
     return F.substring(F.sha2(F.concat_ws("\u001f", *parts), 256), 1, 24)
+
+
+def previous_by_key(df: DataFrame, keys: list[str], order_by: list[str], values: list[str],
+                    prefix: str = "prev_", partitions: int | None = None) -> DataFrame:
+    """Add, per row, the ``values`` of the preceding row of the same key (by ``order_by``).
+
+    Equivalent to ``lag(v).over(Window.partitionBy(keys).orderBy(order_by))``
+    but safe when one key holds a large share of all rows: rows are range
+    partitioned on ``keys + order_by``, so a hot key is spread over many
+    tasks; the lag is taken inside each (key, partition) slice and the first
+    row of each slice gets the last row of the key's previous slice from a
+    small per-slice summary (at most one row per key and partition).
+    ``order_by`` must not tie within a key.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    part = df.repartitionByRange(n, *[F.col(c) for c in keys + order_by]) \
+        .withColumn("_slice", F.spark_partition_id())
+    order = F.struct(*order_by)
+    w = Window.partitionBy(*keys, "_slice").orderBy(*order_by)
+    lagged = part.withColumns({f"{prefix}{v}": F.lag(v).over(w) for v in values}) \
+        .withColumn("_first", F.row_number().over(w) == 1)
+    slices = part.groupBy(*keys, "_slice").agg(
+        F.min(order).alias("_lo"), F.max_by(F.struct(*values), order).alias("_last"))
+    before = Window.partitionBy(*keys).orderBy("_lo")
+    carry = slices.select(*keys, "_slice", F.lag("_last").over(before).alias("_carry"))
+    j = lagged.join(carry, on=[*keys, "_slice"], how="left")
+    out = {f"{prefix}{v}": F.when(F.col("_first"), F.col(f"_carry.{v}")).otherwise(F.col(f"{prefix}{v}"))
+           for v in values}
+    return j.withColumns(out).drop("_slice", "_first", "_carry")

@@ -9,7 +9,7 @@ aggregate per key with no sequential replay.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import sinks, tables
@@ -38,9 +38,9 @@ def rejected_inserts(ops: DataFrame) -> DataFrame:
     """Insert requests that break the key: a null part, or the key present just before."""
     v = valid_ops(ops)
     null_key = F.col("dt").isNull() | F.col("dag_id").isNull()
-    keyed = v.filter(~null_key)
-    prev = F.lag("op").over(Window.partitionBy(*KEY).orderBy("requested_at", "op_id"))
-    dup = keyed.withColumn("_prev", prev).filter((F.col("op") == "insert") & (F.col("_prev") == "insert"))
+    keyed = v.filter(~null_key).select("op_id", "op", *KEY, "requested_at")
+    prev = tables.previous_by_key(keyed, KEY, ["requested_at", "op_id"], ["op"], prefix="_prev_")
+    dup = prev.filter((F.col("op") == "insert") & (F.col("_prev_op") == "insert"))
     nulls = v.filter(null_key & (F.col("op") == "insert"))
     return (dup.select("op_id", *KEY, F.lit("duplicate_key").alias("reason"))
             .unionByName(nulls.select("op_id", *KEY, F.lit("null_key").alias("reason"))))

@@ -329,11 +329,10 @@ def daily_ohlc_from_snapshots(spark: SparkSession, base: str) -> DataFrame:
 
 def intraday_moves(spark: SparkSession, base: str) -> DataFrame:
     """Each valid row with the symbol's previous observed price and the change since."""
-    q = valid_quotes(_pages(spark, base))
-    w = Window.partitionBy("symbol").orderBy(*QUOTE_ORDER)
-    prev = F.lag("ltp").over(w)
-    return q.select("page_id", "row_no", "symbol", "fetched_at", "ltp",
-                    prev.alias("prev_ltp")).withColumn("ltp_change", F.col("ltp") - F.col("prev_ltp"))
+    q = valid_quotes(_pages(spark, base)).select("page_id", "row_no", "symbol", "fetched_at", "ltp")
+    moves = tables.previous_by_key(q, ["symbol"], QUOTE_ORDER, ["ltp"])
+    return moves.select("page_id", "row_no", "symbol", "fetched_at", "ltp", "prev_ltp",
+                        (F.col("ltp") - F.col("prev_ltp")).alias("ltp_change"))
 
 
 def sector_turnover(spark: SparkSession, base: str) -> DataFrame:

@@ -150,3 +150,18 @@ def test_real_cast_narrows_only_in_table(spark, data_dir):
     narrowed = spark.createDataFrame([(330.8, 16777217)], "x double, q bigint").select(
         F.col("x").cast("float").alias("x"), F.col("q").cast("float").alias("q")).first()
     assert abs(narrowed.x - 330.799988) < 1e-6 and narrowed.q == 16777216.0
+
+
+def test_previous_by_key_matches_window_lag_with_a_hot_key(spark):
+    from pyspark.sql import Window
+
+    from quarry.operators.tables import previous_by_key
+
+    # One hot key holding most rows, spread over many slices.
+    rows = [("HOT", i, float(i)) for i in range(500)] + [(f"K{i % 7}", i, float(-i)) for i in range(60)]
+    df = spark.createDataFrame(rows, "k string, t int, v double")
+    got = sorted(tuple(r) for r in previous_by_key(df, ["k"], ["t"], ["v"], partitions=16)
+                 .select("k", "t", "v", "prev_v").collect())
+    ref = sorted(tuple(r) for r in df.withColumn(
+        "prev_v", F.lag("v").over(Window.partitionBy("k").orderBy("t"))).collect())
+    assert got == ref
