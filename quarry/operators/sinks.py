@@ -38,14 +38,14 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, header: list[str] | None = None) -> None:
-    """Header CSV without an index column; overwrites only ``path`` itself.
+    """Header CSV without an index column into a new folder ``path`` (never over existing data).
 
     ``header`` renames the columns in the file (e.g. 'Company Name').
     Quotes are escaped by doubling and white space is kept.
     """
     out = df.toDF(*header) if header else df
     opts = {k: v for k, v in CSV_OPTIONS.items() if k != "mode"}
-    out.write.mode("overwrite").options(**opts).csv(path)
+    out.write.mode("errorifexists").options(**opts).csv(path)
 
 
 def ensure_table(spark: SparkSession, name: str, schema: str | T.StructType, location: str,

@@ -7,6 +7,9 @@ with an explicit ``+05:45`` in the scheduler logs.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,7 +42,9 @@ def parse_run_lines(lines: DataFrame) -> DataFrame:
 def run_log_audit(spark: SparkSession, base: str) -> DataFrame:
     """Completion times of every logged run, appended to an audit table."""
     runs = parse_run_lines(read_table(spark, base, "run_log_lines"))
-    audit = fixed_location(spark, "run_audit", "runs")
+    # One audit table per log source, so a rerun over the same logs adds nothing.
+    source = hashlib.sha256(os.path.abspath(base).encode()).hexdigest()[:16]
+    audit = fixed_location(spark, "run_audit", source)
     new = runs
     try:
         stored = spark.read.parquet(audit).select("line_id")

@@ -49,7 +49,7 @@ def test_latest_and_history_survive_restart(spark, data_dir, scratch):
     h = spark.read.parquet(hist).select(*market.QUOTE_COLUMNS)
     assert collect_keyed(h, ["page_id", "row_no"]) == collect_keyed(
         market.valid_quotes(pages), ["page_id", "row_no"])
-    bars = ms.newest_per_key(spark.read.parquet(ohlc), ["symbol", "local_date"])
+    bars = ms.newest_per_key(ms.read_batch_folders(spark, ohlc, None), ["symbol", "local_date"])
     assert collect_keyed(bars, ["symbol", "local_date"]) == collect_keyed(
         market.daily_ohlc(market.valid_quotes(pages)), ["symbol", "local_date"])
 
