@@ -63,3 +63,23 @@ def test_ledger_stream_equals_batch(spark, data_dir, scratch):
     ledger_stream.stream_ledger(src, f"{scratch}/upd", f"{scratch}/cp")
     got = sorted(tuple(r) for r in ledger_stream.ledger_from_updates(spark, f"{scratch}/upd").collect())
     assert got == sorted(tuple(r) for r in ledger.apply_ops(ops).collect())
+
+
+def test_breadth_and_quarantine_streams_equal_batch(spark, data_dir, scratch):
+    base = f"{data_dir}/sf0.01"
+    pages = read_table(spark, base, "market_pages")
+    land = f"{scratch}/landing"
+    land_in_files(pages, land, "page_id", 3)
+    src = ms.read_page_stream(spark, f"{land}/*", files_per_batch=1)
+    ms.stream_breadth(src, f"{scratch}/breadth", f"{scratch}/cp_b")
+    ms.stream_breadth(ms.read_page_stream(spark, f"{land}/*", files_per_batch=1),
+                      f"{scratch}/breadth", f"{scratch}/cp_b")          # restart: nothing emitted twice
+    got = ms.read_batch_folders(spark, f"{scratch}/breadth", None).drop("batch_id")
+    assert collect_keyed(got, ["page_id"]) == collect_keyed(market.breadth(pages), ["page_id"])
+    ms.stream_quarantine(ms.read_page_stream(spark, f"{land}/*", files_per_batch=1),
+                         f"{scratch}/q", f"{scratch}/good", f"{scratch}/cp_q")
+    q = ms.read_batch_folders(spark, f"{scratch}/q", None).drop("batch_id")
+    batch_q = market.quote_quarantine(spark, base)
+    assert collect_keyed(q, ["page_id", "row_no"]) == collect_keyed(batch_q, ["page_id", "row_no"])
+    good = ms.read_batch_folders(spark, f"{scratch}/good", None).drop("batch_id")
+    assert good.count() == market.valid_quotes(pages).count()
