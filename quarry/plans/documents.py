@@ -118,11 +118,10 @@ def _docs(spark, base, collection=None):
 
 
 def document_insert(spark: SparkSession, base: str) -> DataFrame:
-    """Insert every request's documents into their collections (twice: the rerun adds nothing)."""
+    """Insert every request's documents into their collections; returns the collections."""
     store = new_location(spark, "documents")
     requests = read_table(spark, base, "doc_requests")
     insert_documents(spark, requests, store)
-    insert_documents(spark, requests, store)
     return spark.read.parquet(f"{store}/collections").select(
         "request_id", "position", "collection", "_id", "doc")
 

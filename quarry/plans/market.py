@@ -234,9 +234,7 @@ def market_history_load(spark: SparkSession, base: str) -> DataFrame:
     """Append every snapshot's valid quotes to a typed history table, safe to rerun."""
     location = new_location(spark, "market_history")
     table = "quote_history_" + location.rsplit("/", 1)[1]
-    quotes = valid_quotes(_pages(spark, base))
-    append_history(spark, quotes, table, location)
-    append_history(spark, quotes, table, location)  # a rerun adds nothing
+    append_history(spark, valid_quotes(_pages(spark, base)), table, location)
     return spark.table(table).select(*QUOTE_COLUMNS)
 
 

@@ -165,3 +165,15 @@ def test_previous_by_key_matches_window_lag_with_a_hot_key(spark):
     ref = sorted(tuple(r) for r in df.withColumn(
         "prev_v", F.lag("v").over(Window.partitionBy("k").orderBy("t"))).collect())
     assert got == ref
+
+
+def test_history_append_is_idempotent(spark, scratch):
+    pages = pages_df(spark, [(1, ts(4, 6), 200, market_page([good("AAA"), good("BBB")])),
+                             (2, ts(5, 6), 200, market_page([good("AAA", ltp="3")]))])
+    quotes = market.valid_quotes(pages)
+    market.append_history(spark, quotes, "history_rerun_test", f"{scratch}/history")
+    market.append_history(spark, quotes, "history_rerun_test", f"{scratch}/history")
+    stored = spark.table("history_rerun_test")
+    assert stored.count() == 3
+    assert {r.local_date.isoformat() for r in stored.select("local_date").distinct().collect()} == \
+        {"2026-01-04", "2026-01-05"}
