@@ -219,3 +219,8 @@ def window_fields(df: DataFrame, keys: list, order_by: list, **exprs) -> DataFra
 def union_with(df: DataFrame, *others: DataFrame) -> DataFrame:
     """Append collections with different fields; missing fields are null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), others, df)
+
+
+def run_stages(df: DataFrame, *stages) -> DataFrame:
+    """Apply a pipeline of DataFrame -> DataFrame stages in order (match, unwind, group, sort, ...)."""
+    return reduce(lambda acc, stage: acc.transform(stage), stages, df)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import columns as C
 from quarry.functions import html as H
-from quarry.operators import clean, extract, sinks, tables
+from quarry.operators import clean, extract, joins, sinks, tables
 from quarry.session import new_location
 from quarry.sources.tables import read_table
 
@@ -82,7 +82,7 @@ def directory(spark: SparkSession, base: str):
 def company_entries(spark: SparkSession, base: str) -> DataFrame:
     """Every company entry of every facet with the domain from its detail page."""
     _, e, d = directory(spark, base)
-    j = e.join(d, on="link", how="left")
+    j = joins.attach_detail(e, d, on="link", value_cols=["domain"])
     return j.select("page_id", "entry_no", "facet", F.col("name").alias("company_name"),
                     F.col("domain").alias("domain_name"))
 
@@ -110,10 +110,10 @@ def company_zip_by_position(spark: SparkSession, base: str) -> DataFrame:
     """Names and links of each listing page paired by position; the shorter side pads with nulls."""
     parsed, _, _ = directory(spark, base)
     listing = parsed.filter((F.col("kind") == "listing") & F.col("usable"))
-    pairs = F.arrays_zip(F.col("names").alias("name"), F.col("links.url").alias("link"))
-    rows = listing.select("page_id", F.posexplode(pairs).alias("i", "_p"))
+    rows = listing.select("page_id", F.col("links.url").alias("_links"), "names").select(
+        "page_id", joins.zip_arrays("names", "_links", names=("name", "link")))
     return rows.select("page_id", F.col("i").cast("int").alias("i"),
-                       F.col("_p.name").alias("name"), F.col("_p.link").alias("link"))
+                       F.col("_pair.name").alias("name"), F.col("_pair.link").alias("link"))
 
 
 def company_facet_filter(spark: SparkSession, base: str) -> DataFrame:

@@ -262,3 +262,29 @@ def watchlist_quotes(spark: SparkSession, base: str) -> DataFrame:
     j = docs.select("request_id", "position", "user").join(nested, on=["request_id", "position"], how="left")
     quotes = F.transform(F.col("_q"), lambda x: F.struct(x["symbol"].alias("symbol"), x["ltp"].alias("ltp")))
     return j.select("request_id", "position", "user", F.coalesce(quotes, empty).alias("quotes"))
+
+
+def document_aggregate(spark: SparkSession, base: str) -> DataFrame:
+    """An aggregation pipeline over the movie collection, written as chained stages.
+
+    Stages: keep documents whose rank is a number greater than 1; unwind
+    their string tags; group by tag with the document count, average numeric
+    rating and best rank; sort by count (most first), then tag.
+    """
+    def match(df):
+        return Q.where_compare(df.withColumn("rank", Q.field("doc", "rank", "number")), F.col("rank") > 1)
+
+    def unwind_tags(df):
+        tags = F.try_variant_get(Q.field("doc", "tags", "array"), "$", "array<variant>")
+        rows = Q.unwind(df.withColumn("_tags", tags), "_tags", index="tag_index", value="_tag")
+        return rows.withColumn("tag", F.when(Q.json_type("_tag") == "string",
+                                             F.variant_get("_tag", "$", "string"))).filter(F.col("tag").isNotNull())
+
+    def group_by_tag(df):
+        return Q.group(df.withColumn("_rating", Q.field("doc", "rating", "number")), ["tag"],
+                       documents=F.count(F.lit(1)), avg_rating=F.avg("_rating"), best_rank=F.min("rank"))
+
+    def sort_stage(df):
+        return df.orderBy(F.col("documents").desc(), F.col("tag").asc())
+
+    return Q.run_stages(_docs(spark, base, "movies"), match, unwind_tags, group_by_tag, sort_stage)
