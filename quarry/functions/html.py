@@ -1,11 +1,16 @@
 """Per-page HTML helpers that run inside Spark tasks.
 
-A page is parsed once into a small element tree with the standard library's
-``html.parser``; selectors then pick elements from it.  The tree builder is
-forgiving in the way real crawled pages need: void elements never open a
-scope, an end tag closes the nearest open element of that name (and any left
-open inside it), a stray end tag is ignored, and text inside ``script`` or
-``style`` is kept out of element text and never parsed as markup.
+A page is parsed once into a small element tree; selectors then pick
+elements from it.  The tree builder is forgiving in the way real crawled
+pages need: void elements never open a scope, an end tag closes the nearest
+open element of that name (and any left open inside it), a stray end tag is
+ignored, and text inside ``script`` or ``style`` is kept out of element text
+and never parsed as markup.
+
+:func:`parse_html` tokenizes with one regular expression and is the one the
+jobs use; :func:`parse_html_reference` builds the same tree with the
+standard library's ``html.parser`` (about twice as slow) and serves as its
+check.
 
 Selectors are a small CSS subset, enough for the extraction rules of the
 pages this library reads:
@@ -48,7 +53,7 @@ class Element:
         return self.attrs.get(name)
 
 
-class _TreeBuilder(HTMLParser):
+class _ReferenceTreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Element("#document", {}, None)
@@ -84,6 +89,17 @@ class _TreeBuilder(HTMLParser):
         self.stack[-1].children.append(data)
 
 
+def parse_html_reference(text: str) -> Element:
+    """The same tree as :func:`parse_html`, built with ``html.parser``."""
+    builder = _ReferenceTreeBuilder()
+    try:
+        builder.feed(text)
+        builder.close()
+    except Exception:
+        pass
+    return builder.root
+
+
 # One markup token: a comment, a declaration, a processing instruction, an end
 # tag (group 1) or a start tag (group 2 name, group 3 attribute text).
 _TOKEN_RE = re.compile(

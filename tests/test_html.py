@@ -73,3 +73,30 @@ def test_empty_and_broken_documents():
     assert TableRows("table")(parse_html(""), None) is None
     assert TableRows("table")(parse_html("<table><tbody></tbody></table>"), None) == []
     assert AllValues("a")(parse_html("<a>x</a><a"), None) == ["x"]
+
+
+def _flatten(node, out):
+    if isinstance(node, str):
+        if out and out[-1][0] == "text":
+            out[-1] = ("text", out[-1][1] + node)
+        elif node:
+            out.append(("text", node))
+        return out
+    out.append(("open", node.tag, tuple(sorted(node.attrs.items()))))
+    for child in node.children:
+        _flatten(child, out)
+    out.append(("close", node.tag))
+    return out
+
+
+def test_tokenizer_builds_the_reference_tree_on_stored_pages(data_dir):
+    import duckdb
+
+    from quarry.functions.html import parse_html_reference
+
+    for folder in ("sf0.01", "odd"):
+        for table in ("market_pages", "history_pages", "title_pages", "directory_pages"):
+            pages = duckdb.sql(f"select html from '{data_dir}/{folder}/{table}.parquet' "
+                               "where html is not null").fetchall()
+            for (html,) in pages:
+                assert _flatten(parse_html(html), []) == _flatten(parse_html_reference(html), [])

@@ -6,7 +6,7 @@ from urllib.parse import urljoin
 import duckdb
 import pytest
 
-from quarry.functions.html import AllValues, FirstValue, Links, Records, TableRows, parse_html
+from quarry.functions.html import FirstValue, Links, Records, TableRows, parse_html
 from quarry.plans import directory, links, market, titles
 
 
