@@ -39,12 +39,19 @@ def weekday_name(ts_ntz) -> Column:
     return F.date_format(_col(ts_ntz), "EEEE")
 
 
-def in_trading_hours(ts, offset: str = MARKET_OFFSET) -> Column:
-    """True for instants on Sunday-Thursday, local hours 11 to 15 inclusive."""
+def in_trading_hours(ts, offset: str = MARKET_OFFSET, minute: int | None = None) -> Column:
+    """True for instants on Sunday-Thursday, local hours 11 to 15 inclusive.
+
+    With ``minute`` only that minute of each hour counts (an hourly schedule
+    firing at, say, minute 5).
+    """
     lt = local_time(ts, offset)
     dow = F.dayofweek(lt)  # 1 = Sunday ... 7 = Saturday
     hr = F.hour(lt)
-    return dow.between(1, 5) & hr.between(TRADING_FIRST_HOUR, TRADING_LAST_HOUR)
+    cond = dow.between(1, 5) & hr.between(TRADING_FIRST_HOUR, TRADING_LAST_HOUR)
+    if minute is not None:
+        cond = cond & (F.minute(lt) == minute)
+    return cond
 
 
 def run_key(ts, name: str) -> tuple[Column, Column]:

@@ -189,9 +189,12 @@ def live_market_current(spark: SparkSession, base: str) -> DataFrame:
     return load_live_market(spark, _pages(spark, base), read_table(spark, base, "quote_state"))
 
 
-def trading_hours(pages: DataFrame) -> DataFrame:
-    """Pages fetched Sunday-Thursday between 11:00 and 15:59:59.999999 market time."""
-    return pages.filter(in_trading_hours("fetched_at"))
+def trading_hours(pages: DataFrame, minute: int | None = None) -> DataFrame:
+    """Pages fetched Sunday-Thursday between 11:00 and 15:59:59.999999 market time.
+
+    With ``minute`` only pages fetched in that minute of the hour count.
+    """
+    return pages.filter(in_trading_hours("fetched_at", minute=minute))
 
 
 def trading_hours_snapshots(spark: SparkSession, base: str) -> DataFrame:

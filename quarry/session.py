@@ -13,14 +13,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the library's jobs are tuned for.  Pages can be tens of kilobytes,
-# so Arrow batches to Python workers are kept to a few hundred rows.
+# Settings the library's jobs are tuned for.  Pages can be tens of kilobytes
+# or more, so Arrow batches to Python workers are capped by bytes (16 MiB) as
+# well as rows, which bounds Python worker memory whatever the page sizes.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(16 * 1024 * 1024),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

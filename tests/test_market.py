@@ -89,6 +89,7 @@ def test_trading_hours_edges(spark):
     ])
     kept = sorted(r.page_id for r in market.trading_hours(pages).collect())
     assert kept == [2, 3]
+    assert [r.page_id for r in market.trading_hours(pages, minute=0).collect()] == [2]
 
 
 def _brute_latest(rows):
