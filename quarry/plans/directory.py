@@ -128,3 +128,30 @@ def company_multi_facet(spark: SparkSession, base: str) -> DataFrame:
     g = e.groupBy("link").agg(F.sort_array(F.collect_set("facet")).alias("facets"))
     return g.select("link", F.size("facets").cast("int").alias("n_facets"), "facets").filter(
         F.col("n_facets") >= 2)
+
+
+def company_detail_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Listed company links whose domain is unknown, with why, so a crawler knows what to refetch.
+
+    One row per distinct link of a listing entry without a domain: ``reason``
+    is 'not_stored' (no detail page with that url), 'error_page' (the standing
+    copy has status 400 or more or no body) or 'no_domain' (no
+    ``div.company-domain``); ``entries`` counts the listing entries pointing there.
+    """
+    parsed, e, _ = directory(spark, base)
+    return detail_gaps(parsed, e)
+
+
+def detail_gaps(parsed: DataFrame, e: DataFrame) -> DataFrame:
+    """Distinct entry links without a domain, with the reason (see :func:`company_detail_gaps`)."""
+    d = parsed.filter(F.col("kind") == "detail").select(
+        F.col("url").alias("link"), "fetched_at", "page_id", "usable",
+        C.strip_text(F.col("domain")).alias("domain"))
+    standing = tables.latest_by_key(d, ["link"], ["fetched_at", "page_id"])
+    per_link = e.groupBy("link").agg(F.count(F.lit(1)).alias("entries"))
+    j = per_link.join(standing, on="link", how="left")
+    reason = (F.when(F.col("page_id").isNull(), F.lit("not_stored"))
+              .when(~F.col("usable"), F.lit("error_page"))
+              .when(F.col("domain").isNull(), F.lit("no_domain")))
+    return j.select("link", reason.alias("reason"), F.col("entries").cast("bigint").alias("entries")).filter(
+        F.col("reason").isNotNull())

@@ -284,3 +284,25 @@ def symbol_history_lookup(spark: SparkSession, base: str) -> DataFrame:
     j = listings.join(nested, on="symbol", how="left")
     h = F.coalesce(F.col("history"), empty)
     return j.select("symbol", "company_name", h.alias("history"), F.size(h).cast("int").alias("days"))
+
+
+def history_refetch_changes(spark: SparkSession, base: str) -> DataFrame:
+    """History urls stored more than once within a crawl, and whether their rows changed.
+
+    One row per (crawl_id, url) with two or more stored copies: ``copies``,
+    ``usable_copies`` (status below 400 with a body), ``distinct_tables``
+    (different row sets among the usable copies) and ``changed`` (more than
+    one).  A crawl that re-fetches a page and sees different rows is a sign of
+    a moving window or a partial page.
+    """
+    return refetch_changes(parse_history_pages(read_table(spark, base, "history_pages")))
+
+
+def refetch_changes(parsed: DataFrame) -> DataFrame:
+    """Per (crawl_id, url) stored twice or more: copies, usable copies, distinct row sets, changed."""
+    usable = F.col("rows").isNotNull()
+    g = parsed.groupBy("crawl_id", "url").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.count_if(usable).alias("usable_copies"),
+        F.count_distinct(F.when(usable, F.sha2(F.to_json("rows"), 256))).alias("distinct_tables"))
+    return g.filter(F.col("copies") >= 2).withColumn("changed", F.col("distinct_tables") > 1)

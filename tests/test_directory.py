@@ -39,3 +39,17 @@ def test_entries_and_domains(spark):
     joined = {(r.page_id, r.entry_no): r.domain
               for r in e.join(directory.details(parsed), on="link", how="left").collect()}
     assert joined == {(1, 0): "ACME.example", (1, 1): None, (1, 2): None, (2, 0): "ACME.example"}
+
+
+def test_detail_gaps(spark):
+    pages = spark.createDataFrame([
+        (1, f"{SITE}/companies?industry=AI", ts(1, 1), 200,
+         listing([("A", "/companies/a"), ("B", "/companies/b"), ("C", "/companies/c"), ("D", "/companies/d")])),
+        (2, f"{SITE}/companies/a", ts(1, 2), 200, detail("a.example")),
+        (3, f"{SITE}/companies/b", ts(1, 2), 500, "oops"),
+        (4, f"{SITE}/companies/c", ts(1, 2), 200, detail(None)),
+    ], SCHEMA)
+    parsed = directory.parse_directory_pages(pages)
+    gaps = directory.detail_gaps(parsed, directory.entries(parsed))
+    got = {r.link.rsplit("/", 1)[1]: r.reason for r in gaps.collect()}
+    assert got == {"b": "error_page", "c": "no_domain", "d": "not_stored"}

@@ -69,3 +69,16 @@ def test_latest_fetched_page_wins_in_daily_series(spark):
     raw = history.raw_rows(parsed, history.crawl_chains(parsed))
     (only,) = history.close_series(raw).collect()
     assert only.close == 11.0
+
+
+def test_refetch_changes(spark):
+    pages = frame(spark, [
+        (1, 1, "AAA", BASE, ts(3, 6), 200, page([row("1", "2026-01-02")])),
+        (2, 1, "AAA", BASE, ts(3, 7), 200, page([row("1", "2026-01-03")])),      # rows moved on
+        (3, 1, "AAA", BASE + "?page=2", ts(3, 6), 200, page([row("2", "2026-01-01")])),
+        (4, 1, "AAA", BASE + "?page=2", ts(3, 8), 200, page([row("2", "2026-01-01")])),
+        (5, 1, "AAA", BASE + "?page=2", ts(3, 9), 502, "bad gateway"),
+    ])
+    got = {r.url: (r.copies, r.usable_copies, r.changed)
+           for r in history.refetch_changes(history.parse_history_pages(pages)).collect()}
+    assert got == {BASE: (2, 2, True), BASE + "?page=2": (3, 2, False)}
