@@ -134,6 +134,18 @@ def pagination_chains(spark: SparkSession, base: str) -> DataFrame:
     return chains
 
 
+def page_table_cells(spark: SparkSession, base: str) -> DataFrame:
+    """Rows of each usable history page's price table as arrays of cell texts.
+
+    Usable pages have status below 400 and a body.  ``row_no`` is the 0-based
+    position among the first matching table's body rows; cell texts are
+    entity-decoded and untrimmed.  Pages without the table give no rows.
+    """
+    pages = read_table(spark, base, "history_pages").select("page_id", "url", "status", "html") \
+        .filter((F.col("status") < 400) & F.col("html").isNotNull())
+    return extract.extract_table(pages, HISTORY_TABLE, keep=["page_id"])
+
+
 def price_history_raw(spark: SparkSession, base: str) -> DataFrame:
     """All daily price rows of the reached history pages as eleven untyped fields."""
     _, _, raw = history_raw(spark, base)
