@@ -11,7 +11,7 @@ strict accessors of :mod:`quarry.operators.query`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import columns as C
@@ -69,8 +69,15 @@ def documents(parsed: DataFrame) -> DataFrame:
     generated = tables.row_id(F.lit("doc"), "request_id", "position")
     docs = docs.withColumns({"_supplied": supplied.isNotNull(),
                              "_id": F.coalesce(supplied, generated)})
-    first = Window.partitionBy("collection", "_id").orderBy("sent_at", "request_id", "position")
-    docs = docs.withColumn("duplicate", F.row_number().over(first) > 1)
+    # The first document per (collection, _id) by an aggregate, which reduces map-side
+    # even when one id repeats across a large share of all documents; the flag is
+    # joined back on (request_id, position), which is unique per document.
+    firsts = docs.groupBy("collection", "_id").agg(
+        F.min(F.struct("sent_at", "request_id", "position")).alias("_f")).select(
+        F.col("_f.request_id").alias("request_id"), F.col("_f.position").alias("position"),
+        F.lit(True).alias("_first"))
+    docs = docs.join(firsts, on=["request_id", "position"], how="left").withColumn(
+        "duplicate", F.col("_first").isNull()).drop("_first")
     return docs.withColumn("doc", without_id("_raw")).drop("_raw")
 
 

@@ -13,7 +13,7 @@ holding the stored tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import columns as C
@@ -375,8 +375,9 @@ def approx_heavy_volume_symbols(spark: SparkSession, base: str, share: float = 0
     """
     q = valid_quotes(_pages(spark, base))
     per_symbol = q.groupBy("symbol").agg(F.sum("quantity").alias("approx_quantity"))
-    total = F.sum("approx_quantity").over(Window.partitionBy())
-    return (per_symbol.withColumn("_total", total)
+    # The grand total is a one-row aggregate: broadcast it rather than pull all symbols into one task.
+    total = per_symbol.agg(F.sum("approx_quantity").alias("_total")).withColumn("_one", F.lit(1))
+    return (per_symbol.withColumn("_one", F.lit(1)).join(F.broadcast(total), on="_one")
             .filter(F.col("approx_quantity") >= F.col("_total") * F.lit(share))
             .select("symbol", F.col("approx_quantity").cast("bigint").alias("approx_quantity")))
 
