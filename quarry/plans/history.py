@@ -121,6 +121,12 @@ def close_series(raw: DataFrame) -> DataFrame:
 
 
 def daily_series(spark: SparkSession, base: str) -> DataFrame:
+    """The trusted daily close series: one row per (symbol, date).
+
+    The per-symbol windows below run over this series, so one symbol's window
+    partition holds at most one row per calendar day of its history, however
+    many crawls or copies of its pages are stored.
+    """
     _, _, raw = history_raw(spark, base)
     return close_series(raw)
 

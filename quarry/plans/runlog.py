@@ -64,6 +64,8 @@ def run_cadence_stats(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("runs"),
         F.min("ran_at_local").alias("first_run"),
         F.max("ran_at_local").alias("last_run"))
+    # Gaps are taken over distinct run times within one file and day, so a window
+    # partition holds one day of one job's runs however many copies of the logs are stored.
     distinct = runs.select("file", "ran_at_local").distinct().withColumn("_day", F.to_date("ran_at_local"))
     prev = F.lag("ran_at_local").over(Window.partitionBy("file", "_day").orderBy("ran_at_local"))
     micros = F.unix_micros(F.col("ran_at_local").cast("timestamp")) - F.unix_micros(prev.cast("timestamp"))
