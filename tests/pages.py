@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from html.parser import HTMLParser
 
 QUOTE_CLASS = "table table-hover live-trading sortable"
 UTC = dt.timezone.utc
@@ -33,3 +34,52 @@ def pages_df(spark, rows):
     """rows: (page_id, fetched_at, status, html)."""
     data = [(pid, f"https://m.test/live/main?ts={pid}", at, st, html) for pid, at, st, html in rows]
     return spark.createDataFrame(data, PAGE_SCHEMA)
+
+
+class _TableCells(HTMLParser):
+    """Body-row cell texts of the first table whose ``attr`` equals ``value``, by the standard library parser."""
+
+    def __init__(self, attr, value):
+        super().__init__(convert_charrefs=True)
+        self.attr, self.value = attr, value
+        self.rows, self.depth, self.done = None, 0, False
+        self.in_body = self.cell = None
+
+    def handle_starttag(self, tag, attrs):
+        if self.done:
+            return
+        if tag == "table":
+            if self.depth == 0 and dict(attrs).get(self.attr) == self.value:
+                self.rows, self.depth = [], 1
+            elif self.depth:
+                self.depth += 1
+        elif self.depth and tag == "tbody":
+            self.in_body = True
+        elif self.depth and self.in_body and tag == "tr":
+            self.rows.append([])
+        elif self.depth and self.in_body and tag == "td" and self.rows:
+            self.cell = []
+
+    def handle_endtag(self, tag):
+        if not self.depth or self.done:
+            return
+        if tag == "td" and self.cell is not None:
+            self.rows[-1].append("".join(self.cell))
+            self.cell = None
+        elif tag == "tbody":
+            self.in_body = False
+        elif tag == "table":
+            self.depth -= 1
+            self.done = self.depth == 0
+
+    def handle_data(self, data):
+        if self.cell is not None and not self.done:
+            self.cell.append(data)
+
+
+def table_cells(html, attr, value):
+    """Rows (lists of untrimmed cell texts) of the first matching table; None without one."""
+    parser = _TableCells(attr, value)
+    parser.feed(html)
+    parser.close()
+    return parser.rows

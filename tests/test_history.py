@@ -1,12 +1,11 @@
 """Paged price history: chains per crawl, raw tokens, typing, dedupe and the daily series."""
 
 import datetime as dt
-from html.parser import HTMLParser
 
 import duckdb
 
 from quarry.plans import history
-from tests.pages import ts
+from tests.pages import table_cells, ts
 
 HIST_SCHEMA = "page_id bigint, crawl_id bigint, symbol string, url string, fetched_at timestamp, status int, html string"
 BASE = "https://p.test/company/AAA/history"
@@ -87,46 +86,6 @@ def test_refetch_changes(spark):
     assert got == {BASE: (2, 2, True), BASE + "?page=2": (3, 2, False)}
 
 
-class _PriceTableCells(HTMLParser):
-    """Cell texts of the body rows of the first ``table#tblPriceHistory``, by the standard library parser."""
-
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.rows, self.depth, self.done = None, 0, False
-        self.in_body = self.cell = None
-
-    def handle_starttag(self, tag, attrs):
-        if self.done:
-            return
-        if tag == "table":
-            if self.depth == 0 and dict(attrs).get("id") == "tblPriceHistory":
-                self.rows, self.depth = [], 1
-            elif self.depth:
-                self.depth += 1
-        elif self.depth and tag == "tbody":
-            self.in_body = True
-        elif self.depth and self.in_body and tag == "tr":
-            self.rows.append([])
-        elif self.depth and self.in_body and tag == "td" and self.rows:
-            self.cell = []
-
-    def handle_endtag(self, tag):
-        if not self.depth or self.done:
-            return
-        if tag == "td" and self.cell is not None:
-            self.rows[-1].append("".join(self.cell))
-            self.cell = None
-        elif tag == "tbody":
-            self.in_body = False
-        elif tag == "table":
-            self.depth -= 1
-            self.done = self.depth == 0
-
-    def handle_data(self, data):
-        if self.cell is not None and not self.done:
-            self.cell.append(data)
-
-
 def test_page_table_cells_match_standard_parser(spark, data_dir):
     for name in ["sf0.01", "odd"]:
         base = f"{data_dir}/{name}"
@@ -135,9 +94,7 @@ def test_page_table_cells_match_standard_parser(spark, data_dir):
                 f"select page_id, status, html from '{base}/history_pages.parquet'").fetchall():
             if status >= 400 or html is None:
                 continue
-            parser = _PriceTableCells()
-            parser.feed(html)
-            for i, cells in enumerate(parser.rows or []):
+            for i, cells in enumerate(table_cells(html, "id", "tblPriceHistory") or []):
                 expected[(pid, i)] = cells
         got = {(r.page_id, r.row_no): r.cells for r in history.page_table_cells(spark, base).collect()}
         assert got == expected, name
