@@ -83,3 +83,37 @@ def table_cells(html, attr, value):
     parser.feed(html)
     parser.close()
     return parser.rows
+
+
+class _FirstHref(HTMLParser):
+    """``href`` of the first ``a`` inside an ``li`` with class ``next`` inside ``div#divPricePager``."""
+
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.pager = self.li = 0
+        self.found, self.href = False, None
+
+    def handle_starttag(self, tag, attrs):
+        a = dict(attrs)
+        if self.found:
+            return
+        if tag == "div" and (self.pager or a.get("id") == "divPricePager"):
+            self.pager += 1
+        elif self.pager and tag == "li" and (self.li or "next" in (a.get("class") or "").split()):
+            self.li += 1
+        elif self.li and tag == "a":
+            self.found, self.href = True, a.get("href")
+
+    def handle_endtag(self, tag):
+        if tag == "div" and self.pager:
+            self.pager -= 1
+        elif tag == "li" and self.li:
+            self.li -= 1
+
+
+def pager_next_href(html):
+    """The raw next-page href of a history page (None when absent)."""
+    parser = _FirstHref()
+    parser.feed(html)
+    parser.close()
+    return parser.href
