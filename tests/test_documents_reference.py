@@ -108,3 +108,99 @@ def test_field_tests_and_schema_profile(spark, base):
     got = {(r.collection, r.field, r.json_type): r.documents
            for r in documents.document_schema_profile(spark, base).collect()}
     assert got == prof
+
+
+def integer(v):
+    return isinstance(v, int) and not isinstance(v, bool)
+
+
+def path(d, *keys):
+    for k in keys:
+        if not isinstance(d, dict) or k not in d:
+            return None
+        d = d[k]
+    return d
+
+
+def test_unwind_and_flatten(spark, base):
+    movies = [(rid, pos, d) for rid, pos, coll, d in accepted(base) if coll == "movies"]
+    expected = {}
+    for rid, pos, d in movies:
+        if isinstance(d.get("tags"), list):
+            for i, t in enumerate(d["tags"]):
+                expected[(rid, pos, i)] = t if isinstance(t, str) else None
+    got = {(r.request_id, r.position, r.tag_index): r.tag for r in documents.document_unwind(spark, base).collect()}
+    assert got == expected
+
+    def typed(v, test):
+        return v if test(v) else None
+
+    def is_str(v):
+        return isinstance(v, str)
+
+    expected = {(rid, pos): (typed(d.get("name"), is_str), typed(d.get("release_year"), integer),
+                             typed(path(d, "meta", "lang"), is_str), typed(path(d, "meta", "awards", "wins"), integer),
+                             typed(path(d, "meta", "awards", "noms"), integer))
+                for rid, pos, d in movies}
+    got = {(r.request_id, r.position): (r.name, r.year, r.lang, r.wins, r.noms)
+           for r in documents.document_flatten(spark, base).collect()}
+    assert got == expected
+
+
+def test_collection_stats(spark, base):
+    rows = duckdb.sql(f"select request_id, collection, sent_at from '{base}/doc_requests.parquet'").fetchall()
+    first, sends = {}, {}
+    for rid, coll, at in rows:
+        if rid not in first or at < first[rid][1]:
+            first[rid] = (coll, at)
+        sends.setdefault(rid, set()).add(at)
+    docs = accepted(base)
+    stats = {}
+    for rid, (coll, _) in first.items():
+        s = stats.setdefault(coll, [0, 0, 0, 0, 0])
+        s[0] += 1
+        s[1] += _valid_request(base, rid)
+        s[4] += len(sends[rid]) >= 2
+    for rid, pos, coll, d in docs:
+        stats[coll][2] += 1
+    for s in stats.values():
+        s[3] = s[0] - s[1]
+    got = {r.collection: [r.requests, r.accepted, r.documents, r.rejected, r.retried]
+           for r in documents.doc_collection_stats(spark, base).collect()}
+    assert got == stats
+
+
+def _valid_request(base, rid):
+    """Whether the earliest copy of a request is strict JSON of the shape its ``many`` flag asks for."""
+    body, many = duckdb.sql(f"select body, many from '{base}/doc_requests.parquet' where request_id = {rid} "
+                            f"order by sent_at limit 1").fetchall()[0]
+    try:
+        v = json.loads(body.strip())
+    except ValueError:
+        return False
+    if many:
+        return isinstance(v, list) and all(isinstance(x, dict) for x in v)
+    return isinstance(v, dict)
+
+
+def test_portfolio_valuation(spark, base):
+    from quarry.plans import market
+
+    prices = {r.symbol: r.ltp for r in market.latest_quote_per_symbol(spark, base).collect()}
+    expected = {}
+    for rid, pos, coll, d in accepted(base):
+        if coll != "portfolios":
+            continue
+        items = d.get("positions") if isinstance(d.get("positions"), list) else []
+        valid = [p for p in items if isinstance(p, dict) and isinstance(p.get("Symbol"), str)
+                 and number(p.get("qty")) and number(p.get("cost"))]
+        priced = [p for p in valid if prices.get(p["Symbol"]) is not None]
+        expected[(rid, pos)] = (len(valid), sum(p["qty"] * p["cost"] for p in valid),
+                                sum(p["qty"] * prices[p["Symbol"]] for p in priced), len(valid) - len(priced))
+    got = {(r.request_id, r.position): (r.positions, r.cost_basis, r.market_value, r.unpriced)
+           for r in documents.portfolio_valuation(spark, base).collect()}
+    assert set(got) == set(expected)
+    for k, (n, cost, value, unpriced) in got.items():
+        en, ecost, evalue, eun = expected[k]
+        assert (n, unpriced) == (en, eun)
+        assert cost == pytest.approx(ecost, rel=1e-9, abs=1e-9) and value == pytest.approx(evalue, rel=1e-9, abs=1e-9)
