@@ -26,9 +26,11 @@ _SHIPPED: set = set()
 def ship_package(spark) -> None:
     """Make this package importable in the session's Python workers (once per application).
 
-    Deployments that install the package on every executor need nothing
-    else; otherwise the package is zipped into the shared folder and added
-    with ``addPyFile``.
+    Deployments that install the package on every executor (or pass it with
+    ``--py-files``) need nothing else.  When the shared folder is a plain file
+    system path, the package is zipped into it and added with ``addPyFile``;
+    a shared folder on a distributed store (``hdfs://``, ``s3a://`` ...) is
+    left alone and the package is expected to be installed.
     """
     sc = spark.sparkContext
     app = sc.applicationId
@@ -45,6 +47,11 @@ def ship_package(spark) -> None:
     except RuntimeError:
         _SHIPPED.add(app)
         return
+    scheme, _, rest = root.partition(":") if "://" in root or root.startswith("file:") else ("", "", root)
+    if scheme not in ("", "file"):
+        _SHIPPED.add(app)
+        return
+    root = rest[2:] if rest.startswith("//") else rest
     pkg_dir = os.path.dirname(quarry.__file__)
     target_dir = os.path.join(root, "quarry", "code", app)
     os.makedirs(target_dir, exist_ok=True)
