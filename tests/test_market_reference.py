@@ -33,31 +33,73 @@ def _num(text, pattern, cast, commas=True):
     return cast(v) if pattern.fullmatch(v) else None
 
 
-def quote_rows(base):
-    """Valid quote rows: dicts of the seven typed fields plus page_id, row_no and fetched_at (UTC, naive)."""
+FIELD_RULES = [  # (name, cell, pattern, cast, commas removed)
+    ("ltp", 1, DECIMAL, float, True),
+    ("percentage_change", 2, DECIMAL, float, False),
+    ("high", 3, DECIMAL, float, True),
+    ("low", 4, DECIMAL, float, True),
+    ("open", 5, DECIMAL, float, True),
+    ("quantity", 6, INTEGER, int, True),
+]
+
+
+def all_quote_rows(base, keep=lambda at: True):
+    """Every quote row of the usable pages: page_id, row_no, fetched_at (UTC, naive), cells, typed fields, reasons."""
     out = []
     pages = duckdb.sql(f"select page_id, fetched_at, status, html from '{base}/market_pages.parquet'").fetchall()
     for pid, at, status, html in pages:
-        if status >= 400 or html is None:
-            continue
         at = at.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        if status >= 400 or html is None or not keep(at):
+            continue
         for i, cells in enumerate(table_cells(html, "class", QUOTE_CLASS) or []):
+            row = {"page_id": pid, "row_no": i, "fetched_at": at, "cells": cells}
             if len(cells) < 7:
-                continue
-            vals = {
-                "ltp": _num(cells[1], DECIMAL, float),
-                "percentage_change": _num(cells[2], DECIMAL, float, commas=False),
-                "high": _num(cells[3], DECIMAL, float),
-                "low": _num(cells[4], DECIMAL, float),
-                "open": _num(cells[5], DECIMAL, float),
-                "quantity": _num(cells[6], INTEGER, int),
-            }
-            if any(v is None for v in vals.values()):
-                continue
-            out.append({"symbol": cells[0], **vals, "page_id": pid, "row_no": i, "fetched_at": at})
+                row["reasons"] = ["short_row"]
+            else:
+                row["symbol"] = cells[0]
+                row.update({name: _num(cells[k], pat, cast, commas) for name, k, pat, cast, commas in FIELD_RULES})
+                row["reasons"] = sorted(f"bad_{name}" for name, *_ in FIELD_RULES if row[name] is None)
+            out.append(row)
     return sorted(out, key=lambda r: (r["fetched_at"], r["page_id"], r["row_no"]))
 
 
+def quote_rows(base, keep=lambda at: True):
+    """Valid quote rows in (fetched_at, page_id, row_no) order."""
+    return [r for r in all_quote_rows(base, keep) if not r["reasons"]]
+
+
+def last_per_symbol(rows):
+    last = {}
+    for r in rows:
+        last[r["symbol"]] = r
+    return last
+
+
+def stored_state(base):
+    cols = "symbol, ltp, percentage_change, high, low, open, quantity, fetched_at, page_id, row_no, watch"
+    out = {}
+    for rec in duckdb.sql(f"select {cols} from '{base}/quote_state.parquet'").fetchall():
+        r = dict(zip([c.strip() for c in cols.split(",")], rec))
+        r["fetched_at"] = r["fetched_at"].astimezone(dt.timezone.utc).replace(tzinfo=None)
+        out[r["symbol"]] = r
+    return out
+
+
+def merged_state(base, rows):
+    """The stored quotes merged with the batch: a newer stored row wins, stored-only symbols stay."""
+    order = ("fetched_at", "page_id", "row_no")
+    state = stored_state(base)
+    out = {s: {**r} for s, r in state.items()}
+    for sym, r in last_per_symbol(rows).items():
+        old = state.get(sym)
+        if old is None or tuple(old[k] for k in order) <= tuple(r[k] for k in order):
+            out[sym] = {**r, "watch": old["watch"] if old else None}
+    return out
+
+
+STATE_FIELDS = ["ltp", "percentage_change", "high", "low", "open", "quantity", "page_id", "row_no", "watch"]
+
+
 @pytest.fixture(scope="module")
 def rows(base):
     return quote_rows(base)
@@ -179,3 +221,51 @@ def test_price_quantiles(spark, base, rows):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == est]
             assert ranks and min(abs(k - target) for k in ranks) <= slack
+
+
+def test_quarantine_covers_every_row_once(spark, base, rows):
+    everything = all_quote_rows(base)
+    expected = {(r["page_id"], r["row_no"]): (r["cells"], r["reasons"]) for r in everything if r["reasons"]}
+    got = {(r.page_id, r.row_no): (list(r.cells), list(r.reasons))
+           for r in market.quote_quarantine(spark, base).collect()}
+    assert got == expected
+    good = {(r["page_id"], r["row_no"]) for r in rows}
+    assert not good & set(got) and good | set(got) == {(r["page_id"], r["row_no"]) for r in everything}
+
+
+def test_live_load_merges_and_reruns_to_the_same_state(spark, base, rows):
+    expected = {s: tuple(r[f] for f in STATE_FIELDS) for s, r in merged_state(base, rows).items()}
+    runs = []
+    for _ in range(2):
+        runs.append({r.symbol: tuple(r[f] for f in STATE_FIELDS)
+                     for r in market.live_market_current(spark, base).collect()})
+    assert runs[0] == expected and runs[1] == expected
+
+
+def test_scheduled_load_counts_trading_hours_only(spark, base):
+    def trading(at):
+        local = at + LOCAL
+        return local.isoweekday() in (7, 1, 2, 3, 4) and 11 <= local.hour <= 15
+
+    rows = quote_rows(base, keep=trading)
+    expected = {s: tuple(r[f] for f in STATE_FIELDS) for s, r in merged_state(base, rows).items()}
+    got = {r.symbol: tuple(r[f] for f in STATE_FIELDS) for r in market.scheduled_live_market(spark, base).collect()}
+    assert got == expected
+
+
+def test_change_classes(spark, base, rows):
+    order = ("fetched_at", "page_id", "row_no")
+    state = stored_state(base)
+    expected = {}
+    for sym, r in last_per_symbol(rows).items():
+        old = state.get(sym)
+        expected[sym] = ("update", tuple(old[k] for k in order) > tuple(r[k] for k in order)) if old else ("insert", False)
+    got = {r.symbol: (r.change, r.stale) for r in market.quote_change_classes(spark, base).collect()}
+    assert got == expected
+
+
+def test_staged_csv_round_trip(spark, base, rows):
+    fields = ["ltp", "percentage_change", "high", "low", "open", "quantity"]
+    expected = {s: tuple(r[f] for f in fields) for s, r in last_per_symbol(rows).items()}
+    got = {r.symbol: tuple(r[f] for f in fields) for r in market.staged_quotes_csv(spark, base).collect()}
+    assert got == expected
