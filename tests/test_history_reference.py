@@ -200,3 +200,77 @@ def test_buckets_and_crawl_counts(spark, base, ref):
     got = {r.crawl_id: (r.symbol, r.pages_reached, r.raw_rows, r.complete_rows)
            for r in history.crawl_row_counts(spark, base).collect()}
     assert got == {c: (s, reached[c], raw[c], complete[c]) for c, s in ref.crawls.items()}
+
+
+def _kept(ref):
+    """Rows price_features keeps, each with its first source position among raw rows."""
+    ordered = sorted(ref.raw, key=lambda r: (r["crawl_id"], r["depth"], r["row_no"]))
+    first = {}
+    for i, r in enumerate(ordered):
+        first.setdefault((r["symbol"], *[r[f] for f in FIELDS]), (i, r))
+    out = []
+    for i, r in sorted(first.values(), key=lambda x: x[0]):
+        t = _typed(r)
+        if all(t[f] is not None for f in FIELDS if f != "date"):
+            out.append((r["symbol"], t["date"], *[t[f] for f in FEATURES]))
+    return out
+
+
+def test_head_and_since(spark, base, ref):
+    kept = _kept(ref)
+    got = sorted((r.pos, r.symbol, r.date, *[r[f] for f in FEATURES]) for r in history.history_head(spark, base).collect())
+    assert got == [(i + 1, *row) for i, row in enumerate(kept[:5])]
+    since = Counter(row for row in kept if row[1] is not None and row[1] >= dt.date(2010, 1, 1))
+    got = Counter((r.symbol, r.date, *[r[f] for f in FEATURES]) for r in history.price_history_since(spark, base).collect())
+    assert got == since
+
+
+def test_duplicates_and_null_report(spark, base, ref):
+    texts = Counter((r["symbol"], " ".join(r[f] if r[f] is not None else "" for f in FIELDS)) for r in ref.raw)
+    got = {(r.symbol, r.row_text): r.occurrences for r in history.history_duplicate_rows(spark, base).collect()}
+    assert got == {k: n for k, n in texts.items() if n >= 2}
+    nulls = Counter()
+    for r in ref.raw:
+        for f, v in _typed(r).items():
+            nulls[f] += v is None
+    got = {r.field: (r.null_count, r.any_null, r.rows) for r in history.history_null_report(spark, base).collect()}
+    assert got == {f: (nulls[f], nulls[f] > 0, len(ref.raw)) for f in FIELDS}
+
+
+def test_symbol_history_lookup(spark, base, ref):
+    series = ref.series()
+    listings = duckdb.sql(f"select symbol, company_name from '{base}/listings.parquet'").fetchall()
+    expected = {s: (name, series.get(s, [])) for s, name in listings}
+    got = {r.symbol: (r.company_name, [(h.date, h.close) for h in r.history]) for r in
+           history.symbol_history_lookup(spark, base).collect()}
+    assert got == expected
+    assert all(r.days == len(r.history) for r in history.symbol_history_lookup(spark, base).collect())
+
+
+def test_listing_coverage_and_reconcile(spark, base, ref):
+    from quarry.plans import coverage
+    from tests.test_market_reference import LOCAL, quote_rows
+
+    quotes = quote_rows(base)
+    quote_n = Counter(r["symbol"] for r in quotes)
+    days = Counter(sym for sym, _ in ref.daily)
+    listed = {s for (s,) in duckdb.sql(f"select symbol from '{base}/listings.parquet'").fetchall()}
+    expected = {s: (s in listed, s in quote_n, s in days, quote_n[s], days[s]) for s in listed | set(quote_n)}
+    got = {r.symbol: (r.listed, r.quoted, r.has_history, r.quote_rows, r.history_days)
+           for r in coverage.listing_coverage(spark, base).collect()}
+    assert got == expected
+    last = {}
+    for r in quotes:
+        last[(r["symbol"], (r["fetched_at"] + LOCAL).date())] = r["ltp"]
+    expected = {}
+    for (sym, day), feats in ref.daily.items():
+        if (sym, day) in last:
+            close, ltp = feats[2], last[(sym, day)]
+            expected[(sym, day)] = (close, ltp, ltp - close, 100 * (ltp - close) / close if close != 0 else None)
+    got = {(r.symbol, r.date): (r.close, r.last_ltp, r.diff, r.diff_pct)
+           for r in coverage.history_vs_live_reconcile(spark, base).collect()}
+    assert set(got) == set(expected)
+    for k, (close, ltp, diff, pct) in got.items():
+        e = expected[k]
+        assert (close, ltp) == e[:2] and diff == pytest.approx(e[2])
+        assert (pct is None and e[3] is None) or pct == pytest.approx(e[3])
