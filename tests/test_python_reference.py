@@ -32,13 +32,14 @@ def test_title_chains_and_catalogue(spark, base):
             standing[url] = ((at, pid), pid, ok, urljoin(url, href) if href is not None else None,
                              cards_sel(root, url) if ok else [])
     seeds = [u for u in standing if re.search(r"[?&]start=1(&|$)", u)]
-    expected_cycles, expected_cat = {}, {}
+    expected_cycles, expected_cat, orders = {}, {}, {}
     for seed in seeds:
         seen, order, cur = set(), [], seed
         while cur in standing and cur not in seen:
             seen.add(cur)
             order.append(cur)
             cur = standing[cur][3]
+        orders[seed] = order
         last = order[-1]
         _, _, ok, link, _ = standing[last]
         end = "error" if not ok else "last" if link is None else "cycle" if link in standing else "dangling"
@@ -63,6 +64,40 @@ def test_title_chains_and_catalogue(spark, base):
     cat = {(r.seed_url, r.position): r.rank for r in titles.catalogue(spark, base).collect()}
     assert cat == expected_cat
 
+    reached_from = {}
+    for seed, order in orders.items():
+        for u in order:
+            reached_from.setdefault(u, set()).add(seed)
+    merges = {u: sorted(ss) for u, ss in reached_from.items() if len(ss) >= 2}
+    got = {r.url: (r.n_seeds, r.seeds) for r in titles.chain_merge_points(spark, base).collect()}
+    assert got == {u: (len(ss), ss) for u, ss in merges.items()}
+
+    ranks = {}
+    for (seed, _), rank in expected_cat.items():
+        ranks.setdefault(seed, []).append(rank)
+    gaps = {}
+    for seed, rs in ranks.items():
+        top = max(rs)
+        present = set(rs)
+        repeated = sorted(r for r in present if rs.count(r) > 1)
+        gaps[seed] = (top, [k for k in range(1, top + 1) if k not in present], repeated)
+    got = {r.seed_url: (r.max_rank, r.missing, r.repeated) for r in titles.catalog_rank_gaps(spark, base).collect()}
+    assert got == gaps
+    got = {(r.seed_url, r.position): r.rank for r in titles.movie_find_rank(spark, base).collect()}
+    assert got == {k: v for k, v in expected_cat.items() if v > 1}
+
+    stored = {url for _, url, _, _, _ in pages}
+    unvisited = {}
+    for pid, url, at, st, html in pages:
+        if st >= 400 or html is None:
+            continue
+        href = nxt_sel(parse_html(html), url)
+        target = urljoin(url, href) if href is not None else None
+        if target is not None and target not in stored:
+            unvisited[pid] = target
+    got = {r.page_id: r.target for r in titles.unvisited_links(spark, base).collect()}
+    assert got == unvisited
+
 
 def test_company_directory_rows(spark, base):
     pages = fetch(base, "directory_pages", "page_id, url, fetched_at, status, html")
@@ -89,6 +124,25 @@ def test_company_directory_rows(spark, base):
            for r in directory.company_entries(spark, base).collect()}
     assert got == expected
 
+    finance = {"Fintech", "Payments", "Banking", "Insurance", "Crypto"}
+    got = {(r.page_id, r.entry_no): (r.facet, r.name) for r in directory.company_facet_filter(spark, base).collect()}
+    assert got == {k: (f, n) for k, (f, n, _) in expected.items() if f in finance}
+    facets = {}
+    for r in directory.company_facet_filter(spark, base).collect():
+        assert r.link is None or ("?" not in r.link and "#" not in r.link)
+    for pid, url, at, st, html in pages:
+        m = re.match(r"^https?://[^/]+/companies\?(.*)$", url)
+        if not m or st >= 400 or html is None:
+            continue
+        facet = dict(p.split("=", 1) for p in m.group(1).split("&") if "=" in p).get("industry")
+        if facet is None:
+            continue
+        for c in card(parse_html(html), url):
+            link = re.sub(r"[?#].*$", "", urljoin(url, c["href"])) if c["href"] is not None else None
+            facets.setdefault(link, set()).add(facet.replace("+", " "))
+    got = {r.link: (r.n_facets, r.facets) for r in directory.company_multi_facet(spark, base).collect()}
+    assert got == {k: (len(v), sorted(v)) for k, v in facets.items() if len(v) >= 2}
+
 
 def test_page_links_counts_and_hosts(spark, base):
     expected = {}

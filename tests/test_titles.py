@@ -69,3 +69,21 @@ def test_chain_ends_and_catalogue_positions(spark):
     cat = sorted((r.seed_url == url(1), r.position, r.rank) for r in titles.catalog_rows(parsed).collect()
                  if r.seed_url == url(1))
     assert [(p, k) for _, p, k in cat] == [(0, 1), (1, 2), (2, 3), (3, 4)]
+
+
+def test_merge_points_unvisited_links_and_rank_gaps(spark, scratch):
+    seed_a, seed_b = url(1), ROOT.replace("L", "M") + "&start=1"
+    tail = url(201)
+    rows = [
+        (1, seed_a, ts(2, 1), 200, page([card("1."), card("3.")], url(101))),
+        (2, url(101), ts(2, 2), 200, page([card("3."), card("5.")], tail)),   # 3 repeated; 2 and 4 missing
+        (3, seed_b, ts(2, 3), 200, page([card("1.")], tail)),                 # joins seed_a's tail
+        (4, tail, ts(2, 4), 200, page([card("6.")], url(301))),              # url(301) never stored
+        (5, url(401), ts(2, 5), 404, page([card("9.")], url(501))),          # error page: its link is not read
+    ]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch}/title_pages.parquet")
+    merges = {r.url: (r.n_seeds, r.seeds) for r in titles.chain_merge_points(spark, scratch).collect()}
+    assert merges == {tail: (2, sorted([seed_a, seed_b]))}
+    assert {r.page_id: r.target for r in titles.unvisited_links(spark, scratch).collect()} == {4: url(301)}
+    gaps = {r.seed_url: (r.max_rank, r.missing, r.repeated) for r in titles.catalog_rank_gaps(spark, scratch).collect()}
+    assert gaps == {seed_a: (6, [2, 4], [3]), seed_b: (6, [2, 3, 4, 5], [])}
