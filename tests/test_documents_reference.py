@@ -204,3 +204,19 @@ def test_portfolio_valuation(spark, base):
         en, ecost, evalue, eun = expected[k]
         assert (n, unpriced) == (en, eun)
         assert cost == pytest.approx(ecost, rel=1e-9, abs=1e-9) and value == pytest.approx(evalue, rel=1e-9, abs=1e-9)
+
+
+def test_watchlist_quotes(spark, base):
+    from quarry.plans import market
+
+    prices = {r.symbol: r.ltp for r in market.latest_quote_per_symbol(spark, base).collect()}
+    expected = {}
+    for rid, pos, coll, d in accepted(base):
+        if coll != "watchlists":
+            continue
+        syms = d.get("symbols") if isinstance(d.get("symbols"), list) else []
+        user = d.get("user") if isinstance(d.get("user"), str) else None
+        expected[(rid, pos)] = (user, [(s, prices.get(s)) for s in syms if isinstance(s, str)])
+    got = {(r.request_id, r.position): (r.user, [(q.symbol, q.ltp) for q in r.quotes])
+           for r in documents.watchlist_quotes(spark, base).collect()}
+    assert got == expected

@@ -269,3 +269,16 @@ def test_staged_csv_round_trip(spark, base, rows):
     expected = {s: tuple(r[f] for f in fields) for s, r in last_per_symbol(rows).items()}
     got = {r.symbol: tuple(r[f] for f in fields) for r in market.staged_quotes_csv(spark, base).collect()}
     assert got == expected
+
+
+def test_page_status_reasons(spark, base):
+    expected = {}
+    for pid, status, html in duckdb.sql(f"select page_id, status, html from '{base}/market_pages.parquet'").fetchall():
+        if status >= 400:
+            expected[pid] = "http_error"
+        elif html is None:
+            expected[pid] = "no_body"
+        elif table_cells(html, "class", QUOTE_CLASS) is None:
+            expected[pid] = "no_table"
+    got = {r.page_id: r.reason for r in market.page_status_check(spark, base).collect()}
+    assert got == expected
