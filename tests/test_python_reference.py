@@ -1,6 +1,7 @@
 """Queries over the stored pages against plain-Python versions of the same rules."""
 
 import re
+from html.parser import HTMLParser
 from urllib.parse import urljoin
 
 import duckdb
@@ -195,3 +196,71 @@ def test_breadth_and_daily_bars(spark, base):
     got = {(r.symbol, r.local_date): [r.first_ltp, r.last_ltp, r.day_high, r.day_low, r.snapshots]
            for r in market.daily_ohlc_from_snapshots(spark, base).collect()}
     assert got == bars
+
+
+class _NamesAndCards(HTMLParser):
+    """Texts of ``span.company-name`` and hrefs of ``a.company-card`` in document order."""
+
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.names, self.hrefs, self.depth, self.text = [], [], 0, None
+
+    def handle_starttag(self, tag, attrs):
+        a = dict(attrs)
+        classes = (a.get("class") or "").split()
+        if tag == "a" and "company-card" in classes:
+            self.hrefs.append(a.get("href"))
+        if self.text is not None:
+            self.depth += tag == "span"
+        elif tag == "span" and "company-name" in classes:
+            self.text, self.depth = [], 1
+
+    def handle_endtag(self, tag):
+        if self.text is not None and tag == "span":
+            self.depth -= 1
+            if self.depth == 0:
+                self.names.append("".join(self.text))
+                self.text = None
+
+    def handle_data(self, data):
+        if self.text is not None:
+            self.text.append(data)
+
+
+def test_company_pairs_and_domains(spark, base):
+    pages = fetch(base, "directory_pages", "page_id, url, fetched_at, status, html")
+    pairs, names_by_link, details = {}, {}, {}
+    for pid, url, at, st, html in pages:
+        if re.match(r"^https?://[^/]+/companies/[^/?#]+$", url):
+            if url not in details or (at, pid) > details[url][0]:
+                d = FirstValue(directory.DOMAIN)(parse_html(html), url) if st < 400 and html is not None else None
+                details[url] = ((at, pid), d.strip() if d is not None else None, st)
+        m = re.match(r"^https?://[^/]+/companies\?(.*)$", url)
+        if not m or st >= 400 or html is None:
+            continue
+        if dict(p.split("=", 1) for p in m.group(1).split("&") if "=" in p).get("industry") is None:
+            continue
+        parser = _NamesAndCards()
+        parser.feed(html)
+        parser.close()
+        links = [urljoin(url, h) if h is not None else None for h in parser.hrefs]
+        for i in range(max(len(parser.names), len(links))):
+            pairs[(pid, i)] = (parser.names[i] if i < len(parser.names) else None, links[i] if i < len(links) else None)
+    got = {(r.page_id, r.i): (r.name, r.link) for r in directory.company_zip_by_position(spark, base).collect()}
+    assert got == pairs
+    card = Records(directory.CARD, {"name": (directory.NAME, None), "href": (None, "href")})
+    for pid, url, at, st, html in pages:
+        m = re.match(r"^https?://[^/]+/companies\?(.*)$", url)
+        if not m or st >= 400 or html is None:
+            continue
+        if dict(p.split("=", 1) for p in m.group(1).split("&") if "=" in p).get("industry") is None:
+            continue
+        for c in card(parse_html(html), url):
+            link = re.sub(r"[?#].*$", "", urljoin(url, c["href"])) if c["href"] is not None else None
+            names_by_link.setdefault(link, set()).add(c["name"])
+    got = {r.link: (r.names, r.domain, r.detail_status) for r in directory.company_domains_by_url(spark, base).collect()}
+    expected = {}
+    for link, names in names_by_link.items():
+        _, dom, st = details.get(link, (None, None, None))
+        expected[link] = (sorted(n for n in names if n is not None), dom, st)
+    assert got == expected
