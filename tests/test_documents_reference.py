@@ -220,3 +220,17 @@ def test_watchlist_quotes(spark, base):
     got = {(r.request_id, r.position): (r.user, [(q.symbol, q.ltp) for q in r.quotes])
            for r in documents.watchlist_quotes(spark, base).collect()}
     assert got == expected
+
+
+def test_union_collections(spark, base):
+    expected = {}
+    for rid, pos, coll, d in accepted(base):
+        if coll not in ("live_market", "alerts"):
+            continue
+        sym = d.get("Symbol") if isinstance(d.get("Symbol"), str) else None
+        ltp = float(d["LTP"]) if coll == "live_market" and number(d.get("LTP")) else None
+        above = float(d["above"]) if coll == "alerts" and number(d.get("above")) else None
+        expected[(rid, pos)] = (coll, sym, ltp, above)
+    got = {(r.request_id, r.position): (r.collection, r.Symbol, r.LTP, r.above)
+           for r in documents.document_union_collections(spark, base).collect()}
+    assert got == expected

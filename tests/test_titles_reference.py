@@ -89,3 +89,9 @@ def test_facet_counts(spark, base, records):
             expected[("runtime_band", "short" if d < 90 else "medium" if d < 150 else "long")] += 1
     got = {(r.facet, r.value): r.titles for r in titles.movie_facet_counts(spark, base).collect()}
     assert got == dict(expected)
+
+
+def test_catalogue_ids_are_unique_and_stable(spark, base):
+    first = {(r.seed_url, r.position): r._id for r in titles.movie_catalog(spark, base).collect()}
+    again = {(r.seed_url, r.position): r._id for r in titles.movie_catalog(spark, base).collect()}
+    assert first == again and len(set(first.values())) == len(first)
