@@ -24,6 +24,11 @@ def held_out(doc_id: str | Column = "doc_id") -> Column:
     return F.coalesce(F.crc32(c.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def row_key() -> Column:
+    """Identifies a document row by id and text, for joins where ids may be null or repeated."""
+    return F.xxhash64(F.coalesce(F.col("doc_id"), F.lit(-1)), "text")
+
+
 class Memo(dict):
     """A dict that computes missing values with ``make`` and is emptied when it holds ``limit`` entries."""
 

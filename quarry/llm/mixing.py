@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.common import WORD_PATTERN, read_documents
+from quarry.llm.common import WORD_PATTERN, read_documents, row_key
 from quarry.operators.sinks import materialize
 
 #: Weights of the sources in code point order, repeating.
@@ -149,15 +149,15 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 def mix(docs: DataFrame, weights: tuple = WEIGHTS, most: int = MOST) -> DataFrame:
     """How often each document is taken so that its source nears its target.
 
-    Returns ``doc_id, source, size, source_size, target, copies, taken`` with one
+    Returns ``doc_id, row, source, size, source_size, target, copies, taken`` with one
     row per input row: ``size`` is the number of words (null text: 0), ``copies``
-    how often the document is taken, at most ``most`` times, and ``taken`` the
+    how often the document is taken, at most ``most`` times (``row`` identifies it by id and text), and ``taken`` the
     words that makes.  A null source is a source of its own, the last one.
     Documents without words are taken no more often than the rest and add
     nothing.  Chance comes from the ids alone, so reruns agree.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
-    sizes = materialize(docs.select("doc_id", "source", size.alias("size")), "mixing")
+    sizes = materialize(docs.select("doc_id", row_key().alias("row"), "source", size.alias("size")), "mixing")
     targets = materialize(source_targets(sizes, weights, most), "mixing")
     largest = targets.agg(F.max("docs")).first()[0] or 0
     rate = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(most)))).otherwise(0.0)
@@ -165,11 +165,19 @@ def mix(docs: DataFrame, weights: tuple = WEIGHTS, most: int = MOST) -> DataFram
         sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).drop(targets["source"])
         .withColumn("rate", rate).withColumn("whole", F.floor("rate")).withColumn("p", F.col("rate") - F.col("whole"))
         .withColumn("luck", F.xxhash64("doc_id", F.lit("mix")))
-        .select("doc_id", "source", "size", "source_size", "target", "whole", "p", "luck")
+        .select("doc_id", "row", "source", "size", "source_size", "target", "whole", "p", "luck")
     )
     copies: Column = (F.col("whole") + F.round("p")).cast("int")
     return balanced(units, largest).select(
-        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"))
+        "doc_id", "row", "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"))
+
+
+def take_mix(docs: DataFrame, weights: tuple = WEIGHTS, most: int = MOST) -> DataFrame:
+    """The mixed corpus: every document as often as ``mix`` takes it, with all its columns."""
+    copies = mix(docs, weights, most).groupBy(F.col("row").alias("_row")).agg(F.sum("copies").cast("int").alias("_copies")).where("_copies > 0")
+    # repeated rows have their copies added up, so one of them stands for all
+    once = docs.withColumn("_row", row_key()).join(copies, "_row").dropDuplicates(["_row"])
+    return once.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
 
 
 def document_mix(spark: SparkSession, base: str) -> DataFrame:

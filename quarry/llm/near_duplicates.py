@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import Memo, read_documents
+from quarry.llm.common import Memo, read_documents, row_key
 from quarry.llm.components import connected_components
 from quarry.operators.sinks import materialize
 
@@ -74,7 +74,7 @@ def bands(shingles: np.ndarray) -> np.ndarray:
 
 def signatures(docs: DataFrame, words: int) -> DataFrame:
     """``doc_id, row, n_shingles, set, bands``: the identity of each row, its set and its bucket keys."""
-    rows = docs.select("doc_id", F.xxhash64(F.coalesce(F.col("doc_id"), F.lit(-1)), "text").alias("row"), "text")
+    rows = docs.select("doc_id", row_key().alias("row"), "text")
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingles(words)
@@ -94,7 +94,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int,
     pairs = materialize(pairs, "pairs")
     involved = pairs.select(F.col("a").alias("set")).unionAll(pairs.select("b")).distinct().join(classes.select("set", "row"), "set")
     texts = (
-        docs.select(F.xxhash64(F.coalesce(F.col("doc_id"), F.lit(-1)), "text").alias("row"), "text")
+        docs.select(row_key().alias("row"), "text")
         .join(involved, "row").select("set", "text")
     )
 
@@ -174,6 +174,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     return named.select("doc_id", "row", "n_shingles", component_id.alias("component_id")).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, the one with the smallest id; all columns stay.
+
+    Of repeated rows one stays.  Documents without words are no one's duplicates.
+    """
+    kept = near_duplicates(docs, words, percent).where("kept").select(F.col("row").alias("_row")).distinct()
+    # the join leaves equal rows side by side
+    return docs.withColumn("_row", row_key()).join(kept, "_row").dropDuplicates(["_row"]).select(docs.columns)
+
+
 def document_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Groups of near-duplicates among the stored documents, on four-word shingles."""
     return near_duplicates(read_documents(spark, base), words=4).select("doc_id", "n_shingles", "component_id", "kept")

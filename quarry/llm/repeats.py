@@ -29,7 +29,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import read_documents
+from quarry.llm.common import read_documents, row_key
 from quarry.llm.near_duplicates import STEP, scramble
 
 GROUP_BYTES = 12 << 20
@@ -130,7 +130,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     total = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     groups = math.ceil(total / GROUP_BYTES) or 1
-    row = F.xxhash64(F.coalesce(F.col("doc_id"), F.lit(-1)), "text")
+    row = row_key()
     dealt = texts.select(F.pmod(row, F.lit(groups)).cast("int").alias("g"), "doc_id", F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc"), row.alias("row"), "text")
 
     def keys(table: pa.Table) -> pa.Table:

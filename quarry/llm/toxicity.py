@@ -135,20 +135,25 @@ def learn_weights(sample: DataFrame, margin: float = 1.0, most: int = 20_000) ->
     return dict.fromkeys(INSULTS, SEED_WEIGHT) | learned
 
 
-def score_toxicity(docs: DataFrame, weights: dict[str, float]) -> DataFrame:
-    """``docs`` with ``score`` (0 to 1) added; a null or empty text scores 0.
+def score_toxicity(docs: DataFrame, weights: dict[str, float], name: str = "score") -> DataFrame:
+    """``docs`` with the column ``name`` (0 to 1) added; a null or empty text scores 0.
 
-    Whole texts are read.  Every row and column stays; a column named ``score`` is replaced.
+    Whole texts are read.  Every row and column stays; a column of that name is replaced.
     """
-    kept = docs.drop("score")
+    kept = docs.drop(name)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grammar = Grammar(weights)
         for b in batches:
-            yield b.append_column("score", pa.array([grammar.score(t or "") for t in b["text"].to_pylist()], pa.float64()))
+            yield b.append_column(name, pa.array([grammar.score(t or "") for t in b["text"].to_pylist()], pa.float64()))
 
     schema = ", ".join(f"`{n}` {t}" for n, t in kept.dtypes)
-    return kept.mapInArrow(scored, f"{schema}, score double")
+    return kept.mapInArrow(scored, f"{schema}, `{name}` double")
+
+
+def drop_toxic(docs: DataFrame, weights: dict[str, float], most: float = 0.5) -> DataFrame:
+    """``docs`` that score below ``most``; all columns stay."""
+    return score_toxicity(docs, weights, "_toxicity").where(F.col("_toxicity") < most).select(docs.columns)
 
 
 def learn_toxicity(spark: SparkSession, docs: DataFrame, base: str, per_class: int = 4000) -> dict[str, float]:
