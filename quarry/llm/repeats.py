@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.common import read_documents, row_key
 from quarry.llm.near_duplicates import STEP, scramble
+from quarry.operators.sinks import materialize
 
 GROUP_BYTES = 12 << 20
 #: Bytes after an anchor that identify it; the other positions of a window are free for it to lie in.
@@ -133,27 +134,37 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     row = row_key()
     dealt = texts.select(F.pmod(row, F.lit(groups)).cast("int").alias("g"), "doc_id", F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc"), row.alias("row"), "text")
 
-    def keys(table: pa.Table) -> pa.Table:
+    # whole copies of an earlier document are settled at once and take no part in the search
+    whole = dealt.select("g", "row", "doc", F.xxhash64("text").alias("text"), F.octet_length("text").alias("size")).where(F.col("size") >= length)
+    least = whole.groupBy("text", "size").agg(F.min("doc").alias("least"))
+    copies = materialize(whole.join(least, ["text", "size"]).where("doc > least").select("g", "row", F.lit(0).alias("first"), (F.col("size") - length).alias("last")), "copies")
+
+    def without(table: pa.Table, copies: pa.ChunkedArray) -> pa.Table:
+        return table.filter(pa.compute.invert(pa.compute.is_in(table["row"], copies.combine_chunks())))
+
+    def keys(left: pa.Table, right: pa.Table) -> pa.Table:
         """Distinct anchor keys of a group, twice if two of its documents have them."""
+        table = without(left, right["row"])
         doc, text, _ = text_bytes(table)
         found = [(np.unique(k), n) for n, k, _, _ in anchors(text, length)]
-        g = table["g"][0].as_py()
+        g = left["g"][0].as_py() if len(left) else 0
         every, n = np.unique(np.concatenate([k for k, _ in found] or [np.empty(0, "i8")]), return_counts=True)
         every = np.repeat(every, np.minimum(n, 2))
         return pa.table({"key": every, "g": np.full(len(every), g, "i4")})
 
     # one shuffle by key: a key held by one document only is dropped
     repeated = (
-        dealt.groupBy("g").applyInArrow(keys, "key long, g int")
-        .selectExpr("key", "g", "count(*) over (partition by key) as n").where("n > 1").select("g", "key")
+        dealt.groupBy("g").cogroup(copies.groupBy("g")).applyInArrow(keys, "key long, g int")
+        .selectExpr("key", "g", "count(*) over (partition by key) as n").where("n > 1").select("g", "key", F.lit(None).cast("long").alias("row"))
     )
+    known = repeated.unionAll(copies.select("g", F.lit(None).cast("long").alias("key"), "row"))
 
     def surroundings(left: pa.Table, right: pa.Table) -> pa.Table:
         """Windows around repeated anchors; those settled within the group carry no text."""
         out = []
         if len(left) and len(right):
-            wanted = np.unique(right["key"].to_numpy())
-            doc, text, rows = text_bytes(left)
+            wanted = np.unique(right["key"].drop_null().to_numpy())
+            doc, text, rows = text_bytes(without(left, right["row"].drop_null()) if len(wanted) else left[:0])
             seen: dict[bytes, int] = {}
             for n, key, first, last in anchors(text, length):
                 hit = np.minimum(np.searchsorted(wanted, key), len(wanted) - 1)
@@ -199,9 +210,9 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         return pa.table([left["doc_id"].combine_chunks(), pa.array(map(len, text), pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(digest, pa.string())],
                         names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    windows = dealt.groupBy("g").cogroup(repeated.groupBy("g")).applyInArrow(
+    windows = dealt.groupBy("g").cogroup(known.groupBy("g")).applyInArrow(
         surroundings, "part int, g int, row long, doc long, first int, last int, context binary")
-    runs = windows.groupBy("part").applyInArrow(factors, "g int, row long, first int, last int")
+    runs = windows.groupBy("part").applyInArrow(factors, "g int, row long, first int, last int").unionAll(copies)
     return dealt.groupBy("g").cogroup(runs.groupBy("g")).applyInArrow(
         cleaned, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
