@@ -89,20 +89,32 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
     return rows.mapInArrow(signed, "doc_id long, row long, n_shingles long, set long, bands array<long>")
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
-    """The ``pairs`` (``a, b``) of classes whose full shingle sets are similar enough."""
-    pairs = materialize(pairs, "pairs")
-    involved = pairs.select(F.col("a").alias("set")).unionAll(pairs.select("b")).distinct().join(classes.select("set", "row"), "set")
-    texts = (
-        docs.select(row_key().alias("row"), "text")
-        .join(involved, "row").select("set", "text")
-    )
-
-    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def spelled(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """``set, members``: the full sorted shingle set of each class in ``wanted`` (``set, row``)."""
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingles(words)
         for b in batches:
             yield pa.RecordBatch.from_arrays([b["set"], pa.array([shingles.of(t).tobytes() for t in b["text"].to_pylist()], pa.binary())], names=["set", "members"])
 
+    texts = docs.select(row_key().alias("row"), "text").join(wanted, "row").select("set", "text")
+    # repeated rows spell the same set more than once
+    return materialize(texts.mapInArrow(spell, "set long, members binary").dropDuplicates(["set"]), "sets")
+
+
+def own_shingles(sets: DataFrame) -> DataFrame:
+    """``set, own``: how many shingles of each set no other of ``sets`` has."""
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for name, members in zip(b["set"].to_pylist(), b["members"]):
+                shingles = np.frombuffer(members.as_buffer(), "i8")
+                yield pa.RecordBatch.from_arrays([pa.array(shingles), pa.array(np.full(len(shingles), name))], names=["shingle", "set"])
+
+    once = sets.mapInArrow(listed, "shingle long, set long").groupBy("shingle").agg(F.count("*").alias("n"), F.min("set").alias("set")).where("n = 1")
+    return once.groupBy("set").agg(F.count("*").alias("own"))
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (``a, b``) of classes whose full shingle sets are similar enough."""
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             keep = []
@@ -112,8 +124,6 @@ def confirmed(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int,
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield b.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    # repeated rows spell the same set more than once
-    sets = materialize(texts.mapInArrow(spelled, "set long, members binary").dropDuplicates(["set"]), "sets")
     both = (
         pairs.join(sets.select(F.col("set").alias("b"), F.col("members").alias("right")), "b")
         .join(sets.select(F.col("set").alias("a"), F.col("members").alias("left")), "a").select("a", "b", "left", "right")
@@ -136,33 +146,44 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     classes = materialize(
         signed.where("n_shingles > 0").groupBy("set", "n_shingles").agg(F.min("row").alias("row"), F.first("bands").alias("bands")), "classes")
     members = classes.select("set", "n_shingles", F.explode("bands").alias("bucket"))
-    centres = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min_by("set", "set").alias("centre"), F.min_by("n_shingles", "set").alias("n_centre")).where("n > 1")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = materialize(members.join(sizes, "bucket"), "buckets")
+    sets = spelled(docs, shared.select("set").distinct().join(classes.select("set", "row"), "set"), words)
+
+    # the original of many edited copies is in the largest buckets: it makes the best centre
+    weight = shared.groupBy("set").agg(F.sum("n").alias("weight"))
+    weighed = shared.join(weight, "set")
+    best = F.struct("weight", "set")
+    centres = weighed.groupBy("bucket").agg(F.max_by("set", best).alias("centre"), F.max_by("n_shingles", best).alias("n_centre"))
     # a member's turn to be a centre, below the size of its bucket; the same documents come first everywhere
     turn = F.when(F.col("n") <= 4, 0).otherwise(F.pmod(F.xxhash64("set"), F.lit(1 << 31)) / (1 << 31) * F.col("n"))
-    shared = materialize(members.join(centres, "bucket").withColumn("turn", turn), "buckets")
-    alike = lambda m, n: 100 * F.least(m, n) >= percent * F.greatest(m, n)
-    stars = shared.where(F.col("set") != F.col("centre")).where(alike(F.col("n_shingles"), F.col("n_centre"))).select(F.col("centre").alias("a"), F.col("set").alias("b")).distinct()
-    links = confirmed(stars, docs, classes, words, percent)
+    shared = materialize(shared.join(centres, "bucket").withColumn("turn", turn), "buckets")
+    # similarity can't exceed what the sizes allow
+    possible = lambda both, m, n: 100 * both >= percent * (m + n - both)
+    stars = shared.where(F.col("set") != F.col("centre")).where(possible(F.least("n_shingles", "n_centre"), F.col("n_shingles"), F.col("n_centre")))
+    links = confirmed(stars.select(F.col("centre").alias("a"), F.col("set").alias("b")).distinct(), sets, percent)
     found = connected_components(links)
 
     # buckets whose members are in several components get further centres, more each time, until all have been one
-    tried = 0
-    for centres_wanted in (2 * 8**k for k in range(22)):
-        placed = shared.join(found.withColumnRenamed("node", "set"), "set", "left").select(
-            "bucket", "set", "n_shingles", F.coalesce("component", "set").alias("component"), "centre", "turn", "n")
-        mixed = placed.where((F.col("n") > tried) & (F.col("n") > 2)).groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("bucket")
-        shared = materialize(placed.join(mixed, "bucket"), "buckets").drop("component")
-        if shared.isEmpty():
+    tried, own = 0, None
+    for wanted in (2 * 8**k for k in range(22)):
+        labelled = shared.join(found.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
+        mixed = labelled.where((F.col("n") > tried) & (F.col("n") > 2)).groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("bucket")
+        opened = materialize(labelled.join(mixed, "bucket"), "buckets")
+        if opened.isEmpty():
             break
-        opened = shared.join(found.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
-        turn = (F.col("turn") >= tried) & (F.col("turn") < centres_wanted) & (F.col("set") != F.col("centre"))
-        chosen = opened.where(turn).select("bucket", F.col("set").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("c_a"))
-        rest = (
-            opened.where("set != centre").join(chosen, "bucket").where("set != a and component != c_a").where(alike(F.col("n_shingles"), F.col("n_a")))
-            .select(F.least("a", "set").alias("a"), F.greatest("a", "set").alias("b")).distinct()
-        )
-        more = confirmed(rest, docs, classes, words, percent)
-        tried = centres_wanted
+        shared = opened.drop("component")
+        if own is None:
+            own = materialize(own_shingles(sets.join(shared.select("set").distinct(), "set")), "own")
+        # shingles that no other candidate has can't be shared
+        open_ = opened.where("set != centre").join(own, "set", "left").withColumn("common", F.col("n_shingles") - F.coalesce("own", F.lit(0)))
+        chosen = open_.where((F.col("turn") >= tried) & (F.col("turn") < wanted)).select(
+            "bucket", F.col("set").alias("a"), F.col("n_shingles").alias("n_a"), F.col("common").alias("common_a"), F.col("component").alias("c_a"))
+        alike = possible(F.least("common", "common_a"), F.col("n_shingles"), F.col("n_a"))
+        apart = (open_["bucket"] == chosen["bucket"]) & (open_["set"] != chosen["a"]) & (open_["component"] != chosen["c_a"]) & alike
+        rest = open_.join(chosen, apart).select(F.least("a", "set").alias("a"), F.greatest("a", "set").alias("b")).distinct()
+        more = confirmed(rest, sets, percent)
+        tried = wanted
         if not more.isEmpty():
             links = links.unionAll(more)
             found = connected_components(links)
