@@ -49,7 +49,8 @@ def source_targets(sizes: DataFrame, weights: tuple = WEIGHTS, most: float = MOS
     everything = Window.partitionBy()
     level = (F.sum("source_size").over(everything) - most * F.coalesce(F.sum("source_size").over(before), F.lit(0))) / F.sum("weight").over(after)
     levelled = totals.withColumn("weight", weight).withColumn("level", level).withColumn("ratio", ratio)
-    share = F.min_by(F.when(F.col("ratio") >= F.col("level"), F.col("level")), F.when(F.col("ratio") >= F.col("level"), F.col("ratio"))).over(everything)
+    # past the right source the level only falls
+    share = F.max(F.when(F.col("ratio") >= F.col("level"), F.col("level"))).over(everything)
     return levelled.withColumn("share", share).select(
         "source", "docs", "source_size",
         F.when(F.col("ratio") <= F.col("share"), (most * F.col("source_size")).cast("double"))
