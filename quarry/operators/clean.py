@@ -92,11 +92,9 @@ def rejected(df: DataFrame) -> DataFrame:
 
 def fail_on_invalid(df: DataFrame, reasons_col: str = "reasons") -> DataFrame:
     """Strict mode: the job fails at the first invalid row, naming its reasons."""
-    return df.withColumn(
-        "_check",
-        F.when(F.size(reasons_col) > 0,
-               F.raise_error(F.concat(F.lit("invalid row: "), F.array_join(reasons_col, ","))))
-    ).drop("_check")
+    # as a filter the check runs whatever columns are read later
+    broken = F.raise_error(F.concat(F.lit("invalid row: "), F.array_join(reasons_col, ","))).cast("boolean")
+    return df.filter(F.when(F.size(reasons_col) > 0, broken).otherwise(F.lit(True)))
 
 
 def drop_duplicates(df: DataFrame, subset: list[str] | None = None) -> DataFrame:

@@ -19,12 +19,6 @@ The smallest ``d`` per ``(seed, page)`` is the page's depth on the chain, and
 the pages kept are exactly those reached before the first revisit.  The work
 is ``O(K)`` joins over rows spread by page, so a long chain or a crawl holding
 a large share of all pages does not concentrate in one task.
-
-Groups whose page count is at most ``walk_limit`` (checked exactly, per
-group) skip the doubling: each such group is walked in one Python task with
-``applyInPandas``, which costs one shuffle instead of ``2K``.  Larger groups
-always take the distributed path, so no task ever holds more than
-``walk_limit`` pages.
 """
 
 from __future__ import annotations
@@ -37,54 +31,14 @@ from pyspark.sql import functions as F
 from quarry.operators.sinks import materialize
 
 
-# Largest group of pages walked inside a single task.
-WALK_LIMIT = 200_000
-
-
 def _levels(largest: int) -> int:
     """Number of doubling levels needed for groups of at most ``largest`` pages."""
     return max(0, math.ceil(math.log2(largest))) if largest > 1 else 0
 
 
-def _walk_groups(n: DataFrame, seeds: DataFrame, group: list[str]) -> DataFrame:
-    """Walk each (small) group's chains in one task: ``group, seed, _v, _d, _o``."""
-    keys = group or ["_g"]
-    flagged = n.join(seeds.select(*group, "_v").distinct().withColumn("_seed", F.lit(True)),
-                     on=[*group, "_v"], how="left")
-    if not group:
-        flagged = flagged.withColumn("_g", F.lit(0))
-    out_schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in flagged.schema.fields
-                            if f.name in keys] + ["seed string", "_v string", "_d int", "_o bigint"])
-
-    def walk(pdf):
-        import pandas as pd
-
-        nxt = dict(zip(pdf["_v"], pdf["_n"]))
-        weight = dict(zip(pdf["_v"], pdf["_w"]))
-        key_vals = {k: pdf[k].iloc[0] for k in keys}
-        rows = []
-        for seed in pdf.loc[pdf["_seed"].eq(True), "_v"]:
-            seen = set()
-            cur, depth, offset = seed, 0, 0
-            while cur is not None and cur in nxt and cur not in seen:
-                seen.add(cur)
-                rows.append((seed, cur, depth, offset))
-                offset += int(weight[cur])
-                depth += 1
-                cur = nxt[cur]
-                if cur is not None and not isinstance(cur, str):
-                    cur = None
-        out = pd.DataFrame(rows, columns=["seed", "_v", "_d", "_o"])
-        for k, v in key_vals.items():
-            out.insert(0, k, v)
-        return out[keys + ["seed", "_v", "_d", "_o"]]
-
-    return flagged.groupBy(*keys).applyInPandas(walk, out_schema).select(*group, "seed", "_v", "_d", "_o")
-
-
 def follow_links(nodes: DataFrame, seeds: DataFrame, group: list[str] | None = None,
                  url: str = "url", next_url: str = "next_url",
-                 weight: str | None = None, walk_limit: int = WALK_LIMIT) -> DataFrame:
+                 weight: str | None = None) -> DataFrame:
     """Pages reached from each seed by following next links, each once, with depth.
 
     ``nodes``: one row per stored page (``group`` columns, ``url``, ``next_url``);
@@ -109,24 +63,7 @@ def follow_links(nodes: DataFrame, seeds: DataFrame, group: list[str] | None = N
     if weight:
         out.append(F.col("_o").alias("offset"))
 
-    if group:
-        sizes = materialize(n.groupBy(*group).agg(F.count(F.lit(1)).alias("_size")), "group_sizes")
-        largest = sizes.agg(F.max("_size")).first()[0] or 0
-    else:
-        sizes = None
-        largest = n.count()
-    if largest <= walk_limit:
-        return _walk_groups(n, seed_rows, group).select(*out)
-    walked = None
-    if group:
-        small = sizes.filter(F.col("_size") <= walk_limit).select(*group)
-        big = sizes.filter(F.col("_size") > walk_limit).select(*group)
-        if small.limit(1).count():
-            walked = _walk_groups(n.join(small, on=group, how="left_semi"), seed_rows, group)
-        n = n.join(big, on=group, how="left_semi")
-        jump0 = jump0.join(big, on=group, how="left_semi")
-        seed_rows = seed_rows.join(big, on=group, how="left_semi")
-
+    largest = (n.groupBy(*group).count().agg(F.max("count")).first()[0] or 0) if group else n.count()
     levels = _levels(largest)
     jumps = [materialize(jump0, "jumps")]
     for _ in range(1, levels):
@@ -158,10 +95,7 @@ def follow_links(nodes: DataFrame, seeds: DataFrame, group: list[str] | None = N
                     .groupBy(*group, "seed", F.col("_e.v").alias("_v"))
                     .agg(F.min(F.struct("_e.d", "_e.o")).alias("_m"))
                     .select(*group, "seed", "_v", F.col("_m.d").alias("_d"), F.col("_m.o").alias("_o")))
-    doubled = frontier.select(*group, "seed", "_v", "_d", "_o")
-    if walked is not None:
-        doubled = doubled.unionByName(walked)
-    return doubled.select(*out)
+    return frontier.select(*out)
 
 
 def unvisited(candidates: DataFrame, visited: DataFrame, on: str = "url") -> DataFrame:

@@ -108,9 +108,9 @@ def insert_unique(target: DataFrame, rows: DataFrame, keys: list[str]) -> DataFr
     checked = rows.join(bad.select(*keys).dropna().distinct().withColumn("_bad", F.lit(True)),
                         on=keys, how="left")
     null_key = F.greatest(*[F.col(k).isNull() for k in keys]) if len(keys) > 1 else F.col(keys[0]).isNull()
-    guard = F.when(null_key | F.col("_bad").isNotNull(),
-                   F.raise_error(F.lit("primary key violated")))
-    return target.unionByName(checked.withColumn("_g", guard).drop("_g", "_bad"))
+    # as a filter the check runs whatever columns are read later
+    guard = F.when(null_key | F.col("_bad").isNotNull(), F.raise_error(F.lit("primary key violated")).cast("boolean")).otherwise(F.lit(True))
+    return target.unionByName(checked.filter(guard).drop("_bad"))
 
 
 def cast_to(df: DataFrame, schema: T.StructType, by_position: bool = True) -> DataFrame:
@@ -141,10 +141,12 @@ def previous_by_key(df: DataFrame, keys: list[str], order_by: list[str], values:
     small per-slice summary (at most one row per key and partition).
     ``order_by`` must not tie within a key.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    part = df.repartitionByRange(n, *[F.col(c) for c in keys + order_by]) \
-        .withColumn("_slice", F.spark_partition_id())
+    from quarry.operators.sinks import materialize
+
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # range boundaries are sampled: both uses below must see the same slices, so they are written once
+    part = materialize(df.repartitionByRange(n, *[F.col(c) for c in keys + order_by])
+                       .withColumn("_slice", F.spark_partition_id()), "slices")
     order = F.struct(*order_by)
     w = Window.partitionBy(*keys, "_slice").orderBy(*order_by)
     lagged = part.withColumns({f"{prefix}{v}": F.lag(v).over(w) for v in values}) \

@@ -102,7 +102,7 @@ def company_directory(spark: SparkSession, base: str) -> DataFrame:
 def company_domains_by_url(spark: SparkSession, base: str) -> DataFrame:
     """Distinct company links with their names, domain and detail page status."""
     _, e, d = directory(spark, base)
-    names = e.groupBy("link").agg(F.sort_array(F.collect_set("name")).alias("names"))
+    names = e.where("link is not null").groupBy("link").agg(F.sort_array(F.collect_set("name")).alias("names"))
     return names.join(d, on="link", how="left").select("link", "names", "domain", "detail_status")
 
 
@@ -125,7 +125,7 @@ def company_facet_filter(spark: SparkSession, base: str) -> DataFrame:
 def company_multi_facet(spark: SparkSession, base: str) -> DataFrame:
     """Companies listed under more than one facet, with the facets."""
     _, e, _ = directory(spark, base)
-    g = e.groupBy("link").agg(F.sort_array(F.collect_set("facet")).alias("facets"))
+    g = e.where("link is not null").groupBy("link").agg(F.sort_array(F.collect_set("facet")).alias("facets"))
     return g.select("link", F.size("facets").cast("int").alias("n_facets"), "facets").filter(
         F.col("n_facets") >= 2)
 

@@ -19,7 +19,8 @@ from quarry.operators import query as Q
 from quarry.operators import sinks, tables
 from quarry.plans import market
 from quarry.session import new_location
-from quarry.sources.tables import read_table
+from quarry.sources.documents import strict_json
+from quarry.sources.tables import read_stored, read_table
 
 
 def first_requests(requests: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def first_requests(requests: DataFrame) -> DataFrame:
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Requests with ``parsed`` (variant or null), ``accepted`` and a rejection ``reason``."""
     reqs = first_requests(requests)
-    parsed = F.try_parse_json(C.strip_text(F.col("body")))
+    parsed = strict_json(C.strip_text(F.col("body")))
     t = F.schema_of_variant(F.col("parsed"))
     items = F.try_variant_get(F.col("parsed"), "$", "array<variant>")
     all_objects = F.forall(items, lambda x: F.schema_of_variant(x).startswith("OBJECT"))
@@ -97,25 +98,21 @@ def insert_documents(spark: SparkSession, requests: DataFrame, store: str) -> Da
     parsed = parse_requests(requests)
     docs = documents(parsed)
     new = docs.filter(~F.col("duplicate")).select("request_id", "position", "collection", "_id", "doc")
-    existing = _existing(spark, f"{store}/collections")
+    existing = read_stored(spark, f"{store}/collections")
     if existing is not None:
         new = new.join(existing.select("collection", "_id"), on=["collection", "_id"], how="left_anti")
     new = sinks.materialize(new, "new_documents")
     new.write.mode("append").partitionBy("collection").parquet(f"{store}/collections")
-    parsed.filter(~F.col("accepted")).select("request_id", "collection", "body", "reason") \
-        .write.mode("append").parquet(f"{store}/_rejected")
+    rejected = parsed.filter(~F.col("accepted")).select("request_id", "collection", "body", "reason")
+    known = read_stored(spark, f"{store}/_rejected")
+    if known is not None:
+        rejected = rejected.join(known.select("request_id"), on="request_id", how="left_anti")
+    rejected.write.mode("append").parquet(f"{store}/_rejected")
     return new.groupBy("request_id", "collection").agg(
         F.sort_array(F.collect_list(F.struct("position", "_id"))).alias("_p")).select(
         "request_id", "collection", F.col("_p._id").alias("ids"))
 
 
-def _existing(spark: SparkSession, path: str):
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
 def _docs(spark, base, collection=None):
     docs = accepted_documents(read_table(spark, base, "doc_requests"))
     return docs if collection is None else docs.filter(F.col("collection") == collection)
@@ -125,10 +122,13 @@ def _docs(spark, base, collection=None):
 
 
 def document_insert(spark: SparkSession, base: str) -> DataFrame:
-    """Insert every request's documents into their collections; returns the collections."""
+    """Insert every request's documents into their collections; returns the collections.
+
+    The ids given to each request's documents are stored beside them.
+    """
     store = new_location(spark, "documents")
     requests = read_table(spark, base, "doc_requests")
-    insert_documents(spark, requests, store)
+    insert_documents(spark, requests, store).write.parquet(f"{store}/_inserted")
     return spark.read.parquet(f"{store}/collections").select(
         "request_id", "position", "collection", "_id", "doc")
 

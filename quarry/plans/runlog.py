@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from quarry.functions.timeutil import MARKET_OFFSET
 from quarry.operators import sinks
 from quarry.session import fixed_location
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_stored, read_table
 
 # A completed-run line: fixed text, two spaces, timestamp, optional offset, final dot.
-RUN_LINE = (r"^This Script ran at:  ([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)"
+RUN_LINE = (r"^This Script ran at:  ([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{6})?)"
             r"([+-][0-9]{2}:[0-9]{2})?\.$")
 
 
@@ -45,16 +45,12 @@ def run_log_audit(spark: SparkSession, base: str) -> DataFrame:
     # One audit table per log source, so a rerun over the same logs adds nothing.
     source = hashlib.sha256(os.path.abspath(base).encode()).hexdigest()[:16]
     audit = fixed_location(spark, "run_audit", source)
-    new = runs
-    try:
-        stored = spark.read.parquet(audit).select("line_id")
-        new = runs.join(stored, on="line_id", how="left_anti")
-    except Exception:
-        pass
+    stored = read_stored(spark, audit)
+    # a line that changed since is a new entry
+    new = runs if stored is None else runs.join(
+        stored.select("line_id", "ran_at"), on=["line_id", "ran_at"], how="left_anti").select(runs.columns)
     new.write.mode("append").parquet(audit)
-    ids = runs.select("line_id")
-    return spark.read.parquet(audit).join(ids, on="line_id", how="left_semi").select(
-        "line_id", "file", "line_no", "ran_at_local", "utc_offset_min", "ran_at")
+    return runs.select("line_id", "file", "line_no", "ran_at_local", "utc_offset_min", "ran_at")
 
 
 def run_cadence_stats(spark: SparkSession, base: str) -> DataFrame:

@@ -7,6 +7,7 @@ filters before anything reaches Python.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -76,9 +77,23 @@ CSV_OPTIONS = {
 }
 
 
+# A quoted empty field is an empty string, an unquoted one null; quoted fields may span lines.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": "", "multiLine": "true"}
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing is stored yet; any other error is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def read_csv(spark: SparkSession, path: str, schema: str | T.StructType | None = None) -> DataFrame:
     """Header CSV; with ``schema`` the columns take those names and types, else all strings."""
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_READ_OPTIONS)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
@@ -86,7 +101,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | T.StructType | None =
 
 def read_csv_positional(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
     """Header CSV whose header is skipped; string columns are named by position."""
-    return spark.read.options(**CSV_OPTIONS).csv(path).toDF(*names)
+    return spark.read.options(**CSV_READ_OPTIONS).csv(path).toDF(*names)
 
 
 def read_collection(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
