@@ -88,15 +88,15 @@ def fingerprint_edits(docs: DataFrame, words: int = WORDS, scale: int = SCALE) -
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     key = F.xxhash64(F.coalesce(F.col("doc_id"), F.lit(-1)), F.col("doc_id").isNull(), F.col("text"))
-    ids = texts.select(key.alias("key"), (-F.col("doc_id")).alias("down"), F.col("doc_id").isNull().alias("unknown"), F.floor(F.char_length("text") / 3).cast("int").alias("cut"))
+    ids = texts.select(key.alias("key"), "doc_id", (-F.col("doc_id")).alias("down"), F.col("doc_id").isNull().alias("unknown"), F.floor(F.char_length("text") / 3).cast("int").alias("cut"))
     ids = materialize(ids.dropDuplicates(["key"]), "ids")
-    pairs = following(ids.select("key", "unknown", "down"), "key", ["unknown", "down", "key"]).join(ids.select("key", "cut"), "key")
-    # both joins deal the sketched documents by their key: they are shuffled once
-    sketched = with_sketch(texts.withColumn("key", key), "text", "sketch", words, scale).select("key", "doc_id", "text", "sketch")
-    donors = pairs.select(F.col("next").alias("key"), F.col("key").alias("receiver"), "cut")
+    pairs = following(ids.select("key", "unknown", "down"), "key", ["unknown", "down", "key"]).join(ids.select("key", "doc_id", "cut"), "key")
+    # both joins read the same columns of the sketched documents, dealt by the same key: they are shuffled once
+    sketched = with_sketch(texts.withColumn("key", key), "text", "sketch", words, scale).select("key", "text", "sketch")
+    donors = pairs.select(F.col("next").alias("key"), F.col("key").alias("receiver"), "doc_id", "cut")
     given = (
-        sketched.join(donors, "key").select("receiver", F.expr("left(text, cut)").alias("tail"), F.col("sketch").alias("next_sketch"))
-        .groupBy(F.col("receiver").alias("key")).agg(F.first("tail").alias("tail"), F.first("next_sketch").alias("next_sketch"))
+        sketched.join(donors, "key").select("receiver", "doc_id", F.expr("left(text, cut)").alias("tail"), F.col("sketch").alias("next_sketch"))
+        .groupBy(F.col("receiver").alias("key")).agg(F.first("doc_id").alias("doc_id"), F.first("tail").alias("tail"), F.first("next_sketch").alias("next_sketch"))
     )
     n = F.char_length("text")
     edited = sketched.join(given, "key").withColumn("edited", F.concat(F.expr("left(text, char_length(text) - cast(floor(char_length(text) / 3) as int))"), "tail")).withColumn("n_chars", n.cast("long"))
