@@ -101,16 +101,18 @@ def parse_html_reference(text: str) -> Element:
 
 
 # One markup token: a comment, a declaration, a processing instruction, an end
-# tag (group 1) or a start tag (group 2 name, group 3 attribute text).
+# tag (group 1) or a start tag (group 2 name, group 3 attributes, group 4 what
+# follows them).  Quotes only delimit a value right after its equals sign.
 _TOKEN_RE = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<![^>]*>?"
     r"|<\?[^>]*>?"
     r"|</([A-Za-z][^\s/>]*)[^>]*>"
-    r"|<([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"|<([A-Za-z][^\s/>]*+)"
+    r"((?:[\s/=]*+[^\s/>=]++(?:\s*+=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>\"'][^\s>]*+))?+)*+)([\s/=]*+)>",
     re.S,
 )
-_ATTR_RE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+_ATTR_RE = re.compile(r"""([^\s>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"'][^\s>]*)))?""")
 _RAW_END = {t: re.compile(rf"</{t}[^>]*>", re.I) for t in RAW_TEXT_ELEMENTS}
 
 
@@ -165,7 +167,7 @@ def parse_html(text: str) -> Element:
             continue  # comment, declaration or processing instruction
         tag = name.lower()
         attr_text = m.group(3)
-        closed = attr_text.endswith("/")
+        closed = m.group(4).endswith("/")  # a slash that ends an unquoted value belongs to it
         parent = stack[-1]
         el = Element(tag, _attributes(attr_text) if attr_text.strip() else {}, parent)
         parent.children.append(el)

@@ -1,7 +1,9 @@
 """The per-page HTML tree and selectors (pure Python, no Spark)."""
 
+import pytest
+
 from quarry.functions.html import (AllValues, Exists, FirstLink, FirstValue, Links, Records, TableRows,
-                                   compile_selector, element_text, parse_html, select)
+                                   compile_selector, element_text, parse_html, parse_html_reference, select)
 
 PAGE = """<!DOCTYPE html><html><head>
 <script>var t = "<p class='x'>"; if (a < b) { document.write("</p>"); }</script>
@@ -89,11 +91,22 @@ def _flatten(node, out):
     return out
 
 
+@pytest.mark.parametrize("html", [
+    "<a href=/x/>name</a> after",
+    "<p title=it's><a href='/1'>one</a></p>",
+    "<p don't><a href=/2>two</a></p>",
+    "<a href=/x/ class=y/>name</a>",
+    "<br/><i/>text<b a='1'b=\"2>3\"/>more",
+    "<td nowrap class = 'c' >x</td>",
+    "<a title='a > b' href='?a=1&amp;b=2'>x</a>",
+])
+def test_tokenizer_reads_unquoted_values_and_bare_quotes_as_the_standard_library_does(html):
+    assert _flatten(parse_html(html), []) == _flatten(parse_html_reference(html), [])
+
+
 def test_tokenizer_builds_the_reference_tree_on_stored_pages(data_dir):
     import duckdb
 
-    from quarry.functions.html import parse_html_reference
-
     for folder in ("sf0.01", "odd"):
         for table in ("market_pages", "history_pages", "title_pages", "directory_pages"):
             pages = duckdb.sql(f"select html from '{data_dir}/{folder}/{table}.parquet' "
