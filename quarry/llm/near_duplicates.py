@@ -32,6 +32,9 @@ _random = np.random.default_rng(20)
 #: For each bin, the order in which it looks for a filled one.
 BORROW = _random.permuted(np.tile(np.arange(BANDS * ROWS, dtype="u2"), (BANDS * ROWS, 1)), axis=1)
 FACTORS = _random.integers(1, 1 << 62, (BANDS, ROWS), dtype="u8") * 2 + 1
+#: Bits of the parity sketch that rules out pairs before they are compared.
+CELLS = 512
+PARITY = [f"parity_{k}" for k in range(CELLS // 64)]
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -113,6 +116,22 @@ def own_shingles(sets: DataFrame) -> DataFrame:
     return once.groupBy("set").agg(F.count("*").alias("own"))
 
 
+def parities(sets: DataFrame) -> DataFrame:
+    """``set`` and the columns ``PARITY``: for each of ``CELLS`` cells, one bit that is set if it gets an odd number of the set's shingles.
+
+    What two sets share cancels out, so they differ in at least as many shingles as bits.
+    """
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            bits = np.zeros((len(b), len(PARITY)), "i8")
+            for row, m in zip(bits, b["members"]):
+                cells = (np.frombuffer(m.as_buffer(), "u8") % np.uint64(CELLS)).astype("i8")
+                row[:] = np.packbits((np.bincount(cells, minlength=CELLS) & 1).astype("u1")).view("i8")
+            yield pa.RecordBatch.from_arrays([b["set"], *map(pa.array, bits.T.copy())], names=["set", *PARITY])
+
+    return sets.mapInArrow(counted, ", ".join(f"{c} long" for c in ["set", *PARITY]))
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (``a, b``) of classes whose full shingle sets are similar enough."""
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,12 +193,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             break
         shared = opened.drop("component")
         if own is None:
-            own = materialize(own_shingles(sets.join(shared.select("set").distinct(), "set")), "own")
+            candidates = sets.join(shared.select("set").distinct(), "set")
+            own = materialize(parities(candidates).join(own_shingles(candidates), "set", "left"), "own")
         # shingles that no other candidate has can't be shared
-        open_ = opened.where("set != centre").join(own, "set", "left").withColumn("common", F.col("n_shingles") - F.coalesce("own", F.lit(0)))
+        open_ = opened.where("set != centre").join(own, "set").withColumn("common", F.col("n_shingles") - F.coalesce("own", F.lit(0)))
         chosen = open_.where((F.col("turn") >= tried) & (F.col("turn") < wanted)).select(
-            "bucket", F.col("set").alias("a"), F.col("n_shingles").alias("n_a"), F.col("common").alias("common_a"), F.col("component").alias("c_a"))
+            "bucket", F.col("set").alias("a"), F.col("n_shingles").alias("n_a"), F.col("common").alias("common_a"), F.col("component").alias("c_a"), *(F.col(c).alias(f"{c}_a") for c in PARITY))
+        differing = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}_a"))) for c in PARITY)
         alike = possible(F.least("common", "common_a"), F.col("n_shingles"), F.col("n_a"))
+        alike &= (100 + percent) * differing <= (100 - percent) * (F.col("n_shingles") + F.col("n_a"))
         apart = (open_["bucket"] == chosen["bucket"]) & (open_["set"] != chosen["a"]) & (open_["component"] != chosen["c_a"]) & alike
         rest = open_.join(chosen, apart).select(F.least("a", "set").alias("a"), F.greatest("a", "set").alias("b")).distinct()
         more = confirmed(rest, sets, percent)
