@@ -101,6 +101,27 @@ def test_near_duplicates_group_and_keep_one(docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_a_family_around_the_threshold_equals_brute_force(spark):
+    random = np.random.default_rng(3)
+    base = [f"w{k}" for k in range(120)]
+    rows = []
+    for i in range(90):
+        words = list(base)
+        for at in random.integers(0, len(words), random.integers(2, 7)):
+            words[at] = f"x{random.integers(0, 4)}"
+        rows.append((i, " ".join(words)))
+    sets = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in (text.split() for _, text in rows)]
+    group = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert 1 < len(set(group)) < len(rows)
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(40).selectExpr("id as a", "id + 1 as b").unionAll(spark.createDataFrame([(100, 101), (101, 100), (7, 7)], "a long, b long"))
     got = {r.node: r.component for r in connected_components(links).collect()}
