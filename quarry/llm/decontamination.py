@@ -7,8 +7,9 @@ close to its source.  Passages near an item there are candidates; they count as
 contaminated if they keep enough of the item's words in order (longest common
 subsequence) and of its answer, the closing words.
 
-Only words of the benchmark can tell an item, so documents are first reduced to
-the places of those words; everything after works on these.
+Words weigh by how few items have them, never by how few documents: where an item
+stands in many copies, the words they share are common and tell it all the same.
+The match is judged on all words of the item and the document.
 """
 
 from __future__ import annotations
@@ -37,79 +38,96 @@ def plain(word: str) -> str:
 
 
 class Items:
-    """Benchmark items as sequences of word numbers; words that most items share tell nothing and are left out."""
+    """Benchmark items as sequences of word numbers.
+
+    The first ``telling`` numbers are the words to search by: those few items
+    share, and all words of an item that has fewer than six of those.
+    """
 
     def __init__(self, rows: list[tuple[int, str]], common: float = 0.1):
-        split = [(i, [w for w in map(plain, text.split()) if w]) for i, text in rows]
+        split = [(i, words) for i, words in ((i, [w for w in map(plain, text.split()) if w]) for i, text in rows) if len(words) > 2]
         uses: dict[str, int] = {}
         for _, words in split:
             for w in set(words):
                 uses[w] = uses.get(w, 0) + 1
         limit = max(3, common * len(split))
-        self.number = {w: k for k, w in enumerate(sorted(w for w, n in uses.items() if n <= limit))}
-        kept = [(i, np.array([self.number[w] for w in words if w in self.number], "i4")) for i, words in split]
-        self.ids = [i for i, s in kept if len(s) > 2]
-        self.sequences = [s for _, s in kept if len(s) > 2]
-
-    def narrow(self, uses: np.ndarray, most: float) -> np.ndarray:
-        """Keep only words in at most ``most`` documents, and each item's five rarest; returns new numbers, -1 for dropped."""
-        wanted = uses <= most
-        for s in self.sequences:
-            wanted[sorted(set(s.tolist()), key=lambda w: (uses[w], w))[:5]] = True
-        new = np.where(wanted, np.cumsum(wanted) - 1, -1).astype("i4")
-        self.sequences = [new[s][new[s] >= 0] for s in self.sequences]
-        return new
-
-
-def word_places(docs: DataFrame, items: Items) -> DataFrame:
-    """``doc_id, row, places, words``: where the benchmark's words stand in each document that has some."""
+        telling = {w for w, n in uses.items() if n <= limit}
+        telling |= {w for _, words in split if sum(uses[w] <= limit for w in words) < 6 for w in words}
+        self.telling = len(telling)
+        self.number = {w: k for k, w in enumerate([*sorted(telling), *sorted(uses.keys() - telling)])}
+        self.weights = np.log((len(split) + 1) / (np.array([uses[w] for w in sorted(telling)]) + 1)) + 0.1
+        self.ids = [i for i, _ in split]
+        self.sequences = [np.array([self.number[w] for w in words], "i4") for _, words in split]
+
+
+def numbered_words(docs: DataFrame, items: Items) -> DataFrame:
+    """``doc_id, row, words``: every word's number, or -1, for each document with three telling words."""
     rows = docs.where("text is not null").select("doc_id", row_key().alias("row"), "text")
-    number = items.number
+    number, telling = items.number, items.telling
 
-    def located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Memo(lambda w: number.get(plain(w), -1))
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # marks without a letter or digit are no words
+        known = Memo(lambda w: number.get(plain(w), -1) if plain(w) else -2)
         for b in batches:
             found = []
             for t in b["text"].to_pylist():
                 words = t.split()
                 w = np.fromiter(map(known.__getitem__, words), "i4", len(words))
-                at = np.flatnonzero(w >= 0)
-                found.append((at.astype("i4").tobytes(), w[at].tobytes()) if len(at) > 2 else (None, None))
-            places, words = zip(*found) if found else ((), ())
-            out = pa.RecordBatch.from_arrays([b["doc_id"], b["row"], pa.array(places, pa.binary()), pa.array(words, pa.binary())], names=["doc_id", "row", "places", "words"])
-            yield out.filter(out["places"].is_valid())
+                w = w[w > -2]
+                found.append(w.tobytes() if len(places_of(w, telling)) > 2 else None)
+            out = pa.RecordBatch.from_arrays([b["doc_id"], b["row"], pa.array(found, pa.binary())], names=["doc_id", "row", "words"])
+            yield out.filter(out["words"].is_valid())
 
-    return rows.mapInArrow(located, "doc_id long, row long, places binary, words binary")
+    return rows.mapInArrow(numbered, "doc_id long, row long, words binary")
 
 
-def passages(places: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First and last word numbers and summed vectors of a document's passages that hold at least three known words."""
+def places_of(words: np.ndarray, telling: int) -> np.ndarray:
+    """Where the telling words of a document stand."""
+    return np.flatnonzero((words >= 0) & (words < telling))
+
+
+def passages(places: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First places and summed vectors of a document's passages that hold at least three telling words."""
     starts = np.arange(0, places[-1] + 1, STRIDE)
     a, b = np.searchsorted(places, starts), np.searchsorted(places, starts + PASSAGE)
     full = b - a > 2
     a, b = a[full], b[full]
     sums = np.concatenate((np.zeros((1, vectors.shape[1])), np.cumsum(vectors, 0, dtype="f8")))
-    return a, b, sums[b] - sums[a]
+    return starts[full], sums[b] - sums[a]
 
 
-def decoded(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for p, w in zip(batch["places"], batch["words"]):
-        yield np.frombuffer(p.as_buffer(), "i4"), np.frombuffer(w.as_buffer(), "i4")
+def decoded(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    for w in batch["words"]:
+        yield np.frombuffer(w.as_buffer(), "i4")
 
 
 def product(hits: DataFrame, basis: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """``A' A basis`` for the matrix ``A`` of all weighted passages, summed where the passages are."""
-    weighted, (size, rank) = basis * weights[:, None], basis.shape
+    weighted, (size, rank) = (basis * weights[:, None]).astype("f4"), basis.shape
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((size, rank))
+
+        def add(parts: list[tuple[np.ndarray, np.ndarray]]) -> None:
+            words = np.concatenate([w for _, w in parts])
+            # here passages don't overlap: each word belongs to one
+            new = np.concatenate([np.diff(places // PASSAGE, prepend=-1) != 0 for places, _ in parts])
+            near = np.add.reduceat(weighted[words], np.flatnonzero(new))
+            order = np.argsort(words, kind="stable")
+            first = np.flatnonzero(np.diff(words[order], prepend=-1))
+            total[words[order[first]]] += np.add.reduceat(near[(np.cumsum(new) - 1)[order]], first)
+
+        parts, held = [], 0
         for b in batches:
-            for places, words in decoded(b):
-                # here passages don't overlap: each word belongs to one
-                block = places // PASSAGE
-                first = np.flatnonzero(np.diff(block, prepend=-1))
-                near = np.add.reduceat(weighted[words], first)
-                np.add.at(total, words, near[np.cumsum(np.diff(block, prepend=-1) != 0) - 1])
+            for words in decoded(b):
+                places = places_of(words, size)
+                parts.append((places, words[places]))
+                held += len(places)
+                if held > 20_000:
+                    add(parts)
+                    parts, held = [], 0
+        if parts:
+            add(parts)
         total *= weights[:, None]
         used = np.flatnonzero(total.any(1))
         yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(total[used, k]) for k in range(rank))], names=["word", *(f"c{k}" for k in range(rank))])
@@ -141,14 +159,71 @@ def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
     return int(row[-1])
 
 
+class Bound:
+    """Tells where a document has too few of an item's telling words for ``kept`` of all its words to be there."""
+
+    def __init__(self, items: Items, kept: float):
+        own = [s[s < items.telling] for s in items.sequences]
+        size = np.array([len(s) for s in items.sequences])
+        # at worst, all words that don't tell are there
+        self.least = kept * size - (size - np.array([len(s) for s in own])) - 1e-6
+        words, owners = np.concatenate(own), np.repeat(np.arange(len(own)), [len(s) for s in own])
+        order = np.argsort(words, kind="stable")
+        self.owners, self.first = owners[order], np.searchsorted(words[order], np.arange(items.telling + 1))
+        self.reach = -(-(int(size.max()) * 3 // 2 + 1) // PASSAGE)
+
+    def possible(self, places: np.ndarray, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """For each passage and item, whether the item can stand around the passage."""
+        # a word counts once per block
+        block, words = np.divmod(np.unique(places // PASSAGE * (len(self.first) - 1) + words), len(self.first) - 1)
+        n = self.first[words + 1] - self.first[words]
+        which = np.repeat(np.arange(len(words)), n)
+        owners = self.owners[self.first[words][which] + np.arange(len(which)) - (np.cumsum(n) - n)[which]]
+        blocks, items = int(places[-1]) // PASSAGE + 1, len(self.least)
+        count = np.bincount(block[which] * items + owners, minlength=blocks * items).reshape(blocks, items)
+        total = np.concatenate((np.zeros((1, items), "i8"), np.cumsum(count, 0)))
+        at = starts // PASSAGE
+        return total[np.minimum(at + self.reach + 2, blocks)] - total[np.maximum(at - self.reach, 0)] >= self.least
+
+
+def best_match(item: np.ndarray, words: np.ndarray, starts: np.ndarray, kept: float, answer: float) -> tuple[float, float] | None:
+    """Shares of an item's words and of its closing quarter in the best stretch around the passages at ``starts``.
+
+    A stretch is half as long again as the item, and one begins every quarter of
+    the item's length, so a copy with some words added lies whole in one.
+    """
+    size, step = len(item) * 3 // 2 + 1, max(1, len(item) // 4)
+    part = words[max(0, int(starts[0]) - size):int(starts[-1]) + PASSAGE + size]
+    own = np.zeros(max(int(item.max()), int(part.max())) + 2, bool)
+    own[item] = True
+    # -1, a word of no item, reads the last entry
+    count = np.concatenate(([0], np.cumsum(own[part])))
+    begin = np.arange(0, max(1, len(part) - size + step), step)
+    # no stretch has more of the item in order than it has of its words
+    begin = begin[count[np.minimum(begin + size, len(part))] - count[begin] >= kept * len(item)]
+    best = None
+    for a in begin.tolist():
+        stretch = part[a:a + size]
+        own[:] = False
+        own[stretch] = True
+        there = own[item]
+        closing = float(there[-max(1, len(item) // 4):].mean())
+        if closing >= answer and there.mean() >= kept:
+            share = common_subsequence(item, stretch) / len(item)
+            if share >= kept:
+                best = max(best or (0.0, 0.0), (share, closing))
+    return best
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, near: float = 0.4, kept: float = 0.6, answer: float = 0.5, block: int = 20_000) -> DataFrame:
     """Benchmark items found in documents: ``doc_id, row, item_id, similarity, kept_share, answer_share``.
 
     One row per document and item, with the best passage's figures.  ``near`` is
-    the least cosine in latent space, ``kept`` the least share of the item's words
+    the least part of the item's vector that a passage holds in latent space,
+    ``similarity`` their cosine, ``kept`` the least share of the item's words
     in order, ``answer`` that of its closing quarter.  ``row`` identifies a
     document by id and text; repeated rows are reported once.  Null and empty
-    texts and items with fewer than three telling words never match.  A benchmark
+    texts and items with fewer than three words never match.  A benchmark
     of more than ``block`` items is searched in blocks.
     """
     rows = sorted({(r.item_id, r.text) for r in benchmark.where("item_id is not null and text is not null").select("item_id", "text").toLocalIterator()})
@@ -159,58 +234,35 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, near: float = 0.4, kept:
     return whole
 
 
-def search(docs: DataFrame, items: Items, near: float, kept: float, answer: float, common: float = 0.01) -> DataFrame:
-    """``contaminated`` for one block of items; words in more than the share ``common`` of documents are ignored."""
+def search(docs: DataFrame, items: Items, near: float, kept: float, answer: float) -> DataFrame:
+    """``contaminated`` for one block of items."""
     schema = "doc_id long, row long, item_id long, similarity double, kept_share double, answer_share double"
     if not items.ids:
         return docs.sparkSession.createDataFrame([], schema)
-    hits = materialize(word_places(docs, items), "word_places")
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = np.zeros(len(items.number), "i8")
-        for b in batches:
-            for _, words in decoded(b):
-                n[np.unique(words)] += 1
-        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(n)), pa.array(n[n > 0])], names=["word", "n"])
-
-    uses = np.zeros(len(items.number))
-    for r in hits.mapInArrow(counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect():
-        uses[r.word] = r.n
-    total = docs.count()
-    new = items.narrow(uses, common * total)
-    weights = np.log((total + 1) / (uses[new >= 0] + 1)) + 0.1
-
-    def narrowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            kept = [(p[w >= 0], w[w >= 0]) for p, w in ((p, new[w]) for p, w in decoded(b))]
-            places, words = (pa.array([x[k].tobytes() if len(x[1]) > 2 else None for x in kept], pa.binary()) for k in (0, 1))
-            yield pa.RecordBatch.from_arrays([b["doc_id"], b["row"], places, words], names=b.schema.names).filter(places.is_valid())
+    hits, telling = materialize(numbered_words(docs, items), "numbered_words"), items.telling
 
-    hits = materialize(hits.mapInArrow(narrowed, hits.schema), "word_places")
+    weights = items.weights
     space = (latent_space(hits, weights) * weights[:, None]).astype("f4")
-    unit = lambda m: m / np.maximum(np.linalg.norm(m, axis=1, keepdims=True), 1e-9)
-    targets = unit(np.stack([space[s].sum(0) for s in items.sequences])).astype("f4")
+    bound = Bound(items, kept)
+    targets = np.stack([space[s[s < telling]].sum(0) for s in items.sequences])
+    lengths = np.maximum(np.linalg.norm(targets, axis=1), 1e-9)
 
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             out = []
-            for (places, words), doc_id, row in zip(decoded(b), b["doc_id"].to_pylist(), b["row"].to_pylist()):
-                a, e, sums = passages(places, space[words])
-                if not len(a):
+            for words, doc_id, row in zip(decoded(b), b["doc_id"].to_pylist(), b["row"].to_pylist()):
+                places = places_of(words, telling)
+                starts, sums = passages(places, space[words[places]])
+                if not len(starts):
                     continue
-                alike = unit(sums).astype("f4") @ targets.T
-                best: dict[int, tuple] = {}
-                for p, i in zip(*np.nonzero(alike >= near)):
-                    item = items.sequences[i]
-                    # the item may begin before the passage or end after it
-                    part = words[np.searchsorted(places, places[a[p]] - PASSAGE):np.searchsorted(places, places[e[p] - 1] + PASSAGE)]
-                    if np.isin(item, part).mean() < kept:
-                        continue
-                    share = common_subsequence(item, part) / len(item)
-                    closing = np.isin(item[-max(1, len(item) // 4):], part).mean()
-                    if share >= kept and closing >= answer:
-                        best[i] = max(best.get(i, (0,)), (float(alike[p, i]), share, float(closing)))
-                out += [(doc_id, row, items.ids[i], *v) for i, v in best.items()]
+                along = sums.astype("f4") @ targets.T / lengths
+                # other words of the passage don't make the item in it less near
+                alike = along / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+                close = (along >= near * lengths) & bound.possible(places, words[places], starts)
+                for i in np.flatnonzero(close.any(0)).tolist():
+                    found = best_match(items.sequences[i], words, starts[close[:, i]], kept, answer)
+                    if found:
+                        out.append((doc_id, row, items.ids[i], float(alike[close[:, i], i].max()), *found))
             columns = list(zip(*out)) or [[]] * 6
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.float64()] * 3)], names=["doc_id", "row", "item_id", "similarity", "kept_share", "answer_share"])
 

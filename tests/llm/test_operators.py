@@ -208,3 +208,13 @@ def test_contamination_finds_reworded_items(spark, docs, empty):
     assert {(r.doc_id, r.item_id) for r in decontamination.contaminated(table, bench).collect()} == {(1, 4), (2, 2)}
     assert decontamination.drop_contaminated(table, bench).count() == len(rows) - 2
     assert decontamination.contaminated(empty, bench).count() == 0
+
+
+def test_contamination_finds_reworded_items_in_many_copies(spark):
+    # made up for the test: a third of the documents hold the same reworded item
+    items = [(k, " ".join(WORDS[k * 30:k * 30 + 30])) for k in range(12)]
+    changed = " ".join(w if i % 5 else "new" for i, w in enumerate(WORDS[60:90]))
+    rows = [(i, f"{i} {changed} {i}") for i in range(100)] + [(i, f"plain filler text number {i} " + " ".join(WORDS[60 + 5 * (i % 6):360:60])) for i in range(100, 300)]
+    for n in (300, 101):
+        table, bench = spark.createDataFrame(rows[:n], "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+        assert {(r.doc_id, r.item_id) for r in decontamination.contaminated(table, bench).collect()} == {(i, 2) for i in range(100)}
