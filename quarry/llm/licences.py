@@ -34,6 +34,11 @@ SENTENCES = {
     "licensed under the gnu general public license version #": "gpl-notice",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version # of the license or at your option any later version": "gpl-or-later",
     "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version # of the license or at your option any later version": "lgpl-or-later",
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version # of the license or at your option any later version": "gpl-or-later",
+    "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version # of the license or at your option any later version": "lgpl-or-later",
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation": "gpl-grant",
+    "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation": "lgpl-grant",
+    "either version # of the license or at your option any later version": "any-later",
     "this source code form is subject to the terms of the mozilla public license v #": "mpl-notice",
     "licensed under cc by #": "cc-by",
     "licensed under cc by sa #": "cc-by-sa",
@@ -53,7 +58,9 @@ RULES = (
     ("MIT", ("mit-notice",)),
     ("Apache", ("apache-notice", "apache-compliance")),
     ("Apache", ("apache-notice",)),
+    ("LGPL-or-later", ("lgpl-grant", "any-later")),
     ("LGPL-or-later", ("lgpl-or-later",)),
+    ("GPL-or-later", ("gpl-grant", "any-later")),
     ("GPL-or-later", ("gpl-or-later",)),
     ("GPL", ("gpl-notice",)),
     ("MPL", ("mpl-notice",)),
@@ -65,8 +72,13 @@ RULES = (
     ("Proprietary", ("all-rights-reserved",)),
 )
 
-#: Sentences end at a mark before white space, at an empty line, and where a line starts like a new sentence.
-SENTENCE_END = r"(?<=[.!?;:])\s+|\n\s*\n|\n(?=[A-Z][a-z])"
+#: Marks of comments, headings and quotes around a line.
+LINE_MARKS = r"(?m)^[ \t]*(?:<!--|--+|//+|/\*+|\*+/?|#+|;+|%+|>+)[ \t]*|[ \t]*(?:\*+/|-->)[ \t]*$"
+#: A line that starts like a new sentence, and the names in licences that also start wrapped lines.
+NEW_LINE = r"\n(?=[A-Z][a-z])"
+NAMES = r"(?!\n(?:Apache|Attribution|Code|Commons|Creative|Form|Foundation|Free|General|International|Lesser|License|Mozilla|Public|Software|Source|Version)\b)"
+#: Sentences end at a mark before white space, but not in "v. 2", at an empty line, and at a new line that doesn't go on with a name.
+SENTENCE_END = rf"(?<=[.!?;:])(?<!\b[vV]\.)\s+|\n\s*\n|{NAMES}{NEW_LINE}"
 VERSION = r"\b\d+(?:\.\d+)*\b"
 
 
@@ -75,21 +87,26 @@ def sentence_identifiers(text: Column) -> Column:
     known = F.create_map(*(F.lit(x) for pair in SENTENCES.items() for x in pair))
 
     def identify(sentence: Column) -> Column:
-        words = F.trim(F.regexp_replace(F.regexp_replace(F.lower(sentence), VERSION, "#"), "[^a-z#]+", " "))
+        words = F.trim(F.regexp_replace(F.regexp_replace(F.translate(F.lower(sentence), "#", " "), VERSION, "#"), "[^a-z#]+", " "))
         return F.concat(F.try_element_at(known, words), F.lit("@"), F.regexp_extract(sentence, VERSION, 0))
 
+    def either(sentence: Column) -> Column:
+        """The identifier of a whole sentence or, if it is unknown, those of its lines."""
+        whole = identify(sentence)
+        return F.when(whole.isNotNull(), F.array(whole)).otherwise(F.transform(F.split(sentence, NEW_LINE), identify))
+
     # no known sentence lacks all of these words
-    likely = F.filter(F.split(text, SENTENCE_END), lambda s: s.rlike(r"(?i)licen[sc]e|copy|redistribution|all rights|warrant"))
-    return F.filter(F.transform(likely, identify), lambda i: i.isNotNull())
+    likely = F.filter(F.split(F.regexp_replace(text, LINE_MARKS, ""), SENTENCE_END), lambda s: s.rlike(r"(?i)licen[sc]e|copy|redistribution|all rights|warrant"))
+    return F.filter(F.flatten(F.transform(likely, either)), lambda i: i.isNotNull())
 
 
 def match_rules(identifiers: Column) -> Column:
     """Licences whose rule matches a run of identifiers, and the identifiers left over."""
-    rules = F.array(*(F.struct(F.lit(name).alias("licence"), F.lit("".join(rf"{i}@([\d.]*) " for i in parts)).alias("pattern")) for name, parts in RULES))
+    rules = F.array(*(F.struct(F.lit(name).alias("licence"), F.lit("".join(rf"{i}@[\d.]* " for i in parts)).alias("pattern")) for name, parts in RULES))
     start = F.struct(F.concat(F.array_join(identifiers, " "), F.lit(" ")).alias("left"), F.array().cast("array<string>").alias("licences"))
 
     def apply(state: Column, rule: Column) -> Column:
-        versions = F.array_distinct(F.regexp_extract_all(state["left"], rule["pattern"], F.lit(1)))
+        versions = F.array_distinct(F.transform(F.regexp_extract_all(state["left"], rule["pattern"], F.lit(0)), lambda m: F.regexp_extract(m, r"@(\d[\d.]*)", 1)))
         names = F.transform(versions, lambda v: F.when(v == "", rule["licence"]).otherwise(F.concat_ws("-", rule["licence"], v)))
         return F.struct(F.regexp_replace(state["left"], rule["pattern"], F.lit("")).alias("left"), F.array_union(state["licences"], names).alias("licences"))
 

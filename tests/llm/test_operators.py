@@ -167,6 +167,27 @@ def test_licences_by_sentence_and_rule(spark, empty):
     assert licences.scan_licences(empty).count() == 0
 
 
+def test_licences_in_standard_headers(spark):
+    gpl = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+    lgpl = """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version."""
+    mpl = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+    apache = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at"""
+    heads = {"GPL-or-later-3": gpl, "LGPL-or-later-2.1": lgpl, "MPL-2.0": mpl, "Apache-2.0": apache, "MIT": "## MIT License\n\nText", "CC-BY-4.0": "Licensed under CC BY 4.0\nFree words follow"}
+    rows = [(name, mark + text.replace("\n", "\n" + mark)) for name, text in heads.items() for mark in ("", "# ", " * ", "// ")]
+    found = licences.scan_licences(spark.createDataFrame(rows, "name string, text string")).collect()
+    assert [(r.text, r.licences, r.unmatched) for r in found] == [(text, [name], []) for name, text in rows]
+
+
 def test_toxicity_reads_clauses(docs):
     grammar = toxicity.Grammar({"idiot": 2.0, "wurg*": 2.0})
     assert grammar.score("") == grammar.score("a calm text") == 0
