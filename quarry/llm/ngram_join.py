@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 
 from quarry.llm.common import read_documents, row_key
 from quarry.llm.components import connected_components
-from quarry.llm.near_duplicates import Shingles, confirmed, scramble, spelled
+from quarry.llm.near_duplicates import Shingles, confirmed, scramble
+from quarry.operators.sieve import possible
 from quarry.operators.sinks import materialize
 
 #: Counters that n-grams are counted in, and how many of them travel in one row.
-COUNTERS, STRETCH = 1 << 20, 1 << 14
+COUNTERS, STRETCH = 1 << 20, 1 << 12
 
 
 def described(docs: DataFrame, words: int) -> DataFrame:
@@ -60,7 +61,7 @@ def frequencies(counts: DataFrame) -> np.ndarray:
             total += np.frombuffer(c.as_buffer(), "i4")
         return pa.table({"stretch": rows["stretch"][:1], "counts": pa.array([np.minimum(total, 2**31 - 1).astype("i4").tobytes()], pa.binary())})
 
-    part = F.pmod(F.xxhash64("counts"), F.lit(256)).alias("part")
+    part = F.pmod(F.xxhash64("counts"), F.lit(16)).alias("part")
     some = counts.select("stretch", "counts", part).groupBy("stretch", "part").applyInArrow(add, "stretch int, counts binary")
     out = np.zeros(COUNTERS, "i4")
     for r in some.groupBy("stretch").applyInArrow(add, "stretch int, counts binary").collect():
@@ -84,6 +85,19 @@ def rarest(docs: DataFrame, words: int, percent: int, frequency: np.ndarray) ->
     return docs.select("text").mapInArrow(choose, "set long, n_shingles long, grams array<long>")
 
 
+def spelled(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """``set, members``: all n-grams of each document in ``wanted`` (``set, row``), sorted."""
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles = Shingles(words)
+        for b in batches:
+            yield pa.RecordBatch.from_arrays([b["row"], pa.array([shingles.of(t).tobytes() for t in b["text"].to_pylist()], pa.binary())], names=["row", "members"])
+
+    # few texts are wanted: the others stay where they are
+    texts = possible(docs.select(row_key().alias("row"), "text"), wanted, "row")
+    sets = texts.mapInArrow(spell, "row long, members binary").join(wanted, "row")
+    return materialize(sets.dropDuplicates(["row"]).select("set", "members"), "sets")
+
+
 def needed(x: str, y: str, percent: int) -> Column:
     """How much sets of sizes ``x`` and ``y`` must share."""
     return F.ceil(percent * (F.col(x) + F.col(y)) / F.lit(100 + percent))
@@ -117,15 +131,14 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     classes = materialize(rarest(docs, words, percent, frequency).groupBy("set", "n_shingles").agg(F.first("grams").alias("grams")), "classes")
 
     # columns with one document link nothing; columns with the same documents are one, counted as often as they occur
-    entries = classes.select("set", F.explode("grams").alias("gram"))
+    entries = classes.select("set", "n_shingles", F.explode("grams").alias("gram"))
     columns = entries.groupBy("gram").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set")).alias("who")).where("n > 1")
     columns = materialize(columns.groupBy("n", "who").agg(F.min("gram").alias("gram"), F.count("*").alias("times")), "columns").drop("who")
-    incidence = materialize(entries.join(columns, "gram").join(classes.select("set", "n_shingles"), "set"), "incidence")
+    incidence = materialize(possible(entries, columns, "gram").join(columns, "gram"), "incidence")
     representatives = signed.where("set is not null").groupBy("set").agg(F.min("row").alias("row"))
-    sets = spelled(docs, incidence.select("set").distinct().join(representatives, "set"), words)
 
     found = docs.sparkSession.createDataFrame([], "node long, component long")
-    links, block = None, 1
+    links, sets, block = None, None, 1
     while True:
         placed = incidence.join(found.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
         mixed = placed.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("open")).where("x != y").select("gram", "open")
@@ -145,7 +158,12 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
             rows = own.agg(F.max("open").alias("open")).where(turn * F.col("open") < block).select("set")
         rows = materialize(rows, "rows")
         chosen = incidence.join(rows, "set").select("gram", F.col("set").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("component_a"))
-        more = confirmed(multiplied(chosen, incidence, percent), sets, percent)
+        pairs = materialize(multiplied(chosen, incidence, percent), "pairs")
+        wanted = pairs.select(F.col("a").alias("set")).unionAll(pairs.select("b")).distinct()
+        missing = wanted if sets is None else wanted.join(sets.select("set"), "set", "left_anti")
+        new = spelled(docs, materialize(missing.join(representatives, "set"), "wanted"), words)
+        sets = new if sets is None else sets.unionAll(new)
+        more = confirmed(pairs, sets, percent)
         # all links of these rows are known now
         incidence = incidence.join(rows, "set", "left_anti").drop("component", "open")
         if not more.isEmpty():
