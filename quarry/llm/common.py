@@ -32,7 +32,7 @@ def row_key() -> Column:
 class Memo(dict):
     """A dict that computes missing values with ``make`` and is emptied when it holds ``limit`` entries."""
 
-    def __init__(self, make: Callable, limit: int = 1_000_000):
+    def __init__(self, make: Callable, limit: int = 1 << 17):
         super().__init__()
         self.make, self.limit = make, limit
 

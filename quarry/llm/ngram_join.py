@@ -98,23 +98,48 @@ def spelled(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     return materialize(sets.dropDuplicates(["row"]).select("set", "members"), "sets")
 
 
-def needed(x: str, y: str, percent: int) -> Column:
-    """How much sets of sizes ``x`` and ``y`` must share."""
-    return F.ceil(percent * (F.col(x) + F.col(y)) / F.lit(100 + percent))
+def chance(shared: Column, x: str, y: str, percent: int) -> Column:
+    """Whether sets of sizes ``x`` and ``y`` can be similar if they share ``shared`` of their rarest n-grams.
 
+    Beyond those a set has just below ``percent`` of its size left to share.
+    """
+    rest = F.ceil(percent * F.greatest(x, y) / F.lit(100)) - 1
+    return shared + rest >= F.ceil(percent * (F.col(x) + F.col(y)) / F.lit(100 + percent))
+
+
+def opened(placed: DataFrame, percent: int) -> DataFrame:
+    """The part of the incidence that can still link groups, with each column's length ``open`` and each document's ``columns`` and their ``grams``.
 
-def multiplied(rows: DataFrame, columns: DataFrame, percent: int) -> DataFrame:
+    Columns within one group go, and so do documents that hold too few columns to
+    be similar to any size of document met there.
+    """
+    column = placed.groupBy("gram").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("open"), F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
+    mixed = placed.join(column.where("x != y").drop("x", "y"), "gram")
+    n, whole = F.col("n_shingles"), 100 + percent
+    columns = F.array_sort(F.collect_list(F.struct("gram", "times")))  # never more than the document's own n-grams
+    own = mixed.groupBy("set", "n_shingles").agg(columns.alias("columns"), F.sum("times").alias("held"), F.min("low").alias("low"), F.max("high").alias("high"))
+    low, high = F.greatest(100 * F.col("low"), percent * n), F.least(percent * F.col("high"), 100 * n)  # 100 and ``percent`` times the size
+    least = F.least(percent * (100 * n + low) - percent * whole * n, 100 * (percent * n + high) - whole * high)
+    enough = own.where(100 * whole * F.col("held") > least).select("set", "columns", F.col("columns.gram").alias("grams"))
+    return mixed.drop("low", "high").join(enough, "set")
+
+
+def multiplied(rows: DataFrame, incidence: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a, b`` of a block of rows and the incidence whose shared n-grams leave them a chance to be similar.
 
-    ``rows`` has ``gram, a, n_a, component_a``, ``columns`` has ``gram, times,
-    set, n_shingles, component``.  Beyond its rarest n-grams a document has
-    just below ``percent`` of its size left to share.
+    ``incidence`` has ``gram, set, n_shingles, columns, grams, component``, ``rows`` some
+    of its rows with ``_a`` behind the names.  A pair meets in every column it
+    shares; the first of them adds up all and decides.
     """
-    sizes = F.least("n_a", "n_shingles") * 100 >= percent * F.greatest("n_a", "n_shingles")
-    pairs = rows.join(columns, "gram").where((F.col("component_a") != F.col("component")) & sizes)
-    shared = pairs.groupBy("a", F.col("set").alias("b"), "n_a", "n_shingles").agg(F.sum("times").alias("shared"))
-    rest = F.ceil(percent * F.greatest("n_a", "n_shingles") / F.lit(100)) - 1
-    return shared.where(F.col("shared") + rest >= needed("n_a", "n_shingles", percent)).select("a", "b")
+    def decided(shared: Column) -> Column:
+        total = F.aggregate("columns_a", F.lit(0).cast("long"), lambda n, c: n + F.when(F.array_contains(shared, c["gram"]), c["times"]).otherwise(0))
+        return (F.get(shared, F.lit(0)) == F.col("gram")) & chance(total, "n_shingles_a", "n_shingles", percent)
+
+    sizes = F.least("n_shingles_a", "n_shingles") * 100 >= percent * F.greatest("n_shingles_a", "n_shingles")
+    met = (F.col("gram_a") == F.col("gram")) & (F.col("component_a") != F.col("component")) & sizes
+    pairs = rows.join(incidence, met & F.exists(F.array(F.array_intersect("grams_a", "grams")), decided))
+    return pairs.select(F.col("set_a").alias("a"), F.col("set").alias("b"))
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -141,8 +166,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     links, sets, block = None, None, 1
     while True:
         placed = incidence.join(found.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
-        mixed = placed.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("open")).where("x != y").select("gram", "open")
-        incidence = materialize(placed.join(mixed, "gram"), "incidence")
+        incidence = materialize(opened(placed, percent), "incidence")
         if incidence.isEmpty():
             break
         own = incidence.groupBy("set")
@@ -157,7 +181,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
             turn = F.pmod(F.xxhash64("set", F.lit(block)), F.lit(1 << 31)) / (1 << 31)
             rows = own.agg(F.max("open").alias("open")).where(turn * F.col("open") < block).select("set")
         rows = materialize(rows, "rows")
-        chosen = incidence.join(rows, "set").select("gram", F.col("set").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("component_a"))
+        chosen = incidence.join(rows, "set").select(*(F.col(c).alias(f"{c}_a") for c in ("gram", "set", "n_shingles", "columns", "grams", "component")))
         pairs = materialize(multiplied(chosen, incidence, percent), "pairs")
         wanted = pairs.select(F.col("a").alias("set")).unionAll(pairs.select("b")).distinct()
         missing = wanted if sets is None else wanted.join(sets.select("set"), "set", "left_anti")
@@ -165,7 +189,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         sets = new if sets is None else sets.unionAll(new)
         more = confirmed(pairs, sets, percent)
         # all links of these rows are known now
-        incidence = incidence.join(rows, "set", "left_anti").drop("component", "open")
+        incidence = incidence.join(rows, "set", "left_anti").drop("component", "open", "columns", "grams")
         if not more.isEmpty():
             links = more if links is None else links.unionAll(more)
             found = connected_components(links)
