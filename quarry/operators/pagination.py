@@ -28,6 +28,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.sieve import sieved
 from quarry.operators.sinks import materialize
 
 
@@ -66,8 +67,20 @@ def follow_links(nodes: DataFrame, seeds: DataFrame, group: list[str] | None = N
     largest = (n.groupBy(*group).count().agg(F.max("count")).first()[0] or 0) if group else n.count()
     levels = _levels(largest)
     jumps = [materialize(jump0, "jumps")]
-    for _ in range(1, levels):
+    ahead = None
+    while len(jumps) < levels:
         prev = jumps[-1]
+        if not group:
+            # chains are far shorter than a whole table: see how many pages are still ahead
+            before, ahead = ahead, prev.where("_j is not null").agg(F.count_distinct("_j")).first()[0]
+            if not ahead:
+                levels = max(1, len(jumps) - 1)
+                break
+            if ahead == before:
+                # only cycles go on, and none has more pages than that
+                levels = min(levels, _levels((1 << (len(jumps) - 1)) + ahead))
+                if len(jumps) >= levels:
+                    break
         nxt = prev.join(
             prev.select(*group, F.col("_v").alias("_j"), F.col("_j").alias("_jj"), F.col("_w").alias("_ww")),
             on=[*group, "_j"], how="left",
@@ -98,6 +111,75 @@ def follow_links(nodes: DataFrame, seeds: DataFrame, group: list[str] | None = N
     return frontier.select(*out)
 
 
+def _cycles(edges: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys, _v, _size, _last`` for links ``_v`` to ``_j`` that are all part of cycles: its pages, and the one before it."""
+    found = materialize(edges.select(*keys, "_v", "_j", F.least("_v", "_j").alias("_low")), "cycles")
+    while True:
+        ahead = found.select(*keys, F.col("_v").alias("_j"), F.col("_j").alias("_jj"), F.col("_low").alias("_next"))
+        wider = materialize(found.join(ahead, [*keys, "_j"]).select(
+            *keys, "_v", F.col("_jj").alias("_j"), F.least("_low", "_next").alias("_low"), (F.col("_next") < F.col("_low")).alias("_moved")), "cycles")
+        if wider.where("_moved").isEmpty():  # every page knows the first of its cycle
+            break
+        found = wider.drop("_moved")
+    sizes = found.groupBy(*keys, "_low").agg(F.count("*").alias("_size"))
+    before = edges.select(*keys, F.col("_j").alias("_v"), F.col("_v").alias("_last"))
+    return found.join(sizes, [*keys, "_low"]).select(*keys, "_v", "_size").join(before, [*keys, "_v"])
+
+
+def chain_ends(nodes: DataFrame, seeds: DataFrame, group: list[str] | None = None,
+               url: str = "url", next_url: str = "next_url") -> DataFrame:
+    """How the chain from each stored seed ends: ``group`` columns, ``seed``, ``pages``, ``last_url`` and ``cycle``.
+
+    ``pages`` counts the pages reached, each once, ``last_url`` is the one reached
+    last and ``cycle`` tells whether it links to a page already reached.  Takes
+    the same tables as :func:`follow_links` but never lists a chain: every page
+    adds up twice as many pages in each step, so however many seeds share a tail,
+    the work is a few joins of the table of pages with itself.
+    """
+    keys = list(group or [])
+    n = nodes.select(*keys, F.col(url).alias("_v"), F.col(next_url).alias("_j"))
+    stored = n.select(*keys, F.col("_v").alias("_j"), F.lit(True).alias("_ok"))
+    links = n.join(stored, [*keys, "_j"], "left").select(*keys, "_v", F.when(F.col("_ok"), F.col("_j")).alias("_j"))
+
+    def doubled(state: DataFrame, until=lambda ahead, before: not ahead) -> DataFrame:
+        """Add up ``_n`` pages and take the last row's ``_last`` and ``_entry`` until all chains have ended."""
+        ahead = None
+        while True:
+            before, ahead = ahead, state.where("_j is not null").select(*keys, "_j").distinct().count()
+            if until(ahead, before):
+                return state
+            after = state.select(*keys, F.col("_v").alias("_j"), *(F.col(c).alias(f"{c}2") for c in ("_j", "_n", "_last", "_entry")))
+            further = state.where("_j is not null").join(after, [*keys, "_j"]).select(
+                *keys, "_v", F.col("_j2").alias("_j"), (F.col("_n") + F.col("_n2")).alias("_n"), F.col("_last2").alias("_last"), F.col("_entry2").alias("_entry"))
+            state = materialize(further.unionByName(state.where("_j is null")), "chain_ends")
+
+    one = F.lit(1).cast("long").alias("_n")
+    # the pages still ahead grow fewer until only those on cycles are left
+    state = doubled(materialize(links.select(*keys, "_v", "_j", one, F.col("_v").alias("_last"), F.lit(None).cast("string").alias("_entry")), "chain_ends"),
+                    lambda ahead, before: not ahead or ahead == before)
+    ends = state.where("_j is null").select(*keys, "_v", "_n", "_last", F.lit(False).alias("cycle"))
+    endless = state.where("_j is not null")
+    if not endless.isEmpty():
+        on_cycle = materialize(endless.select(*keys, F.col("_j").alias("_v")).distinct(), "on_cycle")
+        cycles = materialize(_cycles(links.join(on_cycle, [*keys, "_v"]), keys), "cycles")
+        entries = on_cycle.select(*keys, F.col("_v").alias("_j"), F.lit(True).alias("_in"))
+        tails = links.join(endless.select(*keys, "_v"), [*keys, "_v"], "left_semi").join(on_cycle, [*keys, "_v"], "left_anti").join(entries, [*keys, "_j"], "left")
+        tails = doubled(materialize(tails.select(
+            *keys, "_v", F.when(F.col("_in").isNull(), F.col("_j")).alias("_j"), one, F.col("_v").alias("_last"), F.when(F.col("_in"), F.col("_j")).alias("_entry")), "chain_ends"))
+        entered = cycles.select(*keys, F.col("_v").alias("_entry"), "_size", F.col("_last").alias("_end"))
+        ends = ends.unionAll(cycles.select(*keys, "_v", "_size", "_last", F.lit(True))).unionAll(
+            tails.join(entered, [*keys, "_entry"]).select(*keys, "_v", F.col("_n") + F.col("_size"), "_end", F.lit(True)))
+    return seeds.select(*keys, F.col(url).alias("_v")).join(ends, [*keys, "_v"]).select(
+        *keys, F.col("_v").alias("seed"), F.col("_n").alias("pages"), F.col("_last").alias("last_url"), "cycle")
+
+
 def unvisited(candidates: DataFrame, visited: DataFrame, on: str = "url") -> DataFrame:
-    """Candidate rows whose ``on`` value is not among ``visited``."""
-    return candidates.join(visited.select(on).distinct(), on=on, how="left_anti")
+    """Candidate rows whose ``on`` value is not among ``visited``.
+
+    A bitmap of the visited values tells most new ones at once; only rows that
+    may have been visited are shuffled for the exact join.
+    """
+    marked = sieved(candidates, visited, on)
+    unsure = marked.where("_possible").drop("_possible")
+    return marked.where("not _possible").drop("_possible").unionByName(
+        unsure.join(visited.select(on), on=on, how="left_anti").select(*candidates.columns))

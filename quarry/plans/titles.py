@@ -169,18 +169,14 @@ def pagination_cycles(spark: SparkSession, base: str) -> DataFrame:
     """For each list seed: pages reached, the last url and how the chain ends."""
     parsed = parse_title_pages(read_table(spark, base, "title_pages"))
     nodes = standing_pages(parsed)
-    chains = list_chains(parsed, nodes=nodes)
-    last = chains.groupBy("seed_url").agg(
-        F.count(F.lit(1)).alias("pages"),
-        F.max_by("url", "depth").alias("last_url"))
+    last = pagination.chain_ends(nodes, seeds_of(nodes))
     info = nodes.select(F.col("url").alias("last_url"), "next_url", "usable")
-    stored = nodes.select(F.col("url").alias("next_url"), F.lit(True).alias("_stored"))
-    j = last.join(info, on="last_url", how="left").join(stored, on="next_url", how="left")
     end = (F.when(~F.col("usable"), F.lit("error"))
            .when(F.col("next_url").isNull(), F.lit("last"))
-           .when(F.col("_stored").isNotNull(), F.lit("cycle"))
+           .when(F.col("cycle"), F.lit("cycle"))
            .otherwise(F.lit("dangling")))
-    return j.select("seed_url", F.col("pages").cast("int").alias("pages"), "last_url", end.alias("end"))
+    return last.join(info, on="last_url").select(
+        F.col("seed").alias("seed_url"), F.col("pages").cast("int").alias("pages"), "last_url", end.alias("end"))
 
 
 def chain_merge_points(spark: SparkSession, base: str) -> DataFrame:
