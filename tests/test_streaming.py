@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans import ledger, market
 from quarry.sources.tables import read_table, schema_of
+from quarry.streaming import alerts, state
 from quarry.streaming import ledger as ledger_stream
 from quarry.streaming import market as ms
 
@@ -26,9 +27,9 @@ def test_latest_and_history_survive_restart(spark, data_dir, scratch):
     land = f"{scratch}/landing"
     land_in_files(pages, land, "page_id", 5)
     files = sorted(f"{land}/part={b:03d}" for b in range(1, 6))
-    out, cp = f"{scratch}/latest", f"{scratch}/cp_latest"
+    cp = f"{scratch}/cp_latest"
     hist, cp_h = f"{scratch}/history", f"{scratch}/cp_hist"
-    ohlc, cp_o = f"{scratch}/ohlc", f"{scratch}/cp_ohlc"
+    cp_o = f"{scratch}/cp_ohlc"
     # First run sees the first two files only; the second run resumes from the checkpoint.
     stage = f"{scratch}/stage"
     done = 0
@@ -36,20 +37,17 @@ def test_latest_and_history_survive_restart(spark, data_dir, scratch):
         for f in files[done:upto]:
             spark.read.schema(schema_of("market_pages")).parquet(f).write.mode("append").parquet(
                 f"{stage}/{f.rsplit('/', 1)[1]}")
-        ms.stream_latest(ms.read_page_stream(spark, f"{stage}/*", files_per_batch=1), out, cp)
+        ms.stream_latest(ms.read_page_stream(spark, f"{stage}/*", files_per_batch=1), cp)
         ms.stream_history(ms.read_page_stream(spark, f"{stage}/*", files_per_batch=1), hist, cp_h)
-        ms.stream_daily_ohlc_job(ms.read_page_stream(spark, f"{stage}/*", files_per_batch=1), ohlc, cp_o)
+        ms.stream_daily_ohlc_job(ms.read_page_stream(spark, f"{stage}/*", files_per_batch=1), cp_o)
         done = upto
-    schema = ("symbol string, ltp double, percentage_change double, high double, low double, open double, "
-              "quantity bigint, fetched_at timestamp, page_id bigint, row_no int, batch_id bigint")
-    streamed = ms.newest_per_key(ms.read_batch_folders(spark, out, schema), ["symbol"]).select(
-        *market.QUOTE_COLUMNS)
+    streamed = ms.current_quotes(spark, cp).select(*market.QUOTE_COLUMNS)
     batch = market.latest_quote_per_symbol(spark, base)
     assert collect_keyed(streamed, ["symbol"]) == collect_keyed(batch, ["symbol"])
     h = spark.read.parquet(hist).select(*market.QUOTE_COLUMNS)
     assert collect_keyed(h, ["page_id", "row_no"]) == collect_keyed(
         market.valid_quotes(pages), ["page_id", "row_no"])
-    bars = ms.newest_per_key(ms.read_batch_folders(spark, ohlc, None), ["symbol", "local_date"])
+    bars = ms.current_bars(spark, cp_o)
     assert collect_keyed(bars, ["symbol", "local_date"]) == collect_keyed(
         market.daily_ohlc(market.valid_quotes(pages)), ["symbol", "local_date"])
 
@@ -60,8 +58,8 @@ def test_ledger_stream_equals_batch(spark, data_dir, scratch):
     land = f"{scratch}/ops"
     land_in_files(ops, land, ["requested_at", "op_id"], 4)
     src = spark.readStream.schema(schema_of("ledger_ops")).option("maxFilesPerTrigger", 1).parquet(f"{land}/*")
-    ledger_stream.stream_ledger(src, f"{scratch}/upd", f"{scratch}/cp")
-    got = sorted(tuple(r) for r in ledger_stream.ledger_from_updates(spark, f"{scratch}/upd").collect())
+    ledger_stream.stream_ledger(src, f"{scratch}/cp")
+    got = sorted(tuple(r) for r in ledger_stream.current_ledger(spark, f"{scratch}/cp").collect())
     assert got == sorted(tuple(r) for r in ledger.apply_ops(ops).collect())
 
 
@@ -83,3 +81,31 @@ def test_breadth_and_quarantine_streams_equal_batch(spark, data_dir, scratch):
     assert collect_keyed(q, ["page_id", "row_no"]) == collect_keyed(batch_q, ["page_id", "row_no"])
     good = ms.read_batch_folders(spark, f"{scratch}/good", None).drop("batch_id")
     assert good.count() == market.valid_quotes(pages).count()
+
+
+def test_alerts_fire_once_across_restarts(spark, data_dir, scratch):
+    base = f"{data_dir}/sf0.01"
+    pages = read_table(spark, base, "market_pages")
+    wanted = alerts.price_alerts(read_table(spark, base, "doc_requests")).cache()
+    stage, seen = f"{scratch}/stage", []
+    cut = pages.approxQuantile("page_id", [0.3, 0.6], 0)
+    for low, high in ((-1, cut[0]), (cut[0], cut[1]), (cut[1], 1 << 60)):
+        pages.where(f"page_id > {low} and page_id <= {high}").coalesce(1).write.parquet(f"{stage}/upto={high:.0f}")
+        alerts.watch(ms.read_page_stream(spark, f"{stage}/*", files_per_batch=1), wanted, f"{scratch}/cp")
+        seen.append({tuple(r) for r in alerts.fired(spark, f"{scratch}/cp").collect()})
+    assert seen[0] and seen[0] < seen[1] <= seen[2]  # what has fired stays as it was
+    quotes = market.valid_quotes(pages).select("symbol", "page_id", "row_no", "fetched_at", "ltp").collect()
+    want = set()
+    for a in wanted.collect():
+        hits = [q for q in quotes if q.symbol == a.symbol and q.fetched_at > a.set_at and q.ltp > a.above]
+        if hits:
+            q = min(hits, key=lambda q: (q.page_id, q.row_no))
+            want.add((a.request_id, a.position, a.symbol, a.above, q.page_id, q.row_no, q.fetched_at, q.ltp))
+    assert seen[2] == want
+
+
+def test_a_stream_without_data_has_no_state(spark, scratch):
+    spark.createDataFrame([], schema_of("ledger_ops")).write.parquet(f"{scratch}/ops")
+    ledger_stream.stream_ledger(spark.readStream.schema(schema_of("ledger_ops")).parquet(f"{scratch}/ops"), f"{scratch}/cp")
+    assert ledger_stream.current_ledger(spark, f"{scratch}/cp").collect() == []
+    assert state.read(spark, f"{scratch}/none", "k int", "v int").columns == ["k", "v"]
