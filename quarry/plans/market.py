@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from quarry.functions import columns as C
 from quarry.functions import html as H
 from quarry.functions.timeutil import in_trading_hours, local_date, local_time, weekday_name
-from quarry.operators import clean, extract, sinks, tables
+from quarry.operators import clean, extract, keyed_store, sinks, tables
 from quarry.session import new_location, fixed_location
 from quarry.sources.tables import read_table
 
@@ -189,6 +189,14 @@ def live_market_current(spark: SparkSession, base: str) -> DataFrame:
     return load_live_market(spark, _pages(spark, base), read_table(spark, base, "quote_state"))
 
 
+def live_market_in_buckets(spark: SparkSession, base: str) -> DataFrame:
+    """The live load into a stored table of which only the buckets with quoted symbols are rewritten."""
+    path = new_location(spark, "live_market_in_buckets")
+    keyed_store.merge_keyed(read_table(spark, base, "quote_state"), path, ["symbol"])
+    keyed_store.merge_keyed(latest_quotes(valid_quotes(_pages(spark, base))), path, ["symbol"], QUOTE_ORDER)
+    return keyed_store.read_keyed(spark, path).select(*QUOTE_COLUMNS, "watch")
+
+
 def trading_hours(pages: DataFrame, minute: int | None = None) -> DataFrame:
     """Pages fetched Sunday-Thursday between 11:00 and 15:59:59.999999 market time.
 
@@ -226,8 +234,10 @@ def append_history(spark: SparkSession, quotes: DataFrame, table: str, location:
     Rows whose key is already stored are skipped, so a rerun adds nothing.
     """
     sinks.ensure_table(spark, table, ddl, location, partition_by=["local_date"])
-    rows = quotes.withColumn("local_date", local_date("fetched_at"))
-    stored = spark.table(table).select("page_id", "row_no")
+    rows = sinks.materialize(quotes.withColumn("local_date", local_date("fetched_at")), "quotes")
+    # a row's date follows from its page: only the batch's own days can hold it already
+    days = [r[0] for r in rows.select("local_date").distinct().collect()]
+    stored = spark.table(table).where(F.col("local_date").isin(days)).select("page_id", "row_no")
     new_rows = rows.join(stored, on=["page_id", "row_no"], how="left_anti")
     cols = [f.name for f in spark.table(table).schema.fields]
     sinks.append_rows(new_rows.select(*cols), table)
