@@ -271,27 +271,58 @@ def watchlist_quotes(spark: SparkSession, base: str) -> DataFrame:
     return j.select("request_id", "position", "user", F.coalesce(quotes, empty).alias("quotes"))
 
 
-def document_aggregate(spark: SparkSession, base: str) -> DataFrame:
-    """An aggregation pipeline over the movie collection, written as chained stages.
-
-    Stages: keep documents whose rank is a number greater than 1; unwind
-    their string tags; group by tag with the document count, average numeric
-    rating and best rank; sort by count (most first), then tag.
+def aggregate(docs: DataFrame, sources: dict[str, list], *stages) -> DataFrame:
+    """Run a pipeline of the caller's own over document collections.
+
+    ``sources`` maps each collection to the stages its documents pass first; what
+    they give is put into one table, where a missing field is null, and passes
+    the closing ``stages``.  A stage takes a DataFrame and returns one, so any
+    operator or Spark function can be one; the first gets the documents'
+    ``request_id, position, collection, _id, doc``.
     """
-    def match(df):
-        return Q.where_compare(df.withColumn("rank", Q.field("doc", "rank", "number")), F.col("rank") > 1)
-
-    def unwind_tags(df):
-        tags = F.try_variant_get(Q.field("doc", "tags", "array"), "$", "array<variant>")
-        rows = Q.unwind(df.withColumn("_tags", tags), "_tags", index="tag_index", value="_tag")
-        return rows.withColumn("tag", F.when(Q.json_type("_tag") == "string",
-                                             F.variant_get("_tag", "$", "string"))).filter(F.col("tag").isNotNull())
-
-    def group_by_tag(df):
-        return Q.group(df.withColumn("_rating", Q.field("doc", "rating", "number")), ["tag"],
-                       documents=F.count(F.lit(1)), avg_rating=F.avg("_rating"), best_rank=F.min("rank"))
-
-    def sort_stage(df):
-        return df.orderBy(F.col("documents").desc(), F.col("tag").asc())
-
-    return Q.run_stages(_docs(spark, base, "movies"), match, unwind_tags, group_by_tag, sort_stage)
+    parts = [Q.run_stages(docs.filter(F.col("collection") == name), *own) for name, own in sources.items()]
+    return Q.run_stages(Q.union_with(*parts), *stages)
+
+
+def texts_of(doc: str, path: str) -> F.Column:
+    """The string elements of an array in a document; empty for anything else."""
+    items = F.try_variant_get(Q.field(doc, path, "array"), "$", "array<variant>")
+    return F.coalesce(F.array_compact(F.transform(items, lambda v: Q.field(v, "$", "string"))), F.array().cast("array<string>"))
+
+
+#: Tags of the movies ranked below the first, most used first.
+TAGS_OF_RANKED_MOVIES = [
+    lambda df: Q.where_compare(df.withColumn("rank", Q.field("doc", "rank", "number")), F.col("rank") > 1),
+    lambda df: Q.unwind(Q.compute(df, tags=texts_of("doc", "tags"), rating=Q.field("doc", "rating", "number")), "tags", value="tag"),
+    lambda df: Q.group(df, ["tag"], documents=F.count(F.lit(1)), avg_rating=F.avg("rating"), best_rank=F.min("rank")),
+    lambda df: df.orderBy(F.col("documents").desc(), F.col("tag").asc()),
+]
+
+
+def document_aggregate(spark: SparkSession, base: str, collection: str = "movies", stages: list | None = None) -> DataFrame:
+    """The result of a pipeline of stages over one collection; by default how movies are tagged."""
+    return aggregate(_docs(spark, base), {collection: TAGS_OF_RANKED_MOVIES if stages is None else stages})
+
+
+#: Who watches, holds or waits for a symbol: for each collection one row per mention.
+MENTIONS = {
+    "watchlists": [
+        lambda df: Q.unwind(Q.compute(df, symbols=texts_of("doc", "symbols"), watcher=Q.field("doc", "user", "string")), "symbols", value="symbol"),
+        lambda df: Q.reshape(df, keep=["symbol", "watcher"]),
+    ],
+    "portfolios": [
+        lambda df: Q.unwind(Q.compute(df, held=F.try_variant_get(Q.field("doc", "positions", "array"), "$", "array<variant>"), holder=Q.field("doc", "owner", "string")), "held"),
+        lambda df: Q.reshape(df, keep=["holder", Q.field("held", "Symbol", "string").alias("symbol"), Q.field("held", "qty", "number").alias("qty"), Q.field("held", "cost", "number").alias("cost")]),
+        lambda df: Q.reshape(df.dropna(subset=["qty", "cost"]), drop=["cost"]),
+    ],
+    "alerts": [lambda df: Q.reshape(df, keep=[Q.field("doc", "Symbol", "string").alias("symbol"), F.lit(1).alias("alert")])],
+}
+
+
+def symbol_interest(spark: SparkSession, base: str) -> DataFrame:
+    """Per symbol, how many users watch it, hold it (and how much) or have set an alert on it."""
+    docs = sinks.materialize(_docs(spark, base), "documents")
+    return aggregate(
+        docs, MENTIONS, lambda df: df.filter(F.col("symbol").isNotNull()),
+        lambda df: Q.group(df, ["symbol"], watchers=F.count_distinct("watcher"), holders=F.count_distinct("holder"),
+                           held_qty=F.coalesce(F.sum("qty"), F.lit(0.0)), alerts=F.count("alert")))

@@ -21,7 +21,7 @@ from quarry.functions import html as H
 from quarry.functions.timeutil import in_trading_hours, local_date, local_time, weekday_name
 from quarry.operators import clean, extract, keyed_store, sinks, tables
 from quarry.session import new_location, fixed_location
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_csv_positional, read_table
 
 # The quote table: matched on its exact class attribute, so a decoy table
 # whose class lacks 'sortable' is never taken.
@@ -251,6 +251,39 @@ def market_history_load(spark: SparkSession, base: str) -> DataFrame:
     return spark.table(table).select(*QUOTE_COLUMNS)
 
 
+STRICT_DDL = "symbol string, ltp float, percentage_change float, high float, low float, open float, quantity float"
+
+
+def load_strictly(spark: SparkSession, pages: DataFrame, table: str, location: str) -> DataFrame:
+    """Load each page's quotes into a table as a run of its own, all or nothing; returns the failed runs.
+
+    A page without a quote table fails (``page_id, reasons``), and so does one with
+    any bad value.  The others are staged as CSV with a header and enter
+    the table by the position of their columns.
+    """
+    run = new_location(spark, "strict_load")
+    parsed = sinks.write_new(quote_tables(pages), f"{run}/parsed_pages")
+    typed = sinks.write_new(type_quotes(quote_rows(pages, parsed)), f"{run}/rows")
+    unusable = page_status(pages, parsed).select("page_id", F.array("reason").alias("reasons"))
+    broken = clean.rejected(typed).select("page_id", F.explode("reasons").alias("reason")).groupBy("page_id").agg(F.sort_array(F.collect_set("reason")).alias("reasons"))
+    failed = sinks.write_new(clean.concat_batches(unusable, broken), f"{run}/failed_runs")
+    whole = typed.join(failed, "page_id", "left_anti")
+    sinks.write_csv(whole.select(*QUOTE_FIELDS), f"{run}/staged")
+    sinks.ensure_table(spark, table, STRICT_DDL, location)
+    staged = read_csv_positional(spark, f"{run}/staged", [f"column_{k}" for k in range(len(QUOTE_FIELDS))])
+    # numbers are rounded to the table's precision from their full value
+    sinks.append_rows(staged.select(staged.columns[0], *(F.col(c).cast("double") for c in staged.columns[1:])), table)
+    return failed
+
+
+def strict_market_table_load(spark: SparkSession, base: str) -> DataFrame:
+    """The quote table after every snapshot page was loaded whole or, for one bad value, not at all."""
+    location = new_location(spark, "strict_market_table")
+    table = "strict_quotes_" + location.rsplit("/", 1)[1]
+    load_strictly(spark, _pages(spark, base), table, location)
+    return spark.table(table)
+
+
 REAL_HISTORY_DDL = ("page_id bigint, row_no int, symbol string, ltp float, percentage_change float, "
                     "high float, low float, open float, quantity float")
 

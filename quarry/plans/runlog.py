@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.timeutil import MARKET_OFFSET
-from quarry.operators import sinks
-from quarry.session import fixed_location
+from quarry.operators import sinks, tables
+from quarry.plans import ledger
+from quarry.session import fixed_location, new_location
 from quarry.sources.tables import read_stored, read_table
 
 # A completed-run line: fixed text, two spaces, timestamp, optional offset, final dot.
@@ -84,6 +85,21 @@ def run_ledger_from_log(spark: SparkSession, base: str) -> DataFrame:
     return ledger_keys_from_log(runs).groupBy("dt", "dag_id").agg(F.count(F.lit(1)).alias("runs"))
 
 
+def backfill(known: DataFrame, logged: DataFrame) -> DataFrame:
+    """The ledger ``known`` with the ``logged`` keys it lacks, marked ``backfilled``.
+
+    The inserts obey the ledger's key: a null or repeated one fails the job.
+    """
+    missing = tables.delete_by_key(logged.select(*ledger.KEY), known, ledger.KEY)
+    return tables.insert_unique(known.withColumn("backfilled", F.lit(False)), missing.withColumn("backfilled", F.lit(True)), ledger.KEY)
+
+
+def run_ledger_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """The run ledger with the runs that only the loader logs know added, written anew."""
+    known = ledger.reset_run(spark, base)
+    return sinks.write_new(backfill(known, run_ledger_from_log(spark, base)), new_location(spark, "run_ledger_backfill"))
+
+
 def record_runs(spark: SparkSession, runs: DataFrame, job: str) -> None:
     """Append one audit row per run batch to the job's run log."""
     sinks.record_run(spark, fixed_location(spark, "run_log", job), runs.count(), job)
