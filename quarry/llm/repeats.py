@@ -37,6 +37,8 @@ GROUP_BYTES = 12 << 20
 #: Bytes after an anchor that identify it; the other positions of a window are free for it to lie in.
 KEY = 20
 CHUNK = 1 << 18
+#: Windows that are put in suffix order at once.
+SORTED = 1 << 18
 
 
 def words_at(buffer: bytes) -> np.ndarray:
@@ -105,18 +107,34 @@ def previous_factors(doc: np.ndarray, sizes: np.ndarray, counts: np.ndarray, con
     ``length`` bytes by document; the previous smaller position of one is then the
     first of its run.
     """
-    begin = np.cumsum(sizes) - sizes
-    piece = np.repeat(np.arange(len(counts)), counts)
-    at = begin[piece] + np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
+    begin, before = np.cumsum(sizes) - sizes, np.cumsum(counts) - counts
+    total = int(counts.sum())
     x = words_at(context + bytes(64))
-    keys = [x[at + k] for k in [*range(0, length - 7, 8), length - 8]]
-    order = np.lexsort((doc[piece], *keys[::-1]))
-    new = np.ones(len(order), bool)
-    if len(order):
-        new[1:] = np.logical_or.reduce([k[order[1:]] != k[order[:-1]] for k in keys])
-    first = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
-    found = np.zeros(len(order), bool)
-    found[order] = doc[piece][order] > doc[piece][order[first]]
+
+    def places(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each window's piece and where it starts in ``context``."""
+        piece = np.searchsorted(before, windows, "right") - 1
+        return piece, begin[piece] + windows - before[piece]
+
+    # equal windows have equal hashes: classes are sorted one after another, in bounded memory
+    classes = -(-total // SORTED)
+    which = np.zeros(total, "u2")
+    for k in range(0, total if classes > 1 else 0, SORTED):
+        _, at = places(np.arange(k, min(k + SORTED, total)))
+        which[k:k + SORTED] = scramble(x[at] * STEP + x[at + length - 8]) % np.uint64(classes)
+    found = np.zeros(total, bool)
+    for k in range(classes):
+        windows = np.flatnonzero(which == k)
+        if not len(windows):
+            continue
+        piece, at = places(windows)
+        own = doc[piece]
+        keys = [x[at + j] for j in [*range(0, length - 7, 8), length - 8]]
+        order = np.lexsort((own, *keys[::-1]))
+        new = np.ones(len(order), bool)
+        new[1:] = np.logical_or.reduce([key[order[1:]] != key[order[:-1]] for key in keys])
+        first = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
+        found[windows[order]] = own[order] > own[order[first]]
     return found
 
 
@@ -187,15 +205,16 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         first, last = (open_[c].to_numpy().astype("i8") for c in ("first", "last"))
         counts = last - first + 1
         found = previous_factors(open_["doc"].to_numpy(), counts + length - 1, counts, b"".join(open_["context"].to_pylist()), length)
-        piece = np.repeat(np.arange(len(counts)), counts)
-        start = first[piece] + np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
         hit = np.flatnonzero(found)
+        before = np.cumsum(counts) - counts
+        piece = np.searchsorted(before, hit, "right") - 1
+        start = first[piece] + hit - before[piece]
         # neighbouring starts of one piece make a run
         new = np.ones(len(hit), bool)
-        new[1:] = (np.diff(hit) != 1) | (np.diff(piece[hit]) != 0)
+        new[1:] = (np.diff(hit) != 1) | (np.diff(piece) != 0)
         ends = np.append(np.flatnonzero(new)[1:], len(hit)) - 1 if len(hit) else hit
-        own = open_.select(["g", "row"]).take(pa.array(piece[hit[new]]))
-        runs = pa.table({"g": own["g"], "row": own["row"], "first": start[hit[new]].astype("i4"), "last": start[hit[ends]].astype("i4")})
+        own = open_.select(["g", "row"]).take(pa.array(piece[new]))
+        runs = pa.table({"g": own["g"], "row": own["row"], "first": start[new].astype("i4"), "last": start[ends].astype("i4")})
         return pa.concat_tables([settled.cast(runs.schema), runs]).combine_chunks()
 
     def cleaned(left: pa.Table, right: pa.Table) -> pa.Table:

@@ -85,13 +85,30 @@ def test_repeated_bytes_equal_brute_force(docs, empty):
         for k in range(len(t) - 49):
             if first.setdefault(t[k:k + 50], i) < i:
                 gone[k:k + 50] = b"\1" * 50
-        want.append((i, len(t), sum(gone), hashlib.sha256(bytes(c for c, g in zip(t, gone) if not g)).hexdigest()))
+        runs = sum(g and not before for g, before in zip(gone, b"\0" + gone))
+        want.append((i, len(t), sum(gone), runs, hashlib.sha256(bytes(c for c, g in zip(t, gone) if not g)).hexdigest()))
     got = repeats.remove_repeats(docs).collect()
-    assert sorted((r.doc_id if r.doc_id is not None else 1 << 62, r.n_bytes, r.n_removed, r.kept_sha256) for r in got) == sorted(want)
+    assert sorted((r.doc_id if r.doc_id is not None else 1 << 62, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got) == sorted(want)
     assert sum(r.n_removed > 0 for r in got) >= 2
     assert repeats.remove_repeats(empty).count() == 0
 
 
+@pytest.mark.parametrize("at_once", [1, 50, 1 << 18])
+def test_previous_factors_in_classes_equal_a_plain_search(monkeypatch, at_once):
+    monkeypatch.setattr(repeats, "SORTED", at_once)
+    random = np.random.default_rng(1)
+    pieces = [bytes(random.integers(97, 99, random.integers(28, 60), dtype="u1")) for _ in range(40)]
+    pieces += [pieces[3] + b"tail", b"head" + pieces[3], pieces[7]]
+    doc, length = random.integers(0, 30, len(pieces)), 28
+    windows = [(int(d), p[k:k + length]) for d, p in zip(doc, pieces) for k in range(len(p) - length + 1)]
+    least = {}
+    for d, w in windows:
+        least[w] = min(least.get(w, d), d)
+    sizes = np.array([len(p) for p in pieces])
+    found = repeats.previous_factors(doc, sizes, sizes - length + 1, b"".join(pieces), length)
+    assert found.tolist() == [d > least[w] for d, w in windows] and found.any()
+
+
 def test_near_duplicates_group_and_keep_one(docs, empty):
     found = {(r.doc_id, r.component_id) for r in near_duplicates.near_duplicates(docs, words=4).collect()}
     assert found == {(1, 1), (2, 1), (3, 3), (4, 4), (5, 5), (6, 6), (7, 6), (8, 8), (9, 8), (10, 10), (None, None)}
