@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.extract import ship_package
 from quarry.session import table_path
 
 #: Separates words: the ASCII white space characters, as ``bytes.split()`` has them.
@@ -14,7 +15,8 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
 def read_documents(spark: SparkSession, base: str) -> DataFrame:
-    """The stored ``documents`` table under ``base``."""
+    """The stored ``documents`` table under ``base``; also makes this package known to the session's Python workers."""
+    ship_package(spark)
     return spark.read.parquet(table_path(base, "documents"))
 
 
