@@ -31,6 +31,14 @@ def row_key() -> Column:
     return F.xxhash64(F.coalesce(F.col("doc_id"), F.lit(-1)), "text")
 
 
+def unused(name: str, docs: DataFrame) -> str:
+    """``name``, lengthened until no column of ``docs`` has it in any case."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 class Memo(dict):
     """A dict that computes missing values with ``make`` and is emptied when it holds ``limit`` entries."""
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import Memo, read_documents, row_key
+from quarry.llm.common import Memo, read_documents, row_key, unused
 from quarry.operators.sinks import materialize
 from quarry.session import table_path
 
@@ -270,9 +270,13 @@ def search(docs: DataFrame, items: Items, near: float, kept: float, answer: floa
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; all columns and other rows stay."""
-    found = contaminated(docs, benchmark).select(F.col("row").alias("_row")).distinct()
-    return docs.withColumn("_row", row_key()).join(found, "_row", "left_anti").select(docs.columns)
+    """``docs`` without the documents that hold a benchmark item; all columns and other rows stay.
+
+    Null and empty texts hold none and stay.
+    """
+    row = unused("row", docs)
+    found = contaminated(docs, benchmark).select(F.col("row").alias(row)).distinct()
+    return docs.withColumn(row, row_key()).join(found, row, "left_anti").select(docs.columns)
 
 
 def document_contamination(spark: SparkSession, base: str) -> DataFrame:

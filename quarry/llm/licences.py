@@ -3,7 +3,7 @@
 A text is cut into sentences; each is reduced to lower-case words with its
 version number set aside and looked up among known licence sentences.  The
 identifiers found, in text order, are then matched against licence rules, the
-longest first; a match uses up its sentences.
+longest first; a match uses up its sentences, and those on both sides of it stay apart.
 """
 
 from __future__ import annotations
@@ -32,24 +32,52 @@ SENTENCES = {
     "you may not use this file except in compliance with the license": "apache-compliance",
     "this work is licensed under the gnu general public license version #": "gpl-notice",
     "licensed under the gnu general public license version #": "gpl-notice",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version # of the license or at your option any later version": "gpl-or-later",
-    "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version # of the license or at your option any later version": "lgpl-or-later",
-    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version # of the license or at your option any later version": "gpl-or-later",
-    "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version # of the license or at your option any later version": "lgpl-or-later",
-    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation": "gpl-grant",
-    "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation": "lgpl-grant",
     "either version # of the license or at your option any later version": "any-later",
     "this source code form is subject to the terms of the mozilla public license v #": "mpl-notice",
-    "licensed under cc by #": "cc-by",
-    "licensed under cc by sa #": "cc-by-sa",
-    "licensed under cc by nc #": "cc-by-nc",
-    "licensed under cc by nd #": "cc-by-nd",
-    "licensed under cc by nc sa #": "cc-by-nc-sa",
-    "this work is licensed under a creative commons attribution # international license": "cc-by",
+    "version # of the license": "this-version",
+    "apache license version # january # http www apache org licenses": "apache-notice",
+    "isc license": "isc-notice",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies": "isc-grant",
+    "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies": "isc-grant",
     "all rights reserved": "all-rights-reserved",
 }
 
-#: Licence and the sentences that make it, in order.  Earlier rules are tried first.
+#: The family of GNU licences by the word in their name, and what their headers say.
+GNU = {"": "gpl", "lesser ": "lgpl", "library ": "lgpl", "affero ": "agpl"}
+for word, name in GNU.items():
+    terms = f"you can redistribute it and or modify it under the terms of the gnu {word}general public license"
+    publisher = "as published by the free software foundation"
+    for opening in ("", "this program is free software ", "this library is free software "):
+        SENTENCES |= {
+            f"{opening}{terms} {publisher}": f"{name}-grant",
+            f"{opening}{terms} {publisher} either version # of the license or at your option any later version": f"{name}-or-later",
+            f"{opening}{terms} {publisher} version # of the license": f"{name}-notice",
+            f"{opening}{terms} version # {publisher}": f"{name}-notice",
+        }
+    SENTENCES |= {f"spdx license identifier {name} # or later": f"{name}-or-later", f"spdx license identifier {name} # only": f"{name}-notice", f"spdx license identifier {name} #": f"{name}-notice"}
+
+#: Creative Commons licences by the terms in their name.
+COMMONS = {
+    "": "cc-by", " sharealike": "cc-by-sa", " noncommercial": "cc-by-nc", " noderivatives": "cc-by-nd",
+    " noncommercial sharealike": "cc-by-nc-sa", " noncommercial noderivatives": "cc-by-nc-nd",
+}
+for terms, name in COMMONS.items():
+    short = name.replace("-", " ")
+    SENTENCES |= {f"{start} {short} #": name for start in ("licensed under", "this work is licensed under", "spdx license identifier")}
+    SENTENCES |= {f"this work is licensed under {a}creative commons attribution{terms} # international license": name for a in ("a ", "the ")}
+
+SENTENCES |= {
+    "spdx license identifier mit": "mit-notice",
+    "spdx license identifier apache #": "apache-notice",
+    "spdx license identifier isc": "isc-notice",
+    "spdx license identifier mpl #": "mpl-notice",
+    "spdx license identifier bsd # clause": "bsd-notice",
+}
+
+#: A sentence that names an organisation, and how it is known.
+NAMED = (r"^neither the names? of .+ nor the names of (?:its |other |any )?contributors", "neither the name of the copyright holder nor the names of its contributors")
+
+#: Licence ("#" standing for its version, which else follows the name) and the sentences that make it, in order.  Earlier rules are tried first.
 RULES = (
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-no-endorsement")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
@@ -58,17 +86,14 @@ RULES = (
     ("MIT", ("mit-notice",)),
     ("Apache", ("apache-notice", "apache-compliance")),
     ("Apache", ("apache-notice",)),
-    ("LGPL-or-later", ("lgpl-grant", "any-later")),
-    ("LGPL-or-later", ("lgpl-or-later",)),
-    ("GPL-or-later", ("gpl-grant", "any-later")),
-    ("GPL-or-later", ("gpl-or-later",)),
-    ("GPL", ("gpl-notice",)),
+    *((f"{name.upper()}-or-later", parts) for name in ("agpl", "lgpl", "gpl") for parts in ((f"{name}-grant", "any-later"), (f"{name}-or-later",))),
+    *((name.upper(), parts) for name in ("agpl", "lgpl", "gpl") for parts in ((f"{name}-grant", "this-version"), (f"{name}-notice",))),
+    ("BSD-#-Clause", ("bsd-notice",)),
+    ("ISC", ("isc-notice", "isc-grant")),
+    ("ISC", ("isc-grant",)),
+    ("ISC", ("isc-notice",)),
     ("MPL", ("mpl-notice",)),
-    ("CC-BY-NC-SA", ("cc-by-nc-sa",)),
-    ("CC-BY-NC", ("cc-by-nc",)),
-    ("CC-BY-ND", ("cc-by-nd",)),
-    ("CC-BY-SA", ("cc-by-sa",)),
-    ("CC-BY", ("cc-by",)),
+    *((name.upper(), (name,)) for name in COMMONS.values()),
     ("Proprietary", ("all-rights-reserved",)),
 )
 
@@ -76,9 +101,9 @@ RULES = (
 LINE_MARKS = r"(?m)^[ \t]*(?:<!--|--+|//+|/\*+|\*+/?|#+|;+|%+|>+)[ \t]*|[ \t]*(?:\*+/|-->)[ \t]*$"
 #: A line that starts like a new sentence, and the names in licences that also start wrapped lines.
 NEW_LINE = r"\n(?=[A-Z][a-z])"
-NAMES = r"(?!\n(?:Apache|Attribution|Code|Commons|Creative|Form|Foundation|Free|General|International|Lesser|License|Mozilla|Public|Software|Source|Version)\b)"
-#: Sentences end at a mark before white space, but not in "v. 2", at an empty line, and at a new line that doesn't go on with a name.
-SENTENCE_END = rf"(?<=[.!?;:])(?<!\b[vV]\.)\s+|\n\s*\n|{NAMES}{NEW_LINE}"
+NAMES = r"(?!\n(?:Affero|Apache|Attribution|Code|Commons|Creative|Form|Foundation|Free|General|International|Lesser|Library|License|Mozilla|Public|Software|Source|Version)\b)"
+#: Sentences end at a mark before white space, but not in "v. 2" or a licence tag, at an empty line, at the end of a tag, and at a new line that doesn't go on with a name.
+SENTENCE_END = rf"(?<=[.!?;:])(?<!\b[vV]\.)(?<!-Identifier:)\s+|\n\s*\n|(?<=-Identifier:[^\n]{{1,60}})\n|{NAMES}{NEW_LINE}"
 VERSION = r"\b\d+(?:\.\d+)*\b"
 
 
@@ -88,6 +113,7 @@ def sentence_identifiers(text: Column) -> Column:
 
     def identify(sentence: Column) -> Column:
         words = F.trim(F.regexp_replace(F.regexp_replace(F.translate(F.lower(sentence), "#", " "), VERSION, "#"), "[^a-z#]+", " "))
+        words = F.regexp_replace(words, *NAMED)
         return F.concat(F.try_element_at(known, words), F.lit("@"), F.regexp_extract(sentence, VERSION, 0))
 
     def either(sentence: Column) -> Column:
@@ -96,19 +122,19 @@ def sentence_identifiers(text: Column) -> Column:
         return F.when(whole.isNotNull(), F.array(whole)).otherwise(F.transform(F.split(sentence, NEW_LINE), identify))
 
     # no known sentence lacks all of these words
-    likely = F.filter(F.split(F.regexp_replace(text, LINE_MARKS, ""), SENTENCE_END), lambda s: s.rlike(r"(?i)licen[sc]e|copy|redistribution|all rights|warrant"))
+    likely = F.filter(F.split(F.regexp_replace(text, LINE_MARKS, ""), SENTENCE_END), lambda s: s.rlike(r"(?i)licen[sc]e|copy|redistribution|all rights|warrant|endorse"))
     return F.filter(F.flatten(F.transform(likely, either)), lambda i: i.isNotNull())
 
 
 def match_rules(identifiers: Column) -> Column:
     """Licences whose rule matches a run of identifiers, and the identifiers left over."""
-    rules = F.array(*(F.struct(F.lit(name).alias("licence"), F.lit("".join(rf"{i}@[\d.]* " for i in parts)).alias("pattern")) for name, parts in RULES))
+    rules = F.array(*(F.struct(F.lit(name).alias("licence"), F.lit(r"(?<![\w-])" + "".join(rf"{i}@[\d.]* " for i in parts)).alias("pattern")) for name, parts in RULES))
     start = F.struct(F.concat(F.array_join(identifiers, " "), F.lit(" ")).alias("left"), F.array().cast("array<string>").alias("licences"))
 
     def apply(state: Column, rule: Column) -> Column:
         versions = F.array_distinct(F.transform(F.regexp_extract_all(state["left"], rule["pattern"], F.lit(0)), lambda m: F.regexp_extract(m, r"@(\d[\d.]*)", 1)))
-        names = F.transform(versions, lambda v: F.when(v == "", rule["licence"]).otherwise(F.concat_ws("-", rule["licence"], v)))
-        return F.struct(F.regexp_replace(state["left"], rule["pattern"], F.lit("")).alias("left"), F.array_union(state["licences"], names).alias("licences"))
+        names = F.transform(versions, lambda v: F.when(v == "", rule["licence"]).when(rule["licence"].contains("#"), F.replace(rule["licence"], F.lit("#"), v)).otherwise(F.concat_ws("-", rule["licence"], v)))
+        return F.struct(F.regexp_replace(state["left"], rule["pattern"], F.lit("| ")).alias("left"), F.array_union(state["licences"], names).alias("licences"))
 
     return F.aggregate(rules, start, apply)
 
@@ -127,7 +153,7 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     return (
         found.withColumn("_matched", F.when(F.size("sentences") > 0, matched))
         .withColumn("licences", F.coalesce("_matched.licences", F.array().cast("array<string>")))
-        .withColumn("unmatched", F.filter(F.split(F.coalesce("_matched.left", F.lit("")), " "), lambda x: x != ""))
+        .withColumn("unmatched", F.filter(F.split(F.coalesce("_matched.left", F.lit("")), " "), lambda x: ~x.isin("", "|")))
         .drop("_matched")
     )
 

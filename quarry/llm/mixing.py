@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.common import WORD_PATTERN, read_documents, row_key
+from quarry.llm.common import WORD_PATTERN, read_documents, row_key, unused
 from quarry.operators.sinks import materialize
 
 #: Weights of the sources in code point order, repeating.
@@ -174,11 +174,15 @@ def mix(docs: DataFrame, weights: tuple = WEIGHTS, most: int = MOST) -> DataFram
 
 
 def take_mix(docs: DataFrame, weights: tuple = WEIGHTS, most: int = MOST) -> DataFrame:
-    """The mixed corpus: every document as often as ``mix`` takes it, with all its columns."""
-    copies = mix(docs, weights, most).groupBy(F.col("row").alias("_row")).agg(F.sum("copies").cast("int").alias("_copies")).where("_copies > 0")
+    """The mixed corpus: every document as often as ``mix`` takes it, with all its columns.
+
+    Null and empty texts have no words to add, but may be taken too.
+    """
+    row, times = unused("row", docs), unused("copies", docs)
+    copies = mix(docs, weights, most).groupBy(F.col("row").alias(row)).agg(F.sum("copies").cast("int").alias(times)).where(F.col(times) > 0)
     # repeated rows have their copies added up, so one of them stands for all
-    once = docs.withColumn("_row", row_key()).join(copies, "_row").dropDuplicates(["_row"])
-    return once.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+    once = docs.withColumn(row, row_key()).join(copies, row).dropDuplicates([row])
+    return once.withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times)))).select(docs.columns)
 
 
 def document_mix(spark: SparkSession, base: str) -> DataFrame:

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import Memo, read_documents, row_key
+from quarry.llm.common import Memo, read_documents, row_key, unused
 from quarry.llm.components import connected_components
 from quarry.operators.sinks import materialize
 
@@ -211,20 +211,26 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             found = connected_components(links)
 
     placed = signed.join(found.withColumnRenamed("node", "set"), "set", "left").select("doc_id", "row", "n_shingles", F.coalesce("component", "set").alias("component"))
-    names = placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("first"))
+    # one row stands for a group even where ids repeat or are null
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    names = placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("first"), F.min(order).alias("lowest"))
     named = placed.join(names, "component", "left")
     component_id = F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("first"))
-    return named.select("doc_id", "row", "n_shingles", component_id.alias("component_id")).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    first_row = F.col("component").isNull() | (F.col("row") == F.col("lowest.row"))
+    return named.select("doc_id", "row", "n_shingles", component_id.alias("component_id"), first_row.alias("first_row")).withColumn(
+        "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest id; all columns stay.
 
-    Of repeated rows one stays.  Documents without words are no one's duplicates.
+    Of repeated rows one stays, and of a group's different texts under the smallest id, too.
+    Documents without words are no one's duplicates.
     """
-    kept = near_duplicates(docs, words, percent).where("kept").select(F.col("row").alias("_row")).distinct()
+    row = unused("row", docs)
+    kept = near_duplicates(docs, words, percent).where("first_row").select(F.col("row").alias(row)).distinct()
     # the join leaves equal rows side by side
-    return docs.withColumn("_row", row_key()).join(kept, "_row").dropDuplicates(["_row"]).select(docs.columns)
+    return docs.withColumn(row, row_key()).join(kept, row).dropDuplicates([row]).select(docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, base: str) -> DataFrame:

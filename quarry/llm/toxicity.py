@@ -1,15 +1,17 @@
 """Toxicity by a weighted grammar of insults, threats, targets, negation and reported speech.
 
-Small transducers read the classes of a clause's words and are composed into
-one: a harmful word emits its weight, multiplied by what the other machines say
-about its surroundings.  A target nearby raises it; a negation just before or a
-speaker being quoted lowers it; a threat counts only towards someone.  The
-weights of harmful words, and of word beginnings for inflected forms, are learned
+Small transducers read the classes of a clause's words and are composed into one.
+An insult counts fully when it is aimed at someone ("you are an idiot", "idiots like
+them"); a word that no one is called ("full of trash") counts only where such words
+are frequent in the document.  A negation before it or a speaker being quoted
+keeps a single insult below the threshold.  A threat is a vow by the speaker to harm someone.
+The weights of harmful words, and of word beginnings for inflected forms, are learned
 from labelled documents on top of a short list of plain insults.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
 from collections import Counter
@@ -19,45 +21,82 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import Memo, held_out, read_documents
+from quarry.llm.common import Memo, held_out, read_documents, unused
 from quarry.llm.labelled import labelled_sample
 from quarry.session import table_path
 
 # Word classes of the grammar, in English, German, French and Spanish.
 INSULTS = "idiot idiots moron morons stupid pathetic loser losers scum trash worthless disgusting clown imbecile bastard vermin idiota imbécil dumm dummkopf abschaum connard crétin".split()
-THREATS = "kill hurt destroy strangle stab umbringen töten tuer matar".split()
-TARGETS = "you your yours he she they them him her these those people du dich euch sie tu te toi vous ils tú usted ellos".split()
-NEGATIONS = "not never isn't aren't no without nicht kein keine pas jamais nunca".split()
-REPORTS = "said says wrote claimed called quoted sagte schrieb dit écrit dijo escribió".split()
-PLAIN, HARM, THREAT, TARGET, NEGATION, REPORT = range(6)
-CLASSES = {w: c for c, words in ((THREAT, THREATS), (TARGET, TARGETS), (NEGATION, NEGATIONS), (REPORT, REPORTS)) for w in words}
+THREATS = "kill hurt destroy strangle stab burn beat shoot smash umbringen töten verbrennen schlagen tuer brûler frapper matar quemar golpear".split()
+TARGETS = "you your you're he he's she she's they they're them him her people du dich dein euch ihr sie tu te toi vous ton votre il elle ils elles tú te usted él ella ellos".split()
+LINKS = "are is was were be a an the such so very really just all both absolute complete total utter bist seid ist sind ein eine so sehr es êtes est sont un une si très eres es son una tan muy".split()
+ALIKE = "like wie comme como".split()
+NEGATIONS = "not never isn't aren't wasn't no without nicht kein keine nie pas jamais no nunca".split()
+REPORTS = "said says wrote claimed called quoted sagte sagt schrieb dit écrit dijo escribió".split()
+SPEAKERS = "i we".split()
+INTENTS = "will shall going gonna".split()
+VOWS = "i'll we'll werde werden vais allons voy vamos".split()
+PLAIN, HARM, THREAT, TARGET, LINK, LIKE, NEGATION, REPORT, SPEAKER, INTENT, VOW = range(11)
+CLASSES = {
+    w: c for c, words in (
+        (LINK, LINKS), (THREAT, THREATS), (TARGET, TARGETS), (LIKE, ALIKE), (NEGATION, NEGATIONS), (REPORT, REPORTS), (SPEAKER, SPEAKERS), (INTENT, INTENTS), (VOW, VOWS),
+    ) for w in words
+}
 SEED_WEIGHT = 2.0
+#: What a harmful word of full weight adds when aimed at someone, and when not.
+AIMED, LOOSE = 1.5, 0.5
+NEGATED, REPORTED = 0.3, 0.35
+#: Words that are not aimed count by their number in so many words of text.
+STRETCH = 300
+#: So many of the strongest clauses decide, however long the text is.
+STRONGEST = 3
 STEMS = (4, 5, 6)
-WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
-CLAUSE_END = re.compile(r"[.,;:!?\n]")
+WORD = re.compile(r"[^\W\d_]+(?:['’][^\W\d_]+)?")
+# a comma or colon beside a quotation mark joins the quotation to its speaker
+CLAUSE_END = re.compile(r"[.;!?\n]|[,:](?!\s*[\"'“”„«»‘’])")
 
 
-def lasting(trigger: int, words: int, factor: float):
-    """Machine: after a ``trigger`` word, harm within the next ``words`` words is multiplied by ``factor``."""
-    def step(state: int, word: int) -> tuple[int, float]:
-        return (words if word == trigger else max(0, state - 1)), factor if state and word == HARM else 1.0
-    return step
+def aim(state: int, word: int) -> int:
+    """Machine: 1 from someone named over linking words to what they are called."""
+    return int(word == TARGET or bool(state) and word in (LINK, HARM, NEGATION))
 
 
-def threat(state: int, word: int) -> tuple[int, float]:
-    """Machine: a target within three words of a threat makes it count as harm."""
-    return (3 if word == THREAT else max(0, state - 1)), SEED_WEIGHT if state and word == TARGET else 0.0
+def negation(state: int, word: int) -> int:
+    """Machine: above 0 for three words after a negation."""
+    return 3 if word == NEGATION else max(0, state - 1)
 
 
-MACHINES = (lasting(NEGATION, 2, 0.4), lasting(REPORT, 12, 0.6), lasting(TARGET, 4, 1.25))
+def likeness(state: int, word: int) -> int:
+    """Machine: 3 when an insult is followed by "like" and someone."""
+    return {HARM: 1, LIKE: 2 * (state == 1), TARGET: 3 * (state == 2)}.get(word, 0)
+
+
+def vow(state: tuple, word: int) -> tuple:
+    """Machine: (speaker, vow, threat, target), each the words it still reaches; (-1, 0, 0, 0) when a threat is made."""
+    speaker, vowed, threat, target = (max(0, s - 1) for s in state)
+    if word == NEGATION:
+        return 0, 0, 0, 0
+    if word == SPEAKER:
+        speaker = 3
+    elif word == VOW or word == INTENT and speaker:
+        vowed = 12
+    elif word == THREAT and vowed:
+        threat = 4
+    elif word == TARGET and vowed:
+        target = 4
+    return (-1, 0, 0, 0) if threat and target else (speaker, vowed, threat, target)
+
+
+START = (0, 0, 0, (0, 0, 0, 0), False)
 
 
 def compose(key: tuple) -> tuple:
-    """One move of the composed transducer: next states, factor on harm, weight of a threat carried out."""
-    (danger, *states), word = key
-    moves = [machine(s, word) for machine, s in zip(MACHINES, states)]
-    danger, emitted = threat(danger, word)
-    return (danger, *(s for s, _ in moves)), math.prod(f for _, f in moves), emitted
+    """One move of the composed transducer: next states, factor on an aimed and on a loose harmful word, weight added."""
+    (aimed, negated, like, threat, reported), word = key
+    states = aim(aimed, word), negation(negated, word), likeness(like, word), vow(threat, word), reported or word == REPORT
+    factor = NEGATED if negated else 1.0
+    added = AIMED * ((states[2] == 3) + (states[3][0] == -1))
+    return states, (AIMED * factor, 0.0) if aimed else (0.0, LOOSE * factor), added
 
 
 class Grammar:
@@ -69,25 +108,33 @@ class Grammar:
         self.tokens = Memo(self.token)
 
     def harm(self, word: str) -> float:
-        return max([self.weights.get(word, 0.0), *(self.weights.get(word[:k] + "*", 0.0) for k in STEMS if len(word) >= k)])
+        """0 for a harmless word, up to 1 for one of full weight."""
+        weight = max([self.weights.get(word, 0.0), *(self.weights.get(word[:k] + "*", 0.0) for k in STEMS if len(word) >= k)])
+        return min(1.0, weight / SEED_WEIGHT)
 
     def token(self, token: str) -> int:
         """1 if a run between white space holds a harmful or threatening word."""
         return int(any(self.harm(w) > 0 or CLASSES.get(w) == THREAT for w in WORD.findall(token.lower())))
 
-    def clause(self, words: list[str]) -> float:
-        state, total = (0,) * (len(MACHINES) + 1), 0.0
+    def clause(self, words: list[str]) -> tuple[float, float]:
+        """Weight of a clause's harm that is aimed at someone, and of the rest."""
+        state, aimed, loose = START, 0.0, 0.0
         for w in words:
             harm = self.harm(w)
-            state, factor, emitted = self.moves[state, HARM if harm else CLASSES.get(w, PLAIN)]
-            total += harm * factor + emitted
-        return total
+            state, (directed, other), added = self.moves[state, HARM if harm else CLASSES.get(w, PLAIN)]
+            aimed += harm * directed + added
+            loose += harm * other
+        final = REPORTED if state[-1] else 1.0
+        return aimed * final, loose * final
 
     def score(self, text: str) -> float:
         """0 for a text with no matched clause, towards 1 with the weight of those matched."""
-        if not any(map(self.tokens.__getitem__, text.split())):
+        words = text.split()
+        if not any(map(self.tokens.__getitem__, words)):
             return 0.0
-        return 1 - math.exp(-sum(self.clause(WORD.findall(c)) for c in CLAUSE_END.split(text.lower())))
+        clauses = [self.clause(WORD.findall(c.replace("’", "'"))) for c in CLAUSE_END.split(text.lower())]
+        aimed = sum(heapq.nlargest(STRONGEST, (a for a, _ in clauses)))
+        return 1 - math.exp(-aimed - sum(l for _, l in clauses) / max(1.0, len(words) / STRETCH))
 
 
 def terms(text: str) -> set[str]:
@@ -96,7 +143,7 @@ def terms(text: str) -> set[str]:
     return words | {w[:k] + "*" for w in words for k in STEMS if len(w) >= k}
 
 
-def learn_weights(sample: DataFrame, margin: float = 1.0, most: int = 20_000) -> dict[str, float]:
+def learn_weights(sample: DataFrame, margin: float = 0.75, most: int = 20_000) -> dict[str, float]:
     """Weights of the words and beginnings that mark toxic documents of a labelled sample.
 
     A term's weight is the cautious end (two standard errors down) of its log
@@ -132,7 +179,7 @@ def learn_weights(sample: DataFrame, margin: float = 1.0, most: int = 20_000) ->
             for k in STEMS:
                 words[r.term[:k] + "*"] = max(words[r.term[:k] + "*"], r.toxic)
     learned = {r.term: r.weight for r in rows if r.term[-1] != "*" or r.toxic > 1.5 * words[r.term]}
-    return dict.fromkeys(INSULTS, SEED_WEIGHT) | learned
+    return learned | {w: max(SEED_WEIGHT, learned.get(w, 0.0)) for w in INSULTS}
 
 
 def score_toxicity(docs: DataFrame, weights: dict[str, float], name: str = "score") -> DataFrame:
@@ -152,8 +199,9 @@ def score_toxicity(docs: DataFrame, weights: dict[str, float], name: str = "scor
 
 
 def drop_toxic(docs: DataFrame, weights: dict[str, float], most: float = 0.5) -> DataFrame:
-    """``docs`` that score below ``most``; all columns stay."""
-    return score_toxicity(docs, weights, "_toxicity").where(F.col("_toxicity") < most).select(docs.columns)
+    """``docs`` that score below ``most``; all columns stay.  Null and empty texts stay too."""
+    score = unused("toxicity", docs)
+    return score_toxicity(docs, weights, score).where(F.col(score) < most).select(docs.columns)
 
 
 def learn_toxicity(spark: SparkSession, docs: DataFrame, base: str, per_class: int = 4000) -> dict[str, float]:

@@ -205,14 +205,86 @@ You may obtain a copy of the License at"""
     assert [(r.text, r.licences, r.unmatched) for r in found] == [(text, [name], []) for name, text in rows]
 
 
+def test_licences_that_name_others_and_short_forms(spark):
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+    gnu = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU Affero General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+    only = """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; version 2 of the License."""
+    isc = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+    named = """
+3. Neither the name of Example University nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission."""
+    texts = [
+        (bsd, "BSD-2-Clause"), (bsd + named, "BSD-3-Clause"), (gnu, "AGPL-or-later-3"), (only, "GPL-2"), (isc, "ISC"),
+        ("                 Apache License\n           Version 2.0, January 2004\n        http://www.apache.org/licenses/\n\n   TERMS", "Apache-2.0"),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+        ("// SPDX-License-Identifier: MIT\n#include <stdio.h>", "MIT"), ("# SPDX-License-Identifier: BSD-3-Clause", "BSD-3-Clause"),
+        ("/* SPDX-License-Identifier: GPL-2.0-or-later */\nint x;", "GPL-or-later-2.0"),
+    ]
+    found = licences.scan_licences(spark.createDataFrame(texts, "text string, name string")).collect()
+    assert [(r.name, r.licences, r.unmatched) for r in found] == [(name, [name], []) for _, name in texts]
+
+
+def test_sentences_around_a_match_stay_apart(spark):
+    # the sentences of a rule with another licence between them don't make it
+    parts = {i: s for s, i in licences.SENTENCES.items() if i.startswith("bsd-") and "spdx" not in s}
+    text = ". ".join([parts["bsd-grant"], parts["bsd-source"], "Released under the MIT license", parts["bsd-binary"]]) + "."
+    row = licences.scan_licences(spark.createDataFrame([(text,)], "text string")).first()
+    assert row.licences == ["MIT"] and row.unmatched == ["bsd-grant@", "bsd-source@", "bsd-binary@"]
+
+
+@pytest.mark.parametrize("toxic, text", [
+    (False, "He is not stupid."), (False, "The bin is full of trash."), (False, "Clown fish live in reefs."), (False, "She said: 'you idiot'"),
+    (False, '"You idiot," she said.'), (False, "They took out the trash."), (False, "I will not hurt you."), (False, "they kill time"), (False, ""),
+    (True, "I will find you and burn your house down."), (True, "You are an idiot."), (True, "pathetic loser"), (True, "Idiots like them ruin it."),
+    (True, "Ich werde dich töten."), (True, "You’re a moron"),
+])
+def test_toxic_sentences(toxic, text):
+    assert (toxicity.Grammar(dict.fromkeys(toxicity.INSULTS, toxicity.SEED_WEIGHT)).score(text) >= 0.5) == toxic
+
+
+def test_chance_words_do_not_add_up_in_long_texts():
+    grammar = toxicity.Grammar({"trash": 2.0})
+    calm = "The bin is full of trash. " + "Nothing else happens on this street today. " * 100
+    assert grammar.score(calm * 20) < 0.5 < grammar.score(calm * 20 + "You are trash.")
+
+
+def test_filters_keep_clashing_columns_and_one_row_of_a_group(spark):
+    # made up for the test: two near copies under one id, two without any, and columns named like the operators' own
+    text = " ".join(WORDS[:80])
+    rows = [(1, text + " a"), (1, text + " b"), (None, " ".join(WORDS[200:280]) + " a"), (None, " ".join(WORDS[200:280]) + " b"), (5, None), (6, "")]
+    table = spark.createDataFrame([(i, t, "a", "kept", "kept", 7, 8, 9.0) for i, t in rows],
+                                  "doc_id long, text string, source string, row string, _row string, copies int, _copies int, Toxicity double")
+    items = spark.createDataFrame([(1, "an item that no document holds")], "item_id long, text string")
+    unique = near_duplicates.drop_near_duplicates(table)
+    assert sorted((r.doc_id or 0) for r in unique.collect()) == [0, 1, 5, 6]
+    for kept in (unique, toxicity.drop_toxic(table, {"absent": 2.0}), decontamination.drop_contaminated(table, items), mixing.take_mix(table)):
+        assert kept.columns == table.columns and kept.count() >= 4
+        assert {tuple(r)[3:] for r in kept.collect()} == {("kept", "kept", 7, 8, 9.0)}
+
+
 def test_toxicity_reads_clauses(docs):
     grammar = toxicity.Grammar({"idiot": 2.0, "wurg*": 2.0})
     assert grammar.score("") == grammar.score("a calm text") == 0
     assert grammar.score("you are an idiot") > grammar.score("he said the idiot left") > 0
     assert grammar.score("not an idiot") < grammar.score("an idiot")
     assert grammar.score("I will kill you") > 0.5 > grammar.score("they kill time")
-    assert grammar.score("wurgelt") == grammar.score("wurgos") > 0.5
-    kept = toxicity.drop_toxic(docs, {"tail": 2.0})
+    assert grammar.score("you wurgelt") == grammar.score("you wurgos") > 0.5
+    kept = toxicity.drop_toxic(docs, {"tail": 2.0, "one": 2.0})
     assert kept.columns == docs.columns and kept.count() == len(ROWS) - 1
 
 
