@@ -10,7 +10,7 @@ appears once per facet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import columns as C
@@ -155,3 +155,27 @@ def detail_gaps(parsed: DataFrame, e: DataFrame) -> DataFrame:
               .when(F.col("domain").isNull(), F.lit("no_domain")))
     return j.select("link", reason.alias("reason"), F.col("entries").cast("bigint").alias("entries")).filter(
         F.col("reason").isNotNull())
+
+
+def site_name(domain: Column) -> Column:
+    """The bare domain of a text that may be a whole url, in lower case."""
+    bare = F.regexp_replace(F.lower(domain), r"(?s)^.*?://", "")
+    return C.strip_text(F.regexp_replace(bare, r"(?s)[/?#].*$", ""))
+
+
+def merge_by_domain(e: DataFrame, d: DataFrame) -> DataFrame:
+    """One record per web domain of the entries ``e`` with the details ``d``: its links, names and facets."""
+    known = d.select("link", site_name(F.col("domain")).alias("domain")).where("domain != ''")
+    joined = e.select("link", C.strip_text(F.col("name")).alias("name"), "facet").join(known, "link")
+
+    def values(c: str) -> Column:
+        return F.sort_array(F.collect_set(c))
+
+    return joined.groupBy("domain").agg(values("link").alias("links"), values("name").alias("names"), values("facet").alias("facets")).select(
+        "domain", F.size("links").cast("bigint").alias("companies"), "links", "names", "facets")
+
+
+def companies_by_domain(spark: SparkSession, base: str) -> DataFrame:
+    """The directory merged into one record per web domain."""
+    _, e, d = directory(spark, base)
+    return merge_by_domain(e, d)

@@ -11,7 +11,7 @@ strict accessors of :mod:`quarry.operators.query`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import columns as C
@@ -326,3 +326,24 @@ def symbol_interest(spark: SparkSession, base: str) -> DataFrame:
         docs, MENTIONS, lambda df: df.filter(F.col("symbol").isNotNull()),
         lambda df: Q.group(df, ["symbol"], watchers=F.count_distinct("watcher"), holders=F.count_distinct("holder"),
                            held_qty=F.coalesce(F.sum("qty"), F.lit(0.0)), alerts=F.count("alert")))
+
+
+def insert_report(requests: DataFrame) -> DataFrame:
+    """What became of each distinct request: the ids it inserted and those refused as repeats, in document order."""
+    parsed = parse_requests(requests)
+    placed = F.struct("position", "_id")
+
+    def ids(chosen: Column) -> Column:
+        return F.transform(F.sort_array(F.collect_list(F.when(chosen, placed))), lambda d: d["_id"])
+
+    per_request = documents(parsed).groupBy("request_id").agg(
+        ids(~F.col("duplicate")).alias("inserted_ids"), ids(F.col("duplicate") & F.col("_supplied")).alias("repeated_ids"))
+    none = F.array().cast("array<string>")
+    return parsed.select("request_id", "collection", "accepted").join(per_request, "request_id", "left").select(
+        "request_id", "collection", "accepted", F.coalesce(F.size("inserted_ids"), F.lit(0)).alias("inserted"),
+        F.coalesce("inserted_ids", none).alias("inserted_ids"), F.coalesce("repeated_ids", none).alias("repeated_ids"))
+
+
+def document_insert_report(spark: SparkSession, base: str) -> DataFrame:
+    """For the sender of each insert request: which document ids were inserted, or that it was rejected."""
+    return insert_report(read_table(spark, base, "doc_requests"))

@@ -20,6 +20,7 @@ from quarry.functions import columns as C
 from quarry.functions import html as H
 from quarry.functions.timeutil import in_trading_hours, local_date, local_time, weekday_name
 from quarry.operators import clean, extract, keyed_store, sinks, tables
+from quarry.operators.scan import numbered
 from quarry.session import new_location, fixed_location
 from quarry.sources.tables import read_csv_positional, read_table
 
@@ -443,3 +444,30 @@ FROM (SELECT page_id, fetched_at,
       FROM market_pages)
 WHERE dayofweek(local_time) BETWEEN 0 AND 4 AND hour(local_time) BETWEEN 11 AND 15
 """
+
+
+def change_periods(quotes: DataFrame) -> DataFrame:
+    """Periods in which a symbol's quote stayed the same, from valid quote rows.
+
+    Each starts at its first row (``page_id``, ``row_no``) and lasts until the
+    next one's (``valid_to``, null for the last); ``polls`` counts its rows.
+    A symbol with a large share of all rows is spread over many tasks.
+    """
+    numbers = QUOTE_FIELDS[1:]
+    rows = numbered(quotes, ["symbol"], QUOTE_ORDER, "no")
+    before = tables.previous_by_key(rows, ["symbol"], ["no"], numbers)
+    same = F.lit(True)
+    for n in numbers:
+        same &= F.col(n).eqNullSafe(F.col(f"prev_{n}"))
+    starts = before.where((F.col("no") == 1) | ~same).withColumn("back", -F.col("no"))
+    # in descending order the row before is the next period
+    starts = tables.previous_by_key(starts, ["symbol"], ["back"], ["no", "fetched_at"], prefix="next_")
+    sizes = quotes.groupBy("symbol").agg(F.count("*").alias("rows"))
+    return starts.join(sizes, "symbol").select(
+        *QUOTE_FIELDS, F.col("fetched_at").alias("valid_from"), F.col("next_fetched_at").alias("valid_to"),
+        (F.coalesce("next_no", F.col("rows") + 1) - F.col("no")).alias("polls"), "page_id", "row_no")
+
+
+def quote_change_periods(spark: SparkSession, base: str) -> DataFrame:
+    """The polled quotes as periods without change, for looking up any past moment."""
+    return change_periods(sinks.materialize(valid_quotes(_pages(spark, base)), "valid_quotes"))

@@ -13,12 +13,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.timeutil import MARKET_OFFSET
+from quarry.functions.timeutil import MARKET_OFFSET, TRADING_FIRST_HOUR, TRADING_LAST_HOUR, local_time
 from quarry.operators import sinks, tables
+from quarry.operators.scan import scan
 from quarry.plans import ledger
 from quarry.session import fixed_location, new_location
 from quarry.sources.tables import read_stored, read_table
 
+# Minute of each trading hour at which the scheduled loads start.
+SCHEDULED_MINUTE = 5
 # A completed-run line: fixed text, two spaces, timestamp, optional offset, final dot.
 RUN_LINE = (r"^This Script ran at:  ([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{6})?)"
             r"([+-][0-9]{2}:[0-9]{2})?\.$")
@@ -100,6 +103,33 @@ def run_ledger_backfill(spark: SparkSession, base: str) -> DataFrame:
     return sinks.write_new(backfill(known, run_ledger_from_log(spark, base)), new_location(spark, "run_ledger_backfill"))
 
 
+def missed_slots(runs: DataFrame) -> DataFrame:
+    """Scheduled times between a file's first and last run at which no run started within the hour.
+
+    ``runs`` has ``file`` and the instant ``ran_at``.  The schedule fires at
+    minute 5 of every trading hour.  Returns ``file, slot, previous_run`` in market time.
+    """
+    ran = runs.select("file", local_time("ran_at").alias("at")).distinct()
+    span = ran.groupBy("file").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    days = span.select("*", F.explode(F.sequence(F.to_date("first"), F.to_date("last"))).alias("day")).where(F.dayofweek("day").between(1, 5))
+    hours = F.explode(F.sequence(F.lit(TRADING_FIRST_HOUR), F.lit(TRADING_LAST_HOUR)))
+    slots = days.select("*", hours.alias("hour")).select(
+        "file", "first", "last", (F.col("day").cast("timestamp_ntz") + F.make_dt_interval(hours="hour", mins=F.lit(SCHEDULED_MINUTE))).alias("at"))
+    slots = slots.where("at > first and at < last").select("file", "at")
+    # slots are an hour apart, so each run can serve only the one it follows
+    late = F.make_dt_interval(mins=F.lit(SCHEDULED_MINUTE))
+    served = ran.select("file", (F.date_trunc("hour", F.col("at") - late).cast("timestamp_ntz") + late).alias("at")).distinct()
+    missed = slots.join(served, ["file", "at"], "left_anti")
+    events = ran.select("file", "at", F.col("at").alias("run")).unionByName(missed.withColumn("run", F.lit(None).cast("timestamp_ntz")))
+    return scan(events, ["file"], ["at"], {"previous_run": ("max", "run")}).where("run is null").select("file", F.col("at").alias("slot"), "previous_run")
+
+
+def missed_scheduled_runs(spark: SparkSession, base: str) -> DataFrame:
+    """Scheduled market loads that left no completed run in their log."""
+    runs = parse_run_lines(read_table(spark, base, "run_log_lines"))
+    return missed_slots(runs.where(F.col("file").endswith("/airflow/log.txt")))
+
+
 def record_runs(spark: SparkSession, runs: DataFrame, job: str) -> None:
     """Append one audit row per run batch to the job's run log."""
     sinks.record_run(spark, fixed_location(spark, "run_log", job), runs.count(), job)
