@@ -103,7 +103,7 @@ LINE_MARKS = r"(?m)^[ \t]*(?:<!--|--+|//+|/\*+|\*+/?|#+|;+|%+|>+)[ \t]*|[ \t]*(?
 NEW_LINE = r"\n(?=[A-Z][a-z])"
 NAMES = r"(?!\n(?:Affero|Apache|Attribution|Code|Commons|Creative|Form|Foundation|Free|General|International|Lesser|Library|License|Mozilla|Public|Software|Source|Version)\b)"
 #: Sentences end at a mark before white space, but not in "v. 2" or a licence tag, at an empty line, at the end of a tag, and at a new line that doesn't go on with a name.
-SENTENCE_END = rf"(?<=[.!?;:])(?<!\b[vV]\.)(?<!-Identifier:)\s+|\n\s*\n|(?<=-Identifier:[^\n]{{1,60}})\n|{NAMES}{NEW_LINE}"
+SENTENCE_END = rf"(?<=[.!?;:])(?<!\b[vV]\.)(?<!-Identifier:)\s+|\n\s*\n|\n(?<=-Identifier:[^\n]{{1,60}}\n)|{NAMES}{NEW_LINE}"
 VERSION = r"\b\d+(?:\.\d+)*\b"
 
 
