@@ -107,41 +107,63 @@ def chance(shared: Column, x: str, y: str, percent: int) -> Column:
     return shared + rest >= F.ceil(percent * (F.col(x) + F.col(y)) / F.lit(100 + percent))
 
 
-def opened(placed: DataFrame, percent: int) -> DataFrame:
-    """The part of the incidence that can still link groups, with each column's length ``open`` and each document's ``columns`` and their ``grams``.
-
-    Columns within one group go, and so do documents that hold too few columns to
-    be similar to any size of document met there.
+def opened(entries: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """The documents that can still link groups: ``set, n_shingles, component, columns, grams, keys``.
+
+    ``entries`` is the incidence (``set, n_shingles, gram, times``).  Columns within one
+    group go, and so do documents that hold too few columns to be similar to any
+    size of document met there.  ``columns`` are the others, shortest first, with
+    their length ``open``.  Similar documents share so many that the first one they
+    share is among both their ``keys``.
     """
+    placed = entries.join(found.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
     column = placed.groupBy("gram").agg(
         F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("open"), F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
     mixed = placed.join(column.where("x != y").drop("x", "y"), "gram")
     n, whole = F.col("n_shingles"), 100 + percent
-    columns = F.array_sort(F.collect_list(F.struct("gram", "times")))  # never more than the document's own n-grams
-    own = mixed.groupBy("set", "n_shingles").agg(columns.alias("columns"), F.sum("times").alias("held"), F.min("low").alias("low"), F.max("high").alias("high"))
+    columns = F.array_sort(F.collect_list(F.struct("open", "gram", "times")))  # never more than the document's own n-grams
+    own = mixed.groupBy("set", "n_shingles", "component").agg(columns.alias("columns"), F.sum("times").alias("held"), F.min("low").alias("low"), F.max("high").alias("high"))
     low, high = F.greatest(100 * F.col("low"), percent * n), F.least(percent * F.col("high"), 100 * n)  # 100 and ``percent`` times the size
     least = F.least(percent * (100 * n + low) - percent * whole * n, 100 * (percent * n + high) - whole * high)
-    enough = own.where(100 * whole * F.col("held") > least).select("set", "columns", F.col("columns.gram").alias("grams"))
-    return mixed.drop("low", "high").join(enough, "set")
+    own = own.withColumn("least", least).where(100 * whole * F.col("held") > F.col("least"))
+
+    def passed(state: Column, c: Column) -> Column:
+        enough = 100 * whole * state["rest"] > F.col("least")
+        return F.struct((state["rest"] - c["times"]).alias("rest"), (state["n"] + enough.cast("int")).alias("n"))
+
+    # a first shared column has all that is shared in it and behind it
+    keys = F.aggregate("columns", F.struct(F.col("held").alias("rest"), F.lit(0).alias("n")), passed)["n"]
+    return own.select("set", "n_shingles", "component", "columns", F.col("columns.gram").alias("grams"), F.slice("columns", F.lit(1), keys).alias("keys"))
 
 
-def multiplied(rows: DataFrame, incidence: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of a block of rows and the incidence whose shared n-grams leave them a chance to be similar.
+def multiplied(documents: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of the ``documents`` marked ``now`` and all others whose shared n-grams leave them a chance to be similar.
 
-    ``incidence`` has ``gram, set, n_shingles, columns, grams, component``, ``rows`` some
-    of its rows with ``_a`` behind the names.  A pair meets in every column it
-    shares; the first of them adds up all and decides.
+    A pair meets in every key it shares; the first column shared adds up all and decides.
     """
     def decided(shared: Column) -> Column:
         total = F.aggregate("columns_a", F.lit(0).cast("long"), lambda n, c: n + F.when(F.array_contains(shared, c["gram"]), c["times"]).otherwise(0))
         return (F.get(shared, F.lit(0)) == F.col("gram")) & chance(total, "n_shingles_a", "n_shingles", percent)
 
+    met = documents.select("set", "n_shingles", "component", "grams", "now", F.explode("keys.gram").alias("gram"))
+    rows = documents.where("now").select(
+        *(F.col(c).alias(f"{c}_a") for c in ("set", "n_shingles", "component", "grams", "columns")), F.explode("keys.gram").alias("gram_a"))
+    once = ~F.col("now") | (F.col("set_a") < F.col("set"))
     sizes = F.least("n_shingles_a", "n_shingles") * 100 >= percent * F.greatest("n_shingles_a", "n_shingles")
-    met = (F.col("gram_a") == F.col("gram")) & (F.col("component_a") != F.col("component")) & sizes
-    pairs = rows.join(incidence, met & F.exists(F.array(F.array_intersect("grams_a", "grams")), decided))
+    on = (F.col("gram_a") == F.col("gram")) & (F.col("component_a") != F.col("component")) & once & sizes
+    pairs = rows.join(met, on & F.exists(F.array(F.array_intersect("grams_a", "grams")), decided))
     return pairs.select(F.col("set_a").alias("a"), F.col("set").alias("b"))
 
 
+def leading(documents: DataFrame) -> DataFrame:
+    """``set`` of the documents that stand for the most others in the longest of their columns."""
+    weight = F.aggregate("columns", F.lit(0).cast("long"), lambda n, c: n + c["times"] * c["open"])
+    weighed = documents.select(weight.alias("weight"), "set", F.explode("grams").alias("gram"))
+    leaders = weighed.groupBy("gram").agg(F.max(F.struct("weight", "set")).alias("leader"))
+    longest = documents.select("set", F.element_at("grams", -1).alias("gram"))
+    return longest.join(leaders, "gram").where("set = leader.set").select("set")
+
+
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by ``100 * shared >= percent * all`` distinct ``words``-grams.
 
@@ -158,42 +180,39 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     # columns with one document link nothing; columns with the same documents are one, counted as often as they occur
     entries = classes.select("set", "n_shingles", F.explode("grams").alias("gram"))
     columns = entries.groupBy("gram").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set")).alias("who")).where("n > 1")
-    columns = materialize(columns.groupBy("n", "who").agg(F.min("gram").alias("gram"), F.count("*").alias("times")), "columns").drop("who")
-    incidence = materialize(possible(entries, columns, "gram").join(columns, "gram"), "incidence")
+    columns = materialize(columns.groupBy("n", "who").agg(F.min("gram").alias("gram"), F.count("*").alias("times")), "columns").select("gram", "times")
+    entries = possible(entries, columns, "gram").join(columns, "gram")
     representatives = signed.where("set is not null").groupBy("set").agg(F.min("row").alias("row"))
 
     found = docs.sparkSession.createDataFrame([], "node long, component long")
     links, sets, block = None, None, 1
+    known = waiting = 0  # links that ``found`` has and has not yet
     while True:
-        placed = incidence.join(found.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
-        incidence = materialize(opened(placed, percent), "incidence")
-        if incidence.isEmpty():
+        documents = materialize(opened(entries, found, percent), "incidence")
+        if documents.isEmpty():
             break
-        own = incidence.groupBy("set")
         if block == 1:
-            # who stands for the most others leads the longest of its columns
-            weight = incidence.join(own.agg(F.sum(F.col("times") * F.col("open")).alias("weight")), "set")
-            leaders = weight.groupBy("gram").agg(F.max_by("set", F.struct("weight", "set")).alias("leader"))
-            longest = own.agg(F.max_by("gram", F.struct("open", "gram")).alias("gram"))
-            rows = longest.join(leaders, "gram").where("set = leader").select("set")
+            first = materialize(leading(documents), "rows").withColumn("now", F.lit(True))
+            documents = documents.join(first, "set", "left").withColumn("now", F.coalesce("now", F.lit(False)))
         else:
             # on average no more than ``block`` of a column's documents, however long it is
             turn = F.pmod(F.xxhash64("set", F.lit(block)), F.lit(1 << 31)) / (1 << 31)
-            rows = own.agg(F.max("open").alias("open")).where(turn * F.col("open") < block).select("set")
-        rows = materialize(rows, "rows")
-        chosen = incidence.join(rows, "set").select(*(F.col(c).alias(f"{c}_a") for c in ("gram", "set", "n_shingles", "columns", "grams", "component")))
-        pairs = materialize(multiplied(chosen, incidence, percent), "pairs")
+            documents = documents.withColumn("now", turn * F.element_at("keys", -1)["open"] < block)
+        pairs = materialize(multiplied(documents, percent), "pairs")
         wanted = pairs.select(F.col("a").alias("set")).unionAll(pairs.select("b")).distinct()
         missing = wanted if sets is None else wanted.join(sets.select("set"), "set", "left_anti")
         new = spelled(docs, materialize(missing.join(representatives, "set"), "wanted"), words)
         sets = new if sets is None else sets.unionAll(new)
         more = confirmed(pairs, sets, percent)
-        # all links of these rows are known now
-        incidence = incidence.join(rows, "set", "left_anti").drop("component", "open", "columns", "grams")
-        if not more.isEmpty():
-            links = more if links is None else links.unionAll(more)
-            found = connected_components(links)
-        block *= 8
+        # all links of these documents are known now
+        entries = documents.where("not now").select("set", "n_shingles", F.inline("columns")).drop("open")
+        links = more if links is None else links.unionAll(more)
+        waiting += more.count()
+        if waiting > known // 8:  # a few links more would hardly change which groups are open
+            found, known, waiting = connected_components(links), known + waiting, 0
+        block *= 64
+    if waiting:
+        found = connected_components(links)
 
     grouped = signed.join(found.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
     first = grouped.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("first"))
