@@ -13,6 +13,10 @@ from quarry.sources.tables import read_table
 from quarry.streaming import state
 from quarry.streaming.market import read_page_stream, source_path
 
+#: An alert, and what is kept of the quote that fired it.
+ALERT = {"request_id": "bigint", "position": "int", "symbol": "string", "above": "double"}
+QUOTE = {"page_id": "bigint", "row_no": "int", "fetched_at": "timestamp", "ltp": "double"}
+
 
 def price_alerts(requests: DataFrame) -> DataFrame:
     """Alerts that users have set: ``request_id, position, symbol, above, set_at``; those without a symbol or price are none."""
@@ -29,15 +33,16 @@ def watch(pages: DataFrame, alerts: DataFrame, checkpoint: str, available_now: b
     """
     quotes = market.valid_quotes(pages).select("symbol", "page_id", "row_no", "fetched_at", "ltp")
     hits = quotes.join(alerts, "symbol").where("fetched_at > set_at and ltp > above")
-    first = F.min_by(F.struct("symbol", "above", "page_id", "row_no", "fetched_at", "ltp"), F.struct("page_id", "row_no"))
-    return state.keep(hits.groupBy("request_id", "position").agg(first.alias("_hit")), checkpoint, available_now)
+    # all numbers, so that a task holds one row per alert instead of sorting every quote above its price
+    turn = F.expr(f"cast(page_id as decimal(19)) * {1 << 32} + row_no")
+    first = [F.min_by(c, turn).alias(f"_{c}") for c in QUOTE]
+    return state.keep(hits.groupBy(*ALERT).agg(*first), checkpoint, available_now)
 
 
 def fired(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The alerts fired so far, each with the quote that did it."""
-    hit = "struct<symbol: string, above: double, page_id: bigint, row_no: int, fetched_at: timestamp, ltp: double>"
-    return state.read(spark, checkpoint, "request_id bigint, position int", f"hit {hit}, first struct<page_id: bigint, row_no: int>").select(
-        "request_id", "position", "hit.*")
+    held = ", ".join(f"{c} {kind}, {c}_turn decimal(38)" for c, kind in QUOTE.items())
+    return state.read(spark, checkpoint, ", ".join(f"{c} {kind}" for c, kind in ALERT.items()), held).select(*ALERT, *QUOTE)
 
 
 def stream_price_alerts(spark: SparkSession, base: str) -> DataFrame:

@@ -83,6 +83,13 @@ def test_breadth_and_quarantine_streams_equal_batch(spark, data_dir, scratch):
     assert good.count() == market.valid_quotes(pages).count()
 
 
+def test_fired_alerts_are_found_without_sorting_quotes(spark, data_dir, scratch, capsys):
+    wanted = spark.sql("select 1L as request_id, 0 as position, 'ABC' as symbol, 10D as above, timestamp '2026-01-01' as set_at")
+    alerts.watch(ms.read_page_stream(spark, ms.source_path(f"{data_dir}/sf0.001", "market_pages")), wanted, f"{scratch}/cp").explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
 def test_alerts_fire_once_across_restarts(spark, data_dir, scratch):
     base = f"{data_dir}/sf0.01"
     pages = read_table(spark, base, "market_pages")
