@@ -1,9 +1,11 @@
 """The per-page HTML tree and selectors (pure Python, no Spark)."""
 
+import gc
+
 import pytest
 
-from quarry.functions.html import (AllValues, Exists, FirstLink, FirstValue, Links, Records, TableRows,
-                                   compile_selector, element_text, parse_html, parse_html_reference, select)
+from quarry.functions.html import (AllValues, Element, Exists, FirstLink, FirstValue, Links, Records, TableRows,
+                                   compile_selector, element_text, parse_html, parse_html_reference, release, select)
 
 PAGE = """<!DOCTYPE html><html><head>
 <script>var t = "<p class='x'>"; if (a < b) { document.write("</p>"); }</script>
@@ -113,3 +115,15 @@ def test_tokenizer_builds_the_reference_tree_on_stored_pages(data_dir):
                                "where html is not null").fetchall()
             for (html,) in pages:
                 assert _flatten(parse_html(html), []) == _flatten(parse_html_reference(html), [])
+
+
+def test_a_released_tree_is_freed_without_garbage_collection():
+    gc.collect()
+    gc.disable()
+    try:
+        root = parse_html("<table id=t><tbody><tr><td>a<td>b</tr></tbody></table>" * 50)
+        release(root)
+        del root
+        assert not any(isinstance(o, Element) for o in gc.get_objects())
+    finally:
+        gc.enable()
