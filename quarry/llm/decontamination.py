@@ -16,13 +16,15 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import Memo, read_documents, row_key, unused
+from quarry.llm.common import read_documents, row_key, unused
 from quarry.operators.sinks import materialize
 from quarry.session import table_path
 
@@ -30,6 +32,8 @@ RANK = 64
 #: Words in a passage and from one passage to the next.
 PASSAGE, STRIDE = 64, 16
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
+#: What ``EDGES`` takes off, as far as it is ASCII.
+MARKS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
 
 
 def plain(word: str) -> str:
@@ -60,23 +64,34 @@ class Items:
         self.sequences = [np.array([self.number[w] for w in words], "i4") for _, words in split]
 
 
+def word_numbers(texts: list[str], number: dict[str, int]) -> Iterator[np.ndarray]:
+    """For each text the numbers of its words, -1 for those without; ``number`` counts up from 0."""
+    split = pc.utf8_split_whitespace(pa.array([t.lower() for t in texts], pa.string()))
+    words = pc.utf8_trim(split.flatten(), characters=MARKS)
+    # marks without a letter or digit are no words
+    known = pa.array([*number, ""], pa.string())
+    found = pc.fill_null(pc.index_in(words, value_set=known), -1).to_numpy(zero_copy_only=False).astype("i4")
+    # other alphabets have marks of their own
+    odd = np.flatnonzero((found < 0) & ~pc.string_is_ascii(words).to_numpy(zero_copy_only=False))
+    found[odd] = [number.get(w, -1) if w else len(number) for w in map(plain, words.take(pa.array(odd)).to_pylist())]
+    ends = split.offsets.to_numpy()
+    for a, b in zip(ends[:-1].tolist(), ends[1:].tolist()):
+        w = found[a:b]
+        yield w[w < len(number)]
+
+
 def numbered_words(docs: DataFrame, items: Items) -> DataFrame:
     """``doc_id, row, words``: every word's number, or -1, for each document with three telling words."""
     rows = docs.where("text is not null").select("doc_id", row_key().alias("row"), "text")
-    number, telling = items.number, items.telling
+    telling = items.telling
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # marks without a letter or digit are no words
-        known = Memo(lambda w: number.get(plain(w), -1) if plain(w) else -2)
         for b in batches:
-            found = []
-            for t in b["text"].to_pylist():
-                words = t.split()
-                w = np.fromiter(map(known.__getitem__, words), "i4", len(words))
-                w = w[w > -2]
-                found.append(w.tobytes() if len(places_of(w, telling)) > 2 else None)
-            out = pa.RecordBatch.from_arrays([b["doc_id"], b["row"], pa.array(found, pa.binary())], names=["doc_id", "row", "words"])
-            yield out.filter(out["words"].is_valid())
+            for at in range(0, len(b), 1000):
+                part = b.slice(at, 1000)
+                found = [w.tobytes() if len(places_of(w, telling)) > 2 else None for w in word_numbers(part["text"].to_pylist(), items.number)]
+                out = pa.RecordBatch.from_arrays([part["doc_id"], part["row"], pa.array(found, pa.binary())], names=["doc_id", "row", "words"])
+                yield out.filter(out["words"].is_valid())
 
     return rows.mapInArrow(numbered, "doc_id long, row long, words binary")
 
@@ -108,26 +123,29 @@ def product(hits: DataFrame, basis: np.ndarray, weights: np.ndarray) -> np.ndarr
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((size, rank))
 
-        def add(parts: list[tuple[np.ndarray, np.ndarray]]) -> None:
-            words = np.concatenate([w for _, w in parts])
+        def add(docs: list[np.ndarray]) -> None:
+            sizes, words = np.array([len(w) for w in docs]), np.concatenate(docs)
             # here passages don't overlap: each word belongs to one
-            new = np.concatenate([np.diff(places // PASSAGE, prepend=-1) != 0 for places, _ in parts])
+            count, before = sizes // PASSAGE + 1, np.cumsum(sizes) - sizes
+            passage = np.repeat(np.cumsum(count) - count, sizes) + (np.arange(len(words)) - np.repeat(before, sizes)) // PASSAGE
+            there = places_of(words, size)
+            words, passage = words[there], passage[there]
+            new = np.diff(passage, prepend=-1) != 0
             near = np.add.reduceat(weighted[words], np.flatnonzero(new))
             order = np.argsort(words, kind="stable")
             first = np.flatnonzero(np.diff(words[order], prepend=-1))
             total[words[order[first]]] += np.add.reduceat(near[(np.cumsum(new) - 1)[order]], first)
 
-        parts, held = [], 0
+        docs, held = [], 0
         for b in batches:
             for words in decoded(b):
-                places = places_of(words, size)
-                parts.append((places, words[places]))
-                held += len(places)
+                docs.append(words)
+                held += len(places_of(words, size))
                 if held > 20_000:
-                    add(parts)
-                    parts, held = [], 0
-        if parts:
-            add(parts)
+                    add(docs)
+                    docs, held = [], 0
+        if docs:
+            add(docs)
         total *= weights[:, None]
         used = np.flatnonzero(total.any(1))
         yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(total[used, k]) for k in range(rank))], names=["word", *(f"c{k}" for k in range(rank))])
@@ -172,16 +190,24 @@ class Bound:
         self.owners, self.first = owners[order], np.searchsorted(words[order], np.arange(items.telling + 1))
         self.reach = -(-(int(size.max()) * 3 // 2 + 1) // PASSAGE)
 
+    def held(self, parts: np.ndarray, words: np.ndarray, size: int) -> np.ndarray:
+        """How many of each item's telling words are in each of ``size`` parts, given the part of every word."""
+        # a word counts once per part
+        parts, words = np.divmod(np.unique(parts * (len(self.first) - 1) + words), len(self.first) - 1)
+        n = self.first[words + 1] - self.first[words]
+        owners = self.owners[np.repeat(self.first[words] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        items = len(self.least)
+        return np.bincount(np.repeat(parts * items, n) + owners, minlength=size * items).reshape(size, items)
+
+    def anywhere(self, docs: list[np.ndarray]) -> np.ndarray:
+        """For each document, given by its telling words, and item, whether the item can stand in the document."""
+        return self.held(np.repeat(np.arange(len(docs)), [len(d) for d in docs]), np.concatenate(docs), len(docs)) >= self.least
+
     def possible(self, places: np.ndarray, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """For each passage and item, whether the item can stand around the passage."""
-        # a word counts once per block
-        block, words = np.divmod(np.unique(places // PASSAGE * (len(self.first) - 1) + words), len(self.first) - 1)
-        n = self.first[words + 1] - self.first[words]
-        which = np.repeat(np.arange(len(words)), n)
-        owners = self.owners[self.first[words][which] + np.arange(len(which)) - (np.cumsum(n) - n)[which]]
-        blocks, items = int(places[-1]) // PASSAGE + 1, len(self.least)
-        count = np.bincount(block[which] * items + owners, minlength=blocks * items).reshape(blocks, items)
-        total = np.concatenate((np.zeros((1, items), "i8"), np.cumsum(count, 0)))
+        blocks = int(places[-1]) // PASSAGE + 1
+        count = self.held(places // PASSAGE, words, blocks)
+        total = np.concatenate((np.zeros((1, len(self.least)), "i8"), np.cumsum(count, 0)))
         at = starts // PASSAGE
         return total[np.minimum(at + self.reach + 2, blocks)] - total[np.maximum(at - self.reach, 0)] >= self.least
 
@@ -246,23 +272,33 @@ def search(docs: DataFrame, items: Items, near: float, kept: float, answer: floa
     bound = Bound(items, kept)
     targets = np.stack([space[s[s < telling]].sum(0) for s in items.sequences])
     lengths = np.maximum(np.linalg.norm(targets, axis=1), 1e-9)
+    together = max(1, 50_000 // len(items.ids))
 
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             out = []
-            for words, doc_id, row in zip(decoded(b), b["doc_id"].to_pylist(), b["row"].to_pylist()):
-                places = places_of(words, telling)
-                starts, sums = passages(places, space[words[places]])
-                if not len(starts):
-                    continue
-                along = sums.astype("f4") @ targets.T / lengths
-                # other words of the passage don't make the item in it less near
-                alike = along / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
-                close = (along >= near * lengths) & bound.possible(places, words[places], starts)
-                for i in np.flatnonzero(close.any(0)).tolist():
-                    found = best_match(items.sequences[i], words, starts[close[:, i]], kept, answer)
-                    if found:
-                        out.append((doc_id, row, items.ids[i], float(alike[close[:, i], i].max()), *found))
+            for docs in batched(zip(decoded(b), b["doc_id"].to_pylist(), b["row"].to_pylist()), together):
+                places_in = [places_of(words, telling) for words, _, _ in docs]
+                # only items with enough words in a document can be confirmed there
+                likely = bound.anywhere([words[places] for (words, _, _), places in zip(docs, places_in)])
+                for k in np.flatnonzero(likely.any(1)).tolist():
+                    (words, doc_id, row), places = docs[k], places_in[k]
+                    starts, sums = passages(places, space[words[places]])
+                    if not len(starts):
+                        continue
+                    along = sums.astype("f4") @ targets.T / lengths
+                    # other words of the passage don't make the item in it less near
+                    alike = along / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+                    close = (along >= near * lengths) & likely[k]
+                    if not close.any():
+                        continue
+                    # all of a short document is around each of its passages
+                    if places[-1] // PASSAGE > bound.reach:
+                        close &= bound.possible(places, words[places], starts)
+                    for i in np.flatnonzero(close.any(0)).tolist():
+                        found = best_match(items.sequences[i], words, starts[close[:, i]], kept, answer)
+                        if found:
+                            out.append((doc_id, row, items.ids[i], float(alike[close[:, i], i].max()), *found))
             columns = list(zip(*out)) or [[]] * 6
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.float64()] * 3)], names=["doc_id", "row", "item_id", "similarity", "kept_share", "answer_share"])
 

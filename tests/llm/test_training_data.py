@@ -328,3 +328,17 @@ def test_contamination_finds_reworded_items_in_many_copies(spark):
     for n in (300, 101):
         table, bench = spark.createDataFrame(rows[:n], "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
         assert {(r.doc_id, r.item_id) for r in decontamination.contaminated(table, bench).collect()} == {(i, 2) for i in range(100)}
+
+
+def test_words_are_numbered_in_any_script():
+    # made up for the test: words amid marks, also of other alphabets
+    number = {"don't": 0, "año": 1, "σοφός": 2, "b": 3}
+    texts = ["Don't, (don't) \u2014 _AÑO_!", "\u00ab\u03a3\u039f\u03a6\u038c\u03a3\u00bb ... other\x85b", "", " \u201cother\u201d B. "]
+    assert [w.tolist() for w in decontamination.word_numbers(texts, number)] == [[0, 0, 1], [2, -1, 3], [], [-1, 3]]
+
+
+def test_items_are_ruled_out_by_the_words_of_a_document():
+    items = decontamination.Items([(k, " ".join(WORDS[k * 30:k * 30 + 30])) for k in range(12)])
+    bound = decontamination.Bound(items, 0.6)
+    docs = [items.sequences[4], items.sequences[2][:18], items.sequences[2][:17], np.concatenate([items.sequences[1], items.sequences[7][12:]])]
+    assert [np.flatnonzero(found).tolist() for found in bound.anywhere(docs)] == [[4], [2], [], [1, 7]]
