@@ -20,6 +20,17 @@ def read_documents(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(table_path(base, "documents"))
 
 
+def limit_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Let the session hand Python at most ``rows`` rows at a time from now on; a lower limit stays.
+
+    Spark's own limit is 10,000: a batch of so many texts is held several times over
+    by the executor and by each of its Python workers.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, str(rows))
+
+
 def held_out(doc_id: str | Column = "doc_id") -> Column:
     """True for the fifth of all ids kept out of training, by a checksum of the id as text."""
     c = F.col(doc_id) if isinstance(doc_id, str) else doc_id

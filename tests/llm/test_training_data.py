@@ -6,12 +6,15 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quarry.llm import (
     decontamination, fingerprints, labelled, licences, mixing, near_duplicates, quality, repeats, token_counts, token_records, toxicity,
 )
+from quarry.llm.common import limit_batches
 from quarry.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, source string, score double, row string"
@@ -342,3 +345,19 @@ def test_items_are_ruled_out_by_the_words_of_a_document():
     bound = decontamination.Bound(items, 0.6)
     docs = [items.sequences[4], items.sequences[2][:18], items.sequences[2][:17], np.concatenate([items.sequences[1], items.sequences[7][12:]])]
     assert [np.flatnonzero(found).tolist() for found in bound.anywhere(docs)] == [[4], [2], [], [1, 7]]
+
+
+def test_pipeline_hands_python_few_texts_at_a_time(spark):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    sizes = lambda batches: (pa.RecordBatch.from_arrays([pa.array([len(b)])], names=["n"]) for b in batches)
+    docs = spark.createDataFrame([(1, "some words"), (2, "other words")], "doc_id long, text string")
+    try:
+        for step, limit, largest in (
+            (lambda: corpus_pipeline.without_near_duplicates(spark, docs, ""), 10_000, 1000), (lambda: limit_batches(spark), 0, 1000), (lambda: limit_batches(spark), 300, 300),
+        ):
+            spark.conf.set(name, str(limit))
+            step()
+            assert max(r.n for r in spark.range(0, 2500, 1, 1).mapInArrow(sizes, "n long").collect()) == largest
+    finally:
+        spark.conf.set(name, before)
